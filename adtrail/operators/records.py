@@ -85,6 +85,7 @@ def parse_messages(
     spec: RecordSpec,
     on_error: str = "quarantine",
     keep_topic: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Typed records of the accepted messages, with their log position.
 
@@ -92,6 +93,7 @@ def parse_messages(
     them with :func:`audit_messages`). With ``on_error="fail"`` a message
     with a bad number or an empty key stops the job, as the strictest
     consumers expect; a wrong field count is always skipped silently.
+    ``carry`` names extra input columns to keep beside the record.
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
@@ -107,7 +109,7 @@ def parse_messages(
     else:
         accepted = audited.where(status == F.lit(OK))
     position = (["topic"] if keep_topic else []) + ["partition", "offset", "timestamp"]
-    return accepted.select(*position, *typed_columns(F.col("fields"), spec))
+    return accepted.select(*position, *carry, *typed_columns(F.col("fields"), spec))
 
 
 def split_message_fields(log: DataFrame) -> DataFrame:

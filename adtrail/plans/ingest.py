@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators import keyed, progress, records
-from adtrail.plans import inputs
+from adtrail.plans import inputs, wire_sql
 from adtrail.schemas import CLICKS, IMPRESSIONS, OK, RecordSpec
 from adtrail.sources import logs
 
@@ -127,3 +127,91 @@ def partition_backlog(spark: SparkSession, folder: str) -> DataFrame:
         logs.read_log(spark, folder, logs.CLICK_LOG)
     )
     return progress.partition_backlog(offsets, logs.read_table(spark, folder, logs.OFFSET_LOG))
+
+
+_UPSERT_BODY = """
+merged AS (
+  SELECT {cols}, 0 AS src, NULL::TIMESTAMPTZ AS ts, NULL::INTEGER AS part, NULL::BIGINT AS off FROM {store}
+  UNION ALL
+  SELECT {cols}, 1, "timestamp", partition, "offset" FROM applied
+)
+SELECT {cols} FROM merged
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY src DESC, ts DESC, part DESC, off DESC) = 1
+"""
+
+_I_COLS = "request_id, ad_id, ad_title, advertiser_cost, app_id, app_title, impression_time"
+_C_COLS = "request_id, click_time"
+
+UPSERTED_IMPRESSION_STORE_SQL = f"""
+WITH {wire_sql.IMPRESSION_AUDIT_CTES}, {wire_sql.PARSED_IMPRESSIONS_CTE},
+applied AS (SELECT * FROM parsed),
+{_UPSERT_BODY.format(cols=_I_COLS, store="impression_store")}
+"""
+
+UPSERTED_CLICK_STORE_SQL = f"""
+WITH {wire_sql.CLICK_AUDIT_CTES}, {wire_sql.PARSED_CLICKS_CTE},
+applied AS (SELECT * FROM parsed),
+{_UPSERT_BODY.format(cols=_C_COLS, store="click_store")}
+"""
+
+_RESUMED = """
+applied AS (
+  SELECT p.* FROM parsed p
+  LEFT JOIN (SELECT partition AS rp, max(end_offset) AS resume FROM offset_log
+             WHERE committed AND topic = '{topic}' GROUP BY partition) r ON r.rp = p.partition
+  WHERE r.resume IS NULL OR p."offset" >= r.resume
+)"""
+
+RESUMED_IMPRESSION_STORE_SQL = f"""
+WITH {wire_sql.IMPRESSION_AUDIT_CTES}, {wire_sql.PARSED_IMPRESSIONS_CTE},
+{_RESUMED.format(topic="app-impressions")},
+{_UPSERT_BODY.format(cols=_I_COLS, store="impression_store")}
+"""
+
+RESUMED_CLICK_STORE_SQL = f"""
+WITH {wire_sql.CLICK_AUDIT_CTES}, {wire_sql.PARSED_CLICKS_CTE},
+{_RESUMED.format(topic="web-clicks")},
+{_UPSERT_BODY.format(cols=_C_COLS, store="click_store")}
+"""
+
+IMPRESSION_STORE_CHANGES_SQL = f"""
+WITH new AS ({UPSERTED_IMPRESSION_STORE_SQL.strip()})
+SELECT n.request_id, CASE WHEN o.request_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       n.ad_id, n.advertiser_cost, n.impression_time
+FROM new n LEFT JOIN impression_store o ON o.request_id = n.request_id
+WHERE o.request_id IS NULL
+   OR n.ad_id IS DISTINCT FROM o.ad_id OR n.ad_title IS DISTINCT FROM o.ad_title
+   OR (n.advertiser_cost IS DISTINCT FROM o.advertiser_cost
+       AND NOT (isnan(n.advertiser_cost) AND isnan(o.advertiser_cost)))
+   OR n.app_id IS DISTINCT FROM o.app_id OR n.app_title IS DISTINCT FROM o.app_title
+   OR n.impression_time IS DISTINCT FROM o.impression_time
+"""
+
+CLICK_STORE_CHANGES_SQL = f"""
+WITH new AS ({UPSERTED_CLICK_STORE_SQL.strip()})
+SELECT n.request_id, CASE WHEN o.request_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       o.click_time AS old_click_time, n.click_time AS new_click_time
+FROM new n LEFT JOIN click_store o ON o.request_id = n.request_id
+WHERE o.request_id IS NULL OR n.click_time IS DISTINCT FROM o.click_time
+"""
+
+AUDIT_STATUS_COUNTS_SQL = f"""
+WITH i AS (WITH {wire_sql.IMPRESSION_AUDIT_CTES} SELECT topic, partition, status FROM audited),
+c AS (WITH {wire_sql.CLICK_AUDIT_CTES} SELECT topic, partition, status FROM audited)
+SELECT topic, partition, status, count(*) AS messages
+FROM (SELECT * FROM i UNION ALL SELECT * FROM c) GROUP BY ALL
+"""
+
+SPLIT_MESSAGE_FIELDS_SQL = """
+WITH raw AS (
+  SELECT topic, partition, "offset",
+         CASE WHEN value IS NULL THEN NULL ELSE replace(decode(value), chr(10), '') END AS p
+  FROM (SELECT * FROM impression_log UNION ALL SELECT * FROM click_log)
+), split AS (
+  SELECT *, CASE WHEN p IS NULL THEN NULL
+                 WHEN p <> '' AND rtrim(p, chr(9)) = '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(p, chr(9)), chr(9)) END AS fields
+  FROM raw
+)
+SELECT topic, partition, "offset", fields, CAST(len(fields) AS INTEGER) AS n_fields FROM split
+"""
