@@ -9,12 +9,16 @@ folder and returns what the sink holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtrail.functions import wire
+from adtrail.operators import asof, records
+from adtrail.plans import wire_sql
 from adtrail.schemas import CLICKS, IMPRESSIONS, RecordSpec
 from adtrail.session import work_path
 from adtrail.sinks.keyed_folder import KeyedFolder
 from adtrail.sources import logs
-from adtrail.streaming import ingest
+from adtrail.streaming import ingest, windows
 from adtrail.plans.inputs import LOG_OF, STORE_OF
 
 
@@ -63,3 +67,119 @@ def resume_impression_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def resume_click_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The click table after restarting the stopped click job."""
     return resume_log(spark, folder, CLICKS).read()
+
+
+def _accepted_stream(spark: SparkSession, folder: str, spec: RecordSpec) -> DataFrame:
+    source = logs.stream_folder_log(spark, folder, LOG_OF[spec.name])
+    return windows.distinct_positions_stream(records.parse_messages(source, spec, keep_topic=True))
+
+
+def _run_grouped(spark: SparkSession, grouped: DataFrame, keys, measures, name: str) -> DataFrame:
+    work = work_path(spark, name)
+    query = windows.start_group_updates(grouped, keys, f"{work}/updates", f"{work}/checkpoint")
+    ingest.run_to_completion(query)
+    return windows.read_group_updates(spark, f"{work}/updates", keys, measures)
+
+
+def stream_impressions_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming impressions and spend per app and minute of payload time."""
+    once = _accepted_stream(spark, folder, IMPRESSIONS)
+    grouped = once.groupBy(
+        wire.utc_bucket_start(F.col("impression_time"), wire.MS_PER_MINUTE).alias("window_start"), "app_id"
+    ).agg(
+        F.count(F.lit(1)).alias("impressions"),
+        F.coalesce(F.sum(wire.finite_or_null(F.col("advertiser_cost"))), F.lit(0.0)).alias("total_cost"),
+    )
+    keys, measures = ["window_start", "app_id"], ["impressions", "total_cost"]
+    return _run_grouped(spark, grouped, keys, measures, "impressions-per-minute")
+
+
+def stream_clicks_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming clicks and distinct clicked requests per minute of click time."""
+    once = _accepted_stream(spark, folder, CLICKS)
+    minute = wire.utc_bucket_start(F.col("click_time"), wire.MS_PER_MINUTE).alias("window_start")
+    work = work_path(spark, "clicks-per-minute")
+    query = windows.start_partial_aggregates(
+        once, [minute, "request_id"], [F.count(F.lit(1)).alias("clicks")], f"{work}/partials", f"{work}/checkpoint"
+    )
+    ingest.run_to_completion(query)
+    partials = spark.read.parquet(f"{work}/partials")
+    return partials.groupBy("window_start").agg(
+        F.sum("clicks").alias("clicks"), F.count_distinct("request_id").alias("requests")
+    )
+
+
+# Clicks are attributed to impressions at most this long before them.
+ATTRIBUTION_WINDOW_MS = wire.MS_PER_HOUR
+
+
+def attribute_landed(clicks: DataFrame, impressions: DataFrame, lookback_ms: int = ATTRIBUTION_WINDOW_MS) -> DataFrame:
+    """Each distinct accepted click with its as-of impression (or nulls)."""
+    left = clicks.select(
+        F.col("partition").alias("click_partition"),
+        F.col("offset").alias("click_offset"),
+        "request_id",
+        "click_time",
+    ).distinct()
+    right = impressions.select(
+        "request_id", "ad_id", "app_id", "advertiser_cost", "impression_time", "timestamp", "partition", "offset"
+    )
+    return asof.asof_join(
+        left,
+        right,
+        key="request_id",
+        left_id=["click_partition", "click_offset"],
+        left_time="click_time",
+        right_time="impression_time",
+        lookback=lookback_ms,
+        right_values=["ad_id", "app_id", "advertiser_cost", "impression_time"],
+        right_tiebreak=["timestamp", "partition", "offset"],
+    )
+
+
+def stream_click_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute every accepted click to the latest impression of its request within an hour.
+
+    Both topics are ingested as streams; each keeps every accepted row
+    with its log position. Attribution runs over what the streams have
+    landed, so it does not depend on which stream delivered first.
+    """
+    clicks = ingest_log(spark, folder, CLICKS).accepted_rows()
+    impressions = ingest_log(spark, folder, IMPRESSIONS).accepted_rows()
+    return attribute_landed(clicks, impressions)
+
+
+_MINUTE = "CASE WHEN {t} BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(CAST(floor({t} / 60000.0) AS BIGINT) * 60000000) END"
+
+IMPRESSIONS_PER_MINUTE_SQL = f"""
+WITH {wire_sql.IMPRESSION_AUDIT_CTES}, {wire_sql.PARSED_IMPRESSIONS_CTE},
+once AS (SELECT DISTINCT partition, "offset", app_id, advertiser_cost, impression_time FROM parsed)
+SELECT {_MINUTE.format(t="impression_time")} AS window_start, app_id, count(*) AS impressions,
+       coalesce(sum(CASE WHEN isfinite(advertiser_cost) THEN advertiser_cost END), 0.0) AS total_cost
+FROM once GROUP BY ALL
+"""
+
+CLICKS_PER_MINUTE_SQL = f"""
+WITH {wire_sql.CLICK_AUDIT_CTES}, {wire_sql.PARSED_CLICKS_CTE},
+once AS (SELECT DISTINCT partition, "offset", request_id, click_time FROM parsed)
+SELECT {_MINUTE.format(t="click_time")} AS window_start, count(*) AS clicks, count(DISTINCT request_id) AS requests
+FROM once GROUP BY ALL
+"""
+
+CLICK_ATTRIBUTION_SQL = f"""
+WITH i AS (
+  WITH {wire_sql.IMPRESSION_AUDIT_CTES}, {wire_sql.PARSED_IMPRESSIONS_CTE}
+  SELECT DISTINCT partition, "offset", "timestamp", request_id, ad_id, app_id, advertiser_cost, impression_time FROM parsed
+), c AS (
+  WITH {wire_sql.CLICK_AUDIT_CTES}, {wire_sql.PARSED_CLICKS_CTE}
+  SELECT DISTINCT partition AS click_partition, "offset" AS click_offset, request_id, click_time FROM parsed
+), m AS (
+  SELECT c.*, i.ad_id, i.app_id, i.advertiser_cost, i.impression_time,
+         row_number() OVER (PARTITION BY c.click_partition, c.click_offset
+                            ORDER BY i.impression_time DESC, i."timestamp" DESC, i.partition DESC, i."offset" DESC) AS rn
+  FROM c LEFT JOIN i ON i.request_id = c.request_id
+   AND i.impression_time BETWEEN c.click_time - 3600000 AND c.click_time
+)
+SELECT click_partition, click_offset, request_id, click_time, ad_id, app_id, advertiser_cost, impression_time
+FROM m WHERE rn = 1
+"""

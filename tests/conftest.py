@@ -41,6 +41,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .appName("adtrail-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

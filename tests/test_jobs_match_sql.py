@@ -58,6 +58,9 @@ CASES = {
     "ingest_clicks": (streams.ingest_clicks, wire_sql.CURRENT_CLICKS_SQL),
     "resume_impression_ingest": (streams.resume_impression_ingest, ingest.RESUMED_IMPRESSION_STORE_SQL),
     "resume_click_ingest": (streams.resume_click_ingest, ingest.RESUMED_CLICK_STORE_SQL),
+    "stream_impressions_per_minute": (streams.stream_impressions_per_minute, streams.IMPRESSIONS_PER_MINUTE_SQL),
+    "stream_clicks_per_minute": (streams.stream_clicks_per_minute, streams.CLICKS_PER_MINUTE_SQL),
+    "stream_click_attribution": (streams.stream_click_attribution, streams.CLICK_ATTRIBUTION_SQL),
 }
 
 
