@@ -2,17 +2,16 @@
 
 All of these are built-in Spark expressions (JVM side, whole-stage
 codegen), except :func:`format_double`, which needs a shortest
-round-trip decimal that no built-in provides.
+round-trip decimal that no built-in provides (an Arrow-batched pandas
+UDF used only when writing messages).
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from adtrail.functions import doubles
 
 TAB = "\t"
 LF = "\n"
@@ -134,46 +133,9 @@ def format_id(prefix: str, number: Column) -> Column:
     return F.concat(F.lit(prefix), number.cast("string"))
 
 
-def java_double_string(x: float) -> str:
-    """The JDK text of a double: shortest round-trip digits, E notation outside [1e-3, 1e7)."""
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    sign = "-" if math.copysign(1.0, x) < 0 else ""
-    x = abs(x)
-    if x == 0.0:
-        return sign + "0.0"
-    # repr gives the shortest digits that read back to the same double
-    mantissa, _, exp_text = repr(x).partition("e")
-    exponent = int(exp_text) if exp_text else 0
-    whole, _, frac = mantissa.partition(".")
-    all_digits = whole + frac
-    leading_zeros = len(all_digits) - len(all_digits.lstrip("0"))
-    # value = 0.<digits> * 10 ** point
-    point = len(whole) - leading_zeros + exponent
-    digits = all_digits.lstrip("0").rstrip("0") or "0"
-    if 1e-3 <= x < 1e7:
-        if point <= 0:
-            return f"{sign}0.{'0' * -point}{digits}"
-        if point >= len(digits):
-            return f"{sign}{digits}{'0' * (point - len(digits))}.0"
-        return f"{sign}{digits[:point]}.{digits[point:]}"
-    rest = digits[1:] or "0"
-    return f"{sign}{digits[0]}.{rest}E{point - 1}"
-
-
-@F.pandas_udf(T.StringType())
-def _format_double_batch(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: java_double_string(float(v)))
-
-
 def format_double(x: Column) -> Column:
-    """JDK text of a double column, null for null.
-
-    Arrow turns nulls into NaN inside the batch, so nulls are masked here.
-    """
-    return F.when(x.isNotNull(), _format_double_batch(x))
+    """JDK text of a double column (see :mod:`adtrail.functions.doubles`), null for null."""
+    return doubles.format_double(x)
 
 
 def format_long(x: Column) -> Column:

@@ -133,3 +133,11 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     """
     return df.distinct()
 
+
+
+def status_by_topic(fields: Column, topic: Column, specs) -> Column:
+    """Validation status when one stream carries several record types, told apart by topic."""
+    status = F.lit(None).cast("string")
+    for spec in specs:
+        status = F.when(topic == F.lit(spec.topic), status_of(fields, spec)).otherwise(status)
+    return status

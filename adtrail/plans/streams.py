@@ -18,7 +18,7 @@ from adtrail.schemas import CLICKS, IMPRESSIONS, RecordSpec
 from adtrail.session import work_path
 from adtrail.sinks.keyed_folder import KeyedFolder
 from adtrail.sources import logs
-from adtrail.streaming import ingest, windows
+from adtrail.streaming import batches, ingest, windows
 from adtrail.plans.inputs import LOG_OF, STORE_OF
 
 
@@ -183,3 +183,30 @@ WITH i AS (
 SELECT click_partition, click_offset, request_id, click_time, ad_id, app_id, advertiser_cost, impression_time
 FROM m WHERE rn = 1
 """
+
+
+def batch_status_counts(batch: DataFrame) -> DataFrame:
+    """Messages per topic, partition and status within one micro-batch of either topic."""
+    fields = wire.wire_fields("value")
+    status = records.status_by_topic(fields, F.col("topic"), (IMPRESSIONS, CLICKS))
+    return batch.groupBy("topic", "partition", status.alias("status")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def stream_batch_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """A user table function and output action on every micro-batch of both topics.
+
+    The function counts each batch's messages per topic, partition and
+    status; the action writes the counts per batch; the totals are read
+    back and summed.
+    """
+    work = work_path(spark, "batch-transform")
+    source = logs.stream_folder_log(spark, folder, logs.IMPRESSION_LOG).unionByName(
+        logs.stream_folder_log(spark, folder, logs.CLICK_LOG)
+    )
+    query = batches.start_batch_transform(
+        source, batch_status_counts, batches.write_batch_output(f"{work}/out"), f"{work}/checkpoint",
+        trigger="available_now",
+    )
+    ingest.run_to_completion(query)
+    out = spark.read.parquet(f"{work}/out")
+    return out.groupBy("topic", "partition", "status").agg(F.sum("messages").alias("messages"))
