@@ -4,9 +4,11 @@ For every left row (a click at time ``c``) find, among right rows (the
 impressions) of the same key with ``c - lookback <= t <= c``, the one
 with the greatest ``(t, tie-break...)``; keep unmatched left rows.
 
-Joining on the key alone pairs a click with every impression of its
-request, and one broken client can own a large share of all impressions.
-Instead the time axis is cut into aligned blocks of sizes ``base**k``:
+Most keys have few right rows; they are joined on the key directly and
+filtered to the window. Joining a hot key that way would pair a click
+with every impression of its request, and one broken client can own a
+large share of all impressions. For keys above a row threshold the time
+axis is cut into aligned blocks of sizes ``base**k`` instead:
 
 * every right row belongs to exactly one block per level, and the best
   row of each (key, level, block) is a ``max_by`` aggregate, combined
@@ -81,6 +83,44 @@ def _floor_div_col(x: Column, d: Column) -> Column:
     return ((x - F.pmod(x, d)) / d).cast("long")
 
 
+# Keys with at most this many right rows are joined directly; hotter keys
+# go through the block decomposition.
+HOT_KEY_ROWS = 256
+
+
+def _block_matches(left, right, key, left_id, left_time, right_time, lookback, rank, payload, base):
+    """Best match per left row for hot keys, by aligned time blocks."""
+    levels = _levels(lookback, base)
+    per_level = right.where(F.abs(F.col(right_time)) < F.lit(SAFE_TIME)).select(
+        key,
+        rank.alias("_rank"),
+        payload.alias("_payload"),
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("level"), _floor_div(F.col(right_time), base**k).alias("block")) for k in range(levels)])
+        ).alias("_at"),
+    )
+    best_in_block = per_level.groupBy(key, F.col("_at.level").alias("_level"), F.col("_at.block").alias("_block")).agg(
+        F.max_by("_payload", "_rank").alias("_payload"), F.max("_rank").alias("_rank")
+    )
+    t = F.col(left_time)
+    in_range = F.abs(t) < F.lit(SAFE_TIME - lookback - 1)
+    windows = left.where(in_range).select(
+        *left_id, key, F.explode(_cover(t - F.lit(lookback), t, base, levels)).alias("_at")
+    ).select(*left_id, key, F.col("_at.level").alias("_level"), F.col("_at.block").alias("_block"))
+    return windows.join(best_in_block, [key, "_level", "_block"], "inner").select(*left_id, "_payload", "_rank")
+
+
+def _direct_matches(left, right, key, left_id, left_time, right_time, lookback, rank, payload):
+    """Best match per left row for keys with few right rows: join on the key, filter the window."""
+    t, r = F.col(left_time), F.col(right_time)
+    cands = right.select(key, r.alias("_t"), rank.alias("_rank"), payload.alias("_payload"))
+    joined = left.select(*left_id, key, t.alias("_c")).join(cands, key, "inner")
+    in_window = (F.col("_t") <= F.col("_c")) & (
+        F.col("_t").cast("decimal(21,0)") >= F.col("_c").cast("decimal(21,0)") - F.lit(lookback)
+    )
+    return joined.where(in_window).select(*left_id, "_payload", "_rank")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -92,42 +132,35 @@ def asof_join(
     right_values: Sequence[str],
     right_tiebreak: Sequence[str] = (),
     base: int = DEFAULT_BASE,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """``left`` with ``right_values`` of its as-of match (nulls when none).
 
     ``left_id`` names columns unique per left row; every left row appears
-    exactly once in the output.
+    exactly once in the output. Keys with more than ``hot_key_rows`` right
+    rows use the block decomposition; the rest join directly, so no left
+    row ever meets more than ``hot_key_rows`` candidates.
     """
-    levels = _levels(lookback, base)
+    left_id = list(left_id)
     rank = F.struct(F.col(right_time), *[F.col(c) for c in right_tiebreak])
     payload = F.struct(*[F.col(c) for c in right_values])
 
-    left_id = list(left_id)
     clicked_keys = sized_broadcast(left.select(key).distinct())
-    relevant = right.join(clicked_keys, key, "left_semi").where(F.abs(F.col(right_time)) < F.lit(SAFE_TIME))
-    per_level = relevant.select(
-        key,
-        rank.alias("_rank"),
-        payload.alias("_payload"),
-        F.explode(
-            F.array(*[F.struct(F.lit(k).alias("level"), _floor_div(F.col(right_time), base**k).alias("block")) for k in range(levels)])
-        ).alias("_at"),
+    relevant = right.join(clicked_keys, key, "left_semi")
+    hot = sized_broadcast(
+        relevant.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_key_rows).select(key)
     )
-    best_in_block = per_level.groupBy(key, F.col("_at.level").alias("_level"), F.col("_at.block").alias("_block")).agg(
-        F.max_by("_payload", "_rank").alias("_payload"), F.max("_rank").alias("_rank")
+    direct = _direct_matches(
+        left.join(hot, key, "left_anti"), relevant.join(hot, key, "left_anti"),
+        key, left_id, left_time, right_time, lookback, rank, payload,
     )
-
-    t = F.col(left_time)
-    in_range = F.abs(t) < F.lit(SAFE_TIME - lookback - 1)
-    windows = left.where(in_range).select(
-        *left_id, key, F.explode(_cover(t - F.lit(lookback), t, base, levels)).alias("_at")
-    ).select(*left_id, key, F.col("_at.level").alias("_level"), F.col("_at.block").alias("_block"))
-    matched = windows.join(best_in_block, [key, "_level", "_block"], "inner").groupBy(*left_id).agg(
-        F.max_by("_payload", "_rank").alias("_payload")
+    blocks = _block_matches(
+        left.join(hot, key, "left_semi"), relevant.join(hot, key, "left_semi"),
+        key, left_id, left_time, right_time, lookback, rank, payload, base,
     )
+    matched = direct.unionByName(blocks).groupBy(*left_id).agg(F.max_by("_payload", "_rank").alias("_payload"))
     out = left.join(matched, left_id, "left")
     return out.select(
         *[c for c in left.columns],
         *[F.col(f"_payload.{c}").alias(c) for c in right_values],
     )
-

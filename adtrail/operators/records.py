@@ -94,22 +94,32 @@ def parse_messages(
     with a bad number or an empty key stops the job, as the strictest
     consumers expect; a wrong field count is always skipped silently.
     ``carry`` names extra input columns to keep beside the record.
+
+    The split payload is bound once inside a higher-order function and the
+    accepted record leaves through a generator, so the split runs once per
+    message: a plain filter would be pushed below the projection and
+    repeat the split in every field check.
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
-    audited = with_status(log, spec)
-    status = F.col("status")
-    if on_error == "fail":
-        # raise_error sits in the filter so that it cannot be pruned away.
-        guard = F.when(
-            status.isin(BAD_NUMBER, EMPTY_KEY),
-            F.raise_error(F.concat(F.lit(f"rejected {spec.name} message: "), status)),
-        ).otherwise(status == F.lit(OK))
-        accepted = audited.where(guard)
-    else:
-        accepted = audited.where(status == F.lit(OK))
+
+    def record(fields: Column) -> Column:
+        return F.struct(status_of(fields, spec).alias("status"), *typed_columns(fields, spec))
+
+    def keep(rec: Column) -> Column:
+        status = rec["status"]
+        if on_error == "fail":
+            # raise_error sits in the row filter so that it cannot be pruned away
+            return F.when(
+                status.isin(BAD_NUMBER, EMPTY_KEY),
+                F.raise_error(F.concat(F.lit(f"rejected {spec.name} message: "), status)),
+            ).otherwise(status == F.lit(OK))
+        return status == F.lit(OK)
+
+    bound = F.transform(F.array(wire.wire_fields("value")), record)
     position = (["topic"] if keep_topic else []) + ["partition", "offset", "timestamp"]
-    return accepted.select(*position, *carry, *typed_columns(F.col("fields"), spec))
+    accepted = log.select(*position, *carry, F.inline(F.filter(bound, keep)))
+    return accepted.select(*position, *carry, *spec.columns)
 
 
 def split_message_fields(log: DataFrame) -> DataFrame:

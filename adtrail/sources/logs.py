@@ -29,9 +29,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    Parsing is CPU-bound, and a log landed as one large file with a single
+    row group scans as one task. A log of many files already has enough
+    splits and is left alone, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A message log of the folder, projected to the envelope columns."""
-    return read_table(spark, folder, name).select(*ENVELOPE.fieldNames())
+    return spread(read_table(spark, folder, name).select(*ENVELOPE.fieldNames()))
 
 
 def stream_log(

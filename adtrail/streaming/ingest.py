@@ -18,6 +18,7 @@ from adtrail.operators import progress, records
 from adtrail.schemas import BAD_NUMBER, EMPTY_KEY, OK, RecordSpec
 from adtrail.session import sized_broadcast
 from adtrail.sinks.keyed_folder import KeyedFolder, run_id_for
+from adtrail.sources import logs
 
 DEFAULT_TRIGGER = "4 seconds"
 
@@ -38,7 +39,7 @@ def ingest_batch(
 ) -> None:
     """Validate one micro-batch, quarantine the rejects and upsert the rest."""
     spec = table.spec
-    audited = records.with_status(batch, spec).persist()
+    audited = records.with_status(logs.spread(batch), spec).persist()
     try:
         if on_error == "fail":
             # stop before anything of this batch is written

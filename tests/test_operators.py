@@ -16,8 +16,10 @@ def test_asof_join_matches_brute_force(spark):
     lookback = 45
     right = spark.createDataFrame(imps, "request_id string, t long, seq long")
     left = spark.createDataFrame(clicks, "request_id string, c long, cid long")
-    for base in (2, 5, 16):
-        out = asof.asof_join(left, right, "request_id", ["cid"], "c", "t", lookback, ["t", "seq"], ["seq"], base=base)
+    for base, hot_rows in ((2, 50), (5, 0), (16, 50), (16, 10_000)):
+        out = asof.asof_join(
+            left, right, "request_id", ["cid"], "c", "t", lookback, ["t", "seq"], ["seq"], base=base, hot_key_rows=hot_rows
+        )
         got = {r["cid"]: (r["t"], r["seq"]) for r in out.collect()}
         assert len(got) == len(clicks)
         for key, c, cid in clicks:

@@ -1,6 +1,9 @@
 """The physical plans have the shape the design relies on."""
 
+from adtrail.operators import records
 from adtrail.plans import catalog, ingest, logs
+from adtrail.schemas import IMPRESSIONS
+from adtrail.sources import logs as sources
 
 
 def plan_text(df) -> str:
@@ -8,9 +11,12 @@ def plan_text(df) -> str:
 
 
 def test_parsing_is_one_narrow_stage_without_python(spark, medium):
-    plan = plan_text(ingest.parse_impressions(spark, medium))
+    scan = sources.read_table(spark, medium, sources.IMPRESSION_LOG)
+    plan = plan_text(records.parse_messages(scan, IMPRESSIONS))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+    # the payload is split once per message, not once per field check
+    assert plan.count("split(") == 1
 
 
 def test_parse_reads_only_needed_columns(spark, medium):
