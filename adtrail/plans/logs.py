@@ -145,8 +145,9 @@ def assign_batches(log: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def batch_rows(spark: SparkSession, folder: str, spec) -> DataFrame:
+    """Log rows of ``spec``'s topic tagged with every batch that holds them."""
     log = inputs.message_log(spark, folder, spec)
-    return assign_batches(log, _batches(spark, folder, spec.topic)).distinct()
+    return assign_batches(log, _batches(spark, folder, spec.topic))
 
 
 BATCH_APP_SPEND_QUERY = """
@@ -168,7 +169,9 @@ def batch_app_spend(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = batch_rows(spark, folder, IMPRESSIONS)
     accepted = records.parse_messages(rows, IMPRESSIONS, carry=("run_id", "batch_id", "committed"))
-    accepted.createOrReplaceTempView("impression_batches")
+    # fully repeated log rows count once per batch
+    once = accepted.select("run_id", "batch_id", "committed", "partition", "offset", "app_id", "advertiser_cost").distinct()
+    once.createOrReplaceTempView("impression_batches")
     return spark.sql(BATCH_APP_SPEND_QUERY)
 
 
@@ -177,7 +180,8 @@ def batch_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for spec in (IMPRESSIONS, CLICKS):
         rows = batch_rows(spark, folder, spec)
-        parts.append(records.with_status(rows, spec).select("run_id", "batch_id", "topic", "status"))
+        status = records.with_status(rows, spec)
+        parts.append(status.select("run_id", "batch_id", "topic", "partition", "offset", "status").distinct())
     both = parts[0].unionByName(parts[1])
     return both.groupBy("run_id", "batch_id", "topic", "status").agg(F.count(F.lit(1)).alias("messages"))
 
