@@ -89,14 +89,21 @@ def recent_impressions(
     """Accepted impressions received within ``retention`` before ``as_of``.
 
     ``as_of`` defaults to the newest receive time in the log. Both bounds
-    become literals, so the time filter is pushed into the Parquet scan.
+    are epoch microseconds folded into timestamp literals, so the time
+    filter is pushed into the Parquet scan and no time zone is involved.
     """
     log = inputs.message_log(spark, folder, IMPRESSIONS)
     if as_of is None:
-        as_of = log.select(F.max("timestamp")).first()[0]
-        if as_of is None:
-            return inputs.accepted(spark, folder, IMPRESSIONS).limit(0)
-    window = log.where((F.col("timestamp") > F.lit(as_of - retention)) & (F.col("timestamp") <= F.lit(as_of)))
+        as_of_us = log.select(F.unix_micros(F.max("timestamp"))).first()[0]
+    else:
+        if as_of.tzinfo is None:
+            raise ValueError("as_of must carry a time zone")
+        as_of_us = round(as_of.timestamp() * 1_000_000)
+    if as_of_us is None:
+        return inputs.accepted(spark, folder, IMPRESSIONS).limit(0)
+    lo = F.timestamp_micros(F.lit(as_of_us - retention // dt.timedelta(microseconds=1)))
+    hi = F.timestamp_micros(F.lit(as_of_us))
+    window = log.where((F.col("timestamp") > lo) & (F.col("timestamp") <= hi))
     return records.distinct_positions(records.parse_messages(window, IMPRESSIONS))
 
 
