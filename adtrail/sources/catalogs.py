@@ -22,15 +22,19 @@ CATALOGS = {"ad": (AD_FILE, "Ad-"), "app": (APP_FILE, "App-")}
 LINE_BREAK = r"\r\n|\r|\n"
 
 
-def explode_catalog(files: DataFrame, kind: str) -> DataFrame:
-    """Rows ``kind, idx, id, title`` for one catalog file of ``files`` (name, body)."""
+def explode_catalog(files: DataFrame, kind: str, max_titles: int | None = None) -> DataFrame:
+    """Rows ``kind, idx, id, title`` for one catalog file of ``files`` (name, body).
+
+    ``max_titles`` keeps only the first lines, for a catalog capped at a
+    fixed number of ids.
+    """
     file_name, prefix = CATALOGS[kind]
     body = F.col("body")
     text = F.regexp_replace(body, r"(?:\r\n|\r|\n)\z", "")
     lines = F.when(body == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(text, LINE_BREAK, -1)
     )
-    return (
+    out = (
         files.where(F.col("name") == F.lit(file_name))
         .select(F.posexplode(lines).alias("idx", "title"))
         .select(
@@ -40,11 +44,14 @@ def explode_catalog(files: DataFrame, kind: str) -> DataFrame:
             "title",
         )
     )
+    if max_titles is not None:
+        out = out.where(F.col("idx") < F.lit(max_titles))
+    return out
 
 
-def load_catalogs(files: DataFrame) -> DataFrame:
+def load_catalogs(files: DataFrame, max_ads: int | None = None, max_apps: int | None = None) -> DataFrame:
     """Both catalogs as one dimension table ``kind, idx, id, title``."""
-    return explode_catalog(files, "ad").unionByName(explode_catalog(files, "app"))
+    return explode_catalog(files, "ad", max_ads).unionByName(explode_catalog(files, "app", max_apps))
 
 
 def read_text_catalog(spark, path: str, kind: str) -> DataFrame:

@@ -69,10 +69,18 @@ def start_ingest(
     on_error: str = "quarantine",
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingestion of a streaming envelope DataFrame into ``table``."""
+    """Start the ingestion of a streaming envelope DataFrame into ``table``.
+
+    With ``query_name``, a query of that name already running in the
+    session is returned instead of starting a second consumer.
+    """
     if on_error not in records.ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {records.ON_ERROR_MODES}")
     spark = source.sparkSession
+    if query_name:
+        running = active_query(spark, query_name)
+        if running is not None:
+            return running
     run = run_id_for(spark, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -84,6 +92,14 @@ def start_ingest(
     return apply_trigger(writer, trigger).start()
 
 
+def active_query(spark, name: str) -> StreamingQuery | None:
+    """The running streaming query called ``name`` in this session, if any."""
+    for query in spark.streams.active:
+        if query.name == name:
+            return query
+    return None
+
+
 def resume_filter(source: DataFrame, progress_log: DataFrame, topic: str) -> DataFrame:
     """Keep the stream's messages at or past each partition's resume point.
 

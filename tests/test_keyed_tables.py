@@ -120,3 +120,14 @@ def test_quarantine_holds_every_rejected_message(spark, work, small):
     audit = records.audit_messages(logs.read_log(spark, small, logs.CLICK_LOG), CLICKS)
     assert table.quarantined().count() == audit.where(F.col("status") != "ok").count()
     assert table.accepted_rows().count() == audit.where(F.col("status") == "ok").count()
+
+
+def test_named_ingest_is_not_started_twice(spark, work, small):
+    table = KeyedFolder(spark, f"{work}/table", CLICKS)
+    source = logs.stream_folder_log(spark, small, logs.CLICK_LOG)
+    first = ingest.start_ingest(source, table, f"{work}/cp", trigger="10 seconds", query_name="clicks_ingest_test")
+    try:
+        second = ingest.start_ingest(source, table, f"{work}/cp", trigger="10 seconds", query_name="clicks_ingest_test")
+        assert second.id == first.id
+    finally:
+        first.stop()
