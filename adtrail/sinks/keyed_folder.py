@@ -2,8 +2,8 @@
 
 Plain Parquet has no upsert, so the table is stored merge-on-read::
 
-    <root>/batches/run=<run>/batch=<n>/   accepted rows of one micro-batch
-    <root>/quarantine/run=<run>/batch=<n>/ rejected messages of that batch
+    <root>/batches/run=<run>/batch=<n>/status=ok/        accepted rows of one micro-batch
+    <root>/batches/run=<run>/batch=<n>/status=<reason>/  its rejected messages
 
 plus an optional *base*: an existing keyed table (any Parquet path) whose
 rows count as written before every batch. A micro-batch write costs the
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail.operators import keyed
-from adtrail.schemas import RecordSpec
+from adtrail.schemas import OK, RecordSpec
 
 ARRIVAL_FIELDS = [
     T.StructField("topic", T.StringType()),
@@ -40,6 +40,14 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+OUTPUT_SCHEMA_EXTRA = [T.StructField("payload", T.StringType())]
+PARTITION_FIELDS = [
+    T.StructField("run", T.StringType()),
+    T.StructField("batch", T.LongType()),
+    T.StructField("status", T.StringType()),
+]
+
+
 class KeyedFolder:
     """A keyed table of one record type stored under ``root``."""
 
@@ -53,38 +61,38 @@ class KeyedFolder:
     def batch_schema(self) -> T.StructType:
         return T.StructType(self.spec.table_schema.fields + ARRIVAL_FIELDS)
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        return T.StructType(self.batch_schema.fields + OUTPUT_SCHEMA_EXTRA + PARTITION_FIELDS)
+
     def batch_path(self, run: str, batch_id: int) -> str:
         return f"{self.root}/batches/run={run}/batch={batch_id}"
 
-    def quarantine_path(self, run: str, batch_id: int) -> str:
-        return f"{self.root}/quarantine/run={run}/batch={batch_id}"
-
-    def write_batch(self, accepted: DataFrame, run: str, batch_id: int) -> None:
-        """Write one batch of accepted rows; rewriting the same batch is a no-op in effect."""
-        cols = [f.name for f in self.batch_schema.fields]
-        accepted.select(*cols).write.mode("overwrite").parquet(self.batch_path(run, batch_id))
+    def write_batch(self, rows: DataFrame, run: str, batch_id: int) -> None:
+        """Write one micro-batch's rows, accepted and rejected, in a single pass.
 
-    def write_quarantine(self, rejected: DataFrame, run: str, batch_id: int) -> None:
-        cols = QUARANTINE_SCHEMA.fieldNames()
-        rejected.select(*cols).write.mode("overwrite").parquet(self.quarantine_path(run, batch_id))
+        ``rows`` has the record columns (null on rejected rows), the log
+        position, ``payload`` (kept for rejected rows) and ``status``.
+        Rewriting the same batch replaces it, so a replay changes nothing.
+        """
+        cols = [f.name for f in self.batch_schema.fields] + ["payload", "status"]
+        rows.select(*cols).write.mode("overwrite").partitionBy("status").parquet(self.batch_path(run, batch_id))
 
-    def _read_folder(self, path: str, schema: T.StructType) -> DataFrame:
+    def _stored(self) -> DataFrame:
         try:
-            return (
-                self.spark.read.schema(schema)
-                .option("recursiveFileLookup", "true")
-                .parquet(path)
-            )
+            return self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/batches")
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], self.stored_schema)
 
     def accepted_rows(self) -> DataFrame:
         """Every accepted row written so far, with its log position."""
-        return self._read_folder(f"{self.root}/batches", self.batch_schema)
+        ok = self._stored().where(F.col("status") == F.lit(OK))
+        return ok.select(*[f.name for f in self.batch_schema.fields])
 
     def quarantined(self) -> DataFrame:
         """Every rejected message written so far, with its status."""
-        return self._read_folder(f"{self.root}/quarantine", QUARANTINE_SCHEMA)
+        bad = self._stored().where(F.col("status") != F.lit(OK))
+        return bad.select(*QUARANTINE_SCHEMA.fieldNames())
 
     def base_rows(self) -> DataFrame:
         if self.base is None:
@@ -99,36 +107,9 @@ class KeyedFolder:
         """Write the current table to ``path`` and return a fresh table based on it.
 
         Reads get slower as batches pile up; compaction folds them into a
-        new base so later reads start from one row per key.
+        new base so later reads start from one row per key. Stop the
+        stream, compact, and restart it on the returned table with the
+        same checkpoint.
         """
         self.read().write.mode("errorifexists").parquet(path)
         return KeyedFolder(self.spark, f"{self.root}-{uuid.uuid4().hex}", self.spec, base=path)
-
-
-def run_id_for(spark: SparkSession, checkpoint: str) -> str:
-    """The run id stored beside a stream's checkpoint, created on first use.
-
-    The id lives under the checkpoint folder, so a restart from the same
-    checkpoint reuses it and a reset checkpoint starts a new run.
-    """
-    path = f"{checkpoint.rstrip('/')}/_run_id"
-    try:
-        rows = spark.read.text(path).collect()
-    except AnalysisException:
-        rows = []
-    if rows:
-        return rows[0]["value"].strip()
-    run = uuid.uuid4().hex
-    spark.createDataFrame([(run,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-    return run
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_arrival(df: DataFrame) -> DataFrame:
-    """Envelope columns a batch row must carry (topic may be absent upstream)."""
-    if "topic" not in df.columns:
-        df = df.withColumn("topic", F.lit(None).cast("string"))
-    return df

@@ -1,9 +1,9 @@
 """Keyed tables as named Spark SQL tables.
 
 ``create_event_tables`` creates a namespace with, per record type, an
-external table over the micro-batch folders of a :class:`KeyedFolder`
-and a view that reduces it to the newest row per ``request_id`` — the
-table users query with SQL.
+external table over the micro-batch folders of a :class:`KeyedFolder`,
+a view that reduces it to the newest row per ``request_id`` (the table
+users query with SQL) and a view of the quarantined messages.
 """
 
 from __future__ import annotations
@@ -26,15 +26,15 @@ def create_keyed_table(spark: SparkSession, namespace: str, name: str, table: Ke
     cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in table.batch_schema.fields)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {batches} ({cols}, run STRING, batch BIGINT) "
-        f"USING parquet PARTITIONED BY (run, batch) LOCATION '{table.root}/batches'"
+        f"CREATE TABLE IF NOT EXISTS {batches} ({cols}, payload STRING, run STRING, batch BIGINT, status STRING) "
+        f"USING parquet PARTITIONED BY (run, batch, status) LOCATION '{table.root}/batches'"
     )
     # pick up the batch folders written so far
     spark.catalog.recoverPartitions(f"{namespace}.{name}_batches")
     values = [c for c in spec.columns if c != spec.key]
     plain = ", ".join(_quote(c) for c in spec.columns)
     arrival = ", ".join(_quote(c) for c in ARRIVAL_ORDER)
-    sources = f"SELECT {plain}, 1 AS src, {arrival} FROM {batches}"
+    sources = f"SELECT {plain}, 1 AS src, {arrival} FROM {batches} WHERE status = 'ok'"
     if table.base is not None:
         base = f"{ns}.{_quote(name + '_base')}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {base} USING parquet LOCATION '{table.base}'")
@@ -49,6 +49,10 @@ def create_keyed_table(spark: SparkSession, namespace: str, name: str, table: Ke
         f"SELECT {_quote(spec.key)}, max_by(struct({', '.join(_quote(c) for c in values)}), struct(src, {arrival})) AS w "
         f"FROM ({sources}) GROUP BY {_quote(spec.key)})"
     )
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {ns}.{_quote(name + '_quarantine')} AS "
+        f"SELECT topic, `partition`, `offset`, `timestamp`, payload, status FROM {batches} WHERE status <> 'ok'"
+    )
 
 
 def create_event_tables(spark: SparkSession, namespace: str, clicks: KeyedFolder, impressions: KeyedFolder) -> None:

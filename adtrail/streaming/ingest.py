@@ -9,6 +9,8 @@ or duplicates because every batch write is idempotent.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from adtrail.functions import wire
 from adtrail.operators import progress, records
 from adtrail.schemas import BAD_NUMBER, EMPTY_KEY, OK, RecordSpec
 from adtrail.session import sized_broadcast
-from adtrail.sinks.keyed_folder import KeyedFolder, run_id_for
+from adtrail.sinks.keyed_folder import KeyedFolder
 from adtrail.sources import logs
 
 DEFAULT_TRIGGER = "4 seconds"
@@ -30,6 +32,27 @@ def apply_trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def batch_rows(batch: DataFrame, spec: RecordSpec) -> DataFrame:
+    """Every message of a batch as one row: record columns, position, payload, status.
+
+    The split payload is bound once; record columns are filled for
+    accepted rows and the raw payload is kept for rejected ones.
+    """
+
+    def row(fields):
+        status = records.status_of(fields, spec)
+        typed = records.typed_columns(fields, spec)
+        return F.struct(status.alias("status"), *[F.when(status == F.lit(OK), c).alias(n) for c, n in zip(typed, spec.columns)])
+
+    bound = F.transform(F.array(wire.wire_fields("value")), row)[0]
+    return batch.select(
+        "topic", "partition", "offset", "timestamp",
+        *[bound[c].alias(c) for c in spec.columns],
+        F.when(bound["status"] != F.lit(OK), wire.payload_text("value")).alias("payload"),
+        bound["status"].alias("status"),
+    )
+
+
 def ingest_batch(
     batch: DataFrame,
     batch_id: int,
@@ -37,28 +60,17 @@ def ingest_batch(
     run: str,
     on_error: str = "quarantine",
 ) -> None:
-    """Validate one micro-batch, quarantine the rejects and upsert the rest."""
+    """Validate one micro-batch and write its accepted and rejected rows in one pass."""
     spec = table.spec
-    audited = records.with_status(logs.spread(batch), spec).persist()
-    try:
-        if on_error == "fail":
-            # stop before anything of this batch is written
-            bad = audited.where(F.col("status").isin(BAD_NUMBER, EMPTY_KEY)).select("offset", "status")
-            first = bad.limit(1).collect()
-            if first:
-                raise ValueError(f"rejected {spec.name} message at offset {first[0]['offset']}: {first[0]['status']}")
-        rejected = audited.where(F.col("status") != F.lit(OK)).select(
-            "topic", "partition", "offset", "timestamp",
-            wire.payload_text("value").alias("payload"), "status",
-        )
-        table.write_quarantine(rejected, run, batch_id)
-        accepted = audited.where(F.col("status") == F.lit(OK)).select(
-            "topic", "partition", "offset", "timestamp",
-            *records.typed_columns(F.col("fields"), spec),
-        )
-        table.write_batch(accepted, run, batch_id)
-    finally:
-        audited.unpersist()
+    rows = batch_rows(logs.spread(batch), spec)
+    if on_error == "fail":
+        # stop before anything of this batch is written
+        guard = F.when(
+            F.col("status").isin(BAD_NUMBER, EMPTY_KEY),
+            F.raise_error(F.concat(F.lit(f"rejected {spec.name} message: "), F.col("status"))),
+        ).otherwise(F.lit(True))
+        rows = rows.where(guard)
+    table.write_batch(rows, run, batch_id)
 
 
 def start_ingest(
@@ -71,8 +83,11 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the ingestion of a streaming envelope DataFrame into ``table``.
 
-    With ``query_name``, a query of that name already running in the
-    session is returned instead of starting a second consumer.
+    The run id of the written batches is the streaming query's id, which
+    persists across restarts from the same checkpoint and changes when the
+    checkpoint is reset. With ``query_name``, a query of that name already
+    running in the session is returned instead of starting a second
+    consumer.
     """
     if on_error not in records.ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {records.ON_ERROR_MODES}")
@@ -81,15 +96,20 @@ def start_ingest(
         running = active_query(spark, query_name)
         if running is not None:
             return running
-    run = run_id_for(spark, checkpoint)
+    started = threading.Event()
+    run: dict[str, str] = {}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, table, run, on_error)
+        started.wait()
+        ingest_batch(batch, batch_id, table, run["id"], on_error)
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return apply_trigger(writer, trigger).start()
+    query = apply_trigger(writer, trigger).start()
+    run["id"] = query.id.replace("-", "")
+    started.set()
+    return query
 
 
 def active_query(spark, name: str) -> StreamingQuery | None:

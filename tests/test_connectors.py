@@ -56,6 +56,7 @@ def test_event_tables_in_the_catalog(spark, tmp_path):
     assert got == {r[0]: r[1] for r in clicks.read().collect()} == {"Req-0": 6, "Req-1": 4, "Req-2": 5}
     got = {r[0]: r[1] for r in spark.sql("SELECT * FROM adtrail_test.impressions").collect()}
     assert got == {"Req-9": 1, "Req-0": 0, "Req-1": 1}
+    assert spark.sql("SELECT count(*) FROM adtrail_test.clicks_quarantine").first()[0] == 0
 
 
 def test_batch_sql_runs_on_each_micro_batch(spark, tmp_path, small):
