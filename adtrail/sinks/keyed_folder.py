@@ -2,8 +2,9 @@
 
 Plain Parquet has no upsert, so the table is stored merge-on-read::
 
-    <root>/batches/run=<run>/batch=<n>/status=ok/        accepted rows of one micro-batch
-    <root>/batches/run=<run>/batch=<n>/status=<reason>/  its rejected messages
+    <root>/batches/run=<run>/batch=<n>/   every message of one micro-batch:
+                                          record columns for accepted rows,
+                                          payload for rejected ones, and status
 
 plus an optional *base*: an existing keyed table (any Parquet path) whose
 rows count as written before every batch. A micro-batch write costs the
@@ -40,12 +41,8 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-OUTPUT_SCHEMA_EXTRA = [T.StructField("payload", T.StringType())]
-PARTITION_FIELDS = [
-    T.StructField("run", T.StringType()),
-    T.StructField("batch", T.LongType()),
-    T.StructField("status", T.StringType()),
-]
+OUTPUT_SCHEMA_EXTRA = [T.StructField("payload", T.StringType()), T.StructField("status", T.StringType())]
+PARTITION_FIELDS = [T.StructField("run", T.StringType()), T.StructField("batch", T.LongType())]
 
 
 class KeyedFolder:
@@ -76,7 +73,7 @@ class KeyedFolder:
         Rewriting the same batch replaces it, so a replay changes nothing.
         """
         cols = [f.name for f in self.batch_schema.fields] + ["payload", "status"]
-        rows.select(*cols).write.mode("overwrite").partitionBy("status").parquet(self.batch_path(run, batch_id))
+        rows.select(*cols).write.mode("overwrite").parquet(self.batch_path(run, batch_id))
 
     def _stored(self) -> DataFrame:
         try:

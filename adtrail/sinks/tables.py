@@ -26,8 +26,8 @@ def create_keyed_table(spark: SparkSession, namespace: str, name: str, table: Ke
     cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in table.batch_schema.fields)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {batches} ({cols}, payload STRING, run STRING, batch BIGINT, status STRING) "
-        f"USING parquet PARTITIONED BY (run, batch, status) LOCATION '{table.root}/batches'"
+        f"CREATE TABLE IF NOT EXISTS {batches} ({cols}, payload STRING, status STRING, run STRING, batch BIGINT) "
+        f"USING parquet PARTITIONED BY (run, batch) LOCATION '{table.root}/batches'"
     )
     # pick up the batch folders written so far
     spark.catalog.recoverPartitions(f"{namespace}.{name}_batches")
