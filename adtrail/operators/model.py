@@ -38,7 +38,7 @@ def features(impressions: DataFrame) -> DataFrame:
     )
 
 
-def pipeline(reg_param: float = 0.01) -> Pipeline:
+def pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
     cats = ["f_ad", "f_app", "f_hour", "f_weekday"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(
@@ -47,7 +47,7 @@ def pipeline(reg_param: float = 0.01) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in cats] + ["f_cost", "f_cost_bad"], outputCol="features"
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
