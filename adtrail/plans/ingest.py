@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from adtrail.operators import keyed, progress, records
 from adtrail.plans import inputs, wire_sql
 from adtrail.schemas import CLICKS, IMPRESSIONS, OK, RecordSpec
+from adtrail.session import work_path
+from adtrail.sinks.keyed_folder import KeyedFolder
 from adtrail.sources import logs
+from adtrail.streaming.ingest import ingest_batch
 
 
 def parse_impressions(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,19 +24,29 @@ def parse_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.accepted(spark, folder, CLICKS)
 
 
-def audit_impression_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every impression message with its payload text and validation status."""
-    return records.audit_messages(inputs.message_log(spark, folder, IMPRESSIONS), IMPRESSIONS)
+def write_quarantine(audit: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the rejected rows of an audit table (status other than ok)."""
+    audit.where(F.col("status") != F.lit(OK)).write.mode(mode).parquet(path)
 
 
-def audit_click_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every click message with its payload text and validation status."""
-    return records.audit_messages(inputs.message_log(spark, folder, CLICKS), CLICKS)
+def _audit(spark: SparkSession, folder: str, spec: RecordSpec, quarantine_path: str | None) -> DataFrame:
+    audit = records.audit_messages(inputs.message_log(spark, folder, spec), spec)
+    write_quarantine(audit, quarantine_path or work_path(spark, f"quarantine-{spec.name}"))
+    return audit
 
 
-def write_quarantine(audit: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the rejected rows of an audit table (status other than ok)."""
-    audit.where(F.col("status") != F.lit(OK)).write.mode(mode).parquet(path)
+def audit_impression_messages(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every impression message with its payload text and validation status.
+
+    The rejected ones are also written to ``quarantine_path`` (a new folder
+    in the shared work area by default).
+    """
+    return _audit(spark, folder, IMPRESSIONS, quarantine_path)
+
+
+def audit_click_messages(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every click message with its payload text and validation status, rejected ones written aside."""
+    return _audit(spark, folder, CLICKS, quarantine_path)
 
 
 def audit_status_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,18 +67,35 @@ def split_message_fields(spark: SparkSession, folder: str) -> DataFrame:
     return records.split_message_fields(both)
 
 
-def _upsert(spark: SparkSession, folder: str, spec: RecordSpec) -> DataFrame:
-    return keyed.upsert(inputs.store(spark, folder, spec), inputs.accepted(spark, folder, spec), spec)
+def merge_log(spark: SparkSession, folder: str, spec: RecordSpec, table_path: str | None = None) -> KeyedFolder:
+    """Merge the whole log into the stored table and return the merged keyed table.
+
+    The merged table is a keyed folder whose base is the existing store:
+    the log's rows are written once as one batch, so the folder now reads
+    as the merged table, and running the merge again rewrites the same
+    batch and leaves the table unchanged.
+    """
+    table = KeyedFolder(
+        spark, table_path or work_path(spark, f"merged-{spec.name}"), spec,
+        base=logs.table_path(folder, inputs.STORE_OF[spec.name]),
+    )
+    ingest_batch(inputs.message_log(spark, folder, spec), MERGE_BATCH, table, MERGE_RUN)
+    return table
+
+
+# The batch a whole-log merge writes: a fixed name makes the merge idempotent.
+MERGE_RUN = "merge"
+MERGE_BATCH = 0
 
 
-def upsert_impression_store(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_impression_store(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """The impression store after merging the whole impression log into it."""
-    return _upsert(spark, folder, IMPRESSIONS)
+    return merge_log(spark, folder, IMPRESSIONS, table_path).read()
 
 
-def upsert_click_store(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_click_store(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """The click store after merging the whole click log into it."""
-    return _upsert(spark, folder, CLICKS)
+    return merge_log(spark, folder, CLICKS, table_path).read()
 
 
 def impression_store_changes(spark: SparkSession, folder: str) -> DataFrame:

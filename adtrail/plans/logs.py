@@ -179,7 +179,11 @@ def batch_app_spend(spark: SparkSession, folder: str) -> DataFrame:
     # fully repeated log rows count once per batch
     once = accepted.select("run_id", "batch_id", "committed", "partition", "offset", "app_id", "advertiser_cost").distinct()
     once.createOrReplaceTempView("impression_batches")
-    return spark.sql(BATCH_APP_SPEND_QUERY)
+    try:
+        # the result is analyzed here, so the view can be released at once
+        return spark.sql(BATCH_APP_SPEND_QUERY)
+    finally:
+        spark.catalog.dropTempView("impression_batches")
 
 
 def batch_audit_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,8 +30,10 @@ def unpublishable_rows(spark: SparkSession, folder: str, spec: RecordSpec) -> Da
 
 
 def _export(spark: SparkSession, folder: str, spec: RecordSpec, max_lines: int, path: str | None) -> DataFrame:
-    path = path or work_path(spark, f"export-{spec.name}")
-    messages.export_text_files(inputs.store(spark, folder, spec), spec, path, max_lines)
+    path = (path or work_path(spark, f"export-{spec.name}")).rstrip("/")
+    report = messages.export_text_files(inputs.store(spark, folder, spec), spec, path, max_lines)
+    # rows left out, with the reason, beside the exported folder
+    report.write.mode("errorifexists").parquet(f"{path}-left-out")
     return messages.read_text_lines(spark, path)
 
 

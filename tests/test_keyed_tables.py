@@ -131,3 +131,15 @@ def test_named_ingest_is_not_started_twice(spark, work, small):
         assert second.id == first.id
     finally:
         first.stop()
+
+
+def test_store_merge_is_written_and_idempotent(spark, work, small):
+    from adtrail.plans import ingest as jobs
+
+    from adtrail.plans import inputs
+
+    first = jobs.merge_log(spark, small, CLICKS, f"{work}/merged").read().collect()
+    again = jobs.merge_log(spark, small, CLICKS, f"{work}/merged").read().collect()
+    assert sorted(first) == sorted(again)
+    in_memory = keyed.upsert(inputs.store(spark, small, CLICKS), inputs.accepted(spark, small, CLICKS), CLICKS)
+    assert sorted(first) == sorted(in_memory.collect())
