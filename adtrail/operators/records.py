@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions import wire
-from adtrail.schemas import BAD_ARITY, BAD_NUMBER, EMPTY_KEY, OK, RecordSpec
+from adtrail.schemas import BAD_ARITY, BAD_NUMBER, EMPTY_KEY, OK, RecordSpec, table_columns_mapping
 
 ON_ERROR_MODES = ("quarantine", "fail")
 
@@ -151,3 +151,9 @@ def status_by_topic(fields: Column, topic: Column, specs) -> Column:
     for spec in specs:
         status = F.when(topic == F.lit(spec.topic), status_of(fields, spec)).otherwise(status)
     return status
+
+
+def to_table_columns(df: DataFrame, spec: RecordSpec) -> DataFrame:
+    """Rename camelCase record fields (``requestId``) to the table's columns, in table order."""
+    renamed = df.withColumnsRenamed(table_columns_mapping(df.columns))
+    return renamed.select(*spec.columns)

@@ -88,3 +88,18 @@ CLICKS = RecordSpec(
 )
 
 SPECS = {IMPRESSIONS.name: IMPRESSIONS, CLICKS.name: CLICKS}
+
+
+def snake_case(name: str) -> str:
+    """``requestId`` -> ``request_id``: record field names to table column names."""
+    out = []
+    for i, ch in enumerate(name):
+        if ch.isupper() and i > 0 and not name[i - 1].isupper():
+            out.append("_")
+        out.append(ch.lower())
+    return "".join(out)
+
+
+def table_columns_mapping(columns) -> dict[str, str]:
+    """Renames that bring camelCase record fields to the stored snake_case columns."""
+    return {c: snake_case(c) for c in columns if snake_case(c) != c}

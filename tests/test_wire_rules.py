@@ -126,3 +126,10 @@ def test_catalog_keeps_blank_last_line(spark):
 def test_java_double_string(value, text):
     assert java_double_string(value) == text
     assert float(text.replace("E", "e").replace("Infinity", "inf")) == value or math.isnan(value)
+
+
+def test_camel_case_fields_map_to_table_columns(spark):
+    df = spark.createDataFrame([(5, "Req-1")], "clickTime long, requestId string")
+    out = records.to_table_columns(df, CLICKS)
+    assert out.columns == ["request_id", "click_time"]
+    assert out.first() == ("Req-1", 5)
