@@ -1,9 +1,10 @@
 """Click probability of a request from its current impression.
 
-A Spark ML pipeline: ad and app ids one-hot encoded (ids unseen in
-training fall into a shared bucket), the finite cost and a flag for a
-non-finite one, and the UTC hour of day and day of week of the payload
-time, feeding a logistic regression. Training and scoring are
+A Spark ML pipeline: ad id, app id, UTC hour of day and day of week of
+the payload time hashed into one sparse vector (no id dictionary is
+collected, so any number of distinct ids works and unseen ids need no
+special case), plus the finite cost and a flag for a non-finite one,
+feeding a logistic regression. Training and scoring are
 distributed; the fitted pipeline is saved so new impressions can be
 scored later with :func:`load_model`.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,17 +39,16 @@ def features(impressions: DataFrame) -> DataFrame:
     )
 
 
+# Width of the hashed categorical features.
+HASHED_FEATURES = 1 << 14
+
+
 def pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
     cats = ["f_ad", "f_app", "f_hour", "f_weekday"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in cats] + ["f_cost", "f_cost_bad"], outputCol="features"
-    )
+    hasher = FeatureHasher(inputCols=cats, categoricalCols=cats, outputCol="f_cats", numFeatures=HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=["f_cats", "f_cost", "f_cost_bad"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, assembler, lr])
 
 
 def fit(examples: DataFrame, reg_param: float = 0.01) -> PipelineModel:
