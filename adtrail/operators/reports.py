@@ -94,6 +94,7 @@ def top_overall(counts: DataFrame, item: str, measure: str, k: int, total: Colum
     node, never a full sort; ``total`` is a scalar subquery.
     """
     top = counts.orderBy(F.col(measure).desc(), F.col(item).asc()).limit(k)
+    # a window over the k surviving rows only, so one partition is fine
     w = Window.orderBy(F.col(measure).desc(), F.col(item).asc())
     return top.withColumn("rank", F.row_number().over(w)).withColumn("share", F.col(measure) / total)
 

@@ -76,7 +76,7 @@ def _accepted_stream(spark: SparkSession, folder: str, spec: RecordSpec) -> Data
 
 def _run_grouped(spark: SparkSession, grouped: DataFrame, keys, measures, name: str) -> DataFrame:
     work = work_path(spark, name)
-    query = windows.start_group_updates(grouped, keys, f"{work}/updates", f"{work}/checkpoint")
+    query = windows.start_group_updates(grouped, f"{work}/updates", f"{work}/checkpoint")
     ingest.run_to_completion(query)
     return windows.read_group_updates(spark, f"{work}/updates", keys, measures)
 

@@ -77,11 +77,13 @@ def kafka_stream_options(
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
     group_id_prefix: str | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")`` on one topic.
 
     New consumers start at the newest offset; committed progress lives in
-    the streaming checkpoint, not in the broker.
+    the streaming checkpoint, not in the broker. ``min_partitions`` splits
+    large topic partitions into several tasks without a shuffle.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -93,6 +95,8 @@ def kafka_stream_options(
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if group_id_prefix:
         options["groupIdPrefix"] = group_id_prefix
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 

@@ -31,7 +31,6 @@ def distinct_positions_stream(accepted: DataFrame, delay: str = DEDUP_DELAY) ->
 
 def start_group_updates(
     grouped: DataFrame,
-    keys: Sequence[str],
     path: str,
     checkpoint: str,
     trigger: str | None = "available_now",

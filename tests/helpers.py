@@ -1,4 +1,7 @@
-"""Small envelope tables built inside tests."""
+"""Small envelope tables built inside tests.
+
+All messages, request ids and titles in the tests are made up for the tests.
+"""
 
 from __future__ import annotations
 

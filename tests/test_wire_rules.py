@@ -11,7 +11,7 @@ from adtrail.schemas import CLICKS, IMPRESSIONS
 from adtrail.sources import catalogs
 from tests.helpers import make_log
 
-# (payload, status, parsed row or None)
+# Made-up messages, some deliberately broken: (payload, status, parsed row or None)
 CLICK_CASES = [
     ("Req-1\t100\n", "ok", ("Req-1", 100)),
     ("Req-1\t-5", "ok", ("Req-1", -5)),
