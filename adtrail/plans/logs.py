@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,12 +158,13 @@ def batch_rows(spark: SparkSession, folder: str, spec) -> DataFrame:
     return assign_batches(log, _batches(spark, folder, spec.topic))
 
 
+# The per-batch report, over a view of the batched accepted impressions.
 BATCH_APP_SPEND_QUERY = """
 SELECT run_id, batch_id, app_id, count(*) AS impressions,
        coalesce(sum(CASE WHEN isnan(advertiser_cost) OR abs(advertiser_cost) = double('Infinity')
                          THEN NULL ELSE advertiser_cost END), 0.0) AS total_cost,
        max(committed) AS committed
-FROM impression_batches
+FROM {view}
 GROUP BY run_id, batch_id, app_id
 """
 
@@ -178,12 +180,13 @@ def batch_app_spend(spark: SparkSession, folder: str) -> DataFrame:
     accepted = records.parse_messages(rows, IMPRESSIONS, carry=("run_id", "batch_id", "committed"))
     # fully repeated log rows count once per batch
     once = accepted.select("run_id", "batch_id", "committed", "partition", "offset", "app_id", "advertiser_cost").distinct()
-    once.createOrReplaceTempView("impression_batches")
+    view = f"impression_batches_{uuid.uuid4().hex}"
+    once.createOrReplaceTempView(view)
     try:
         # the result is analyzed here, so the view can be released at once
-        return spark.sql(BATCH_APP_SPEND_QUERY)
+        return spark.sql(BATCH_APP_SPEND_QUERY.format(view=view))
     finally:
-        spark.catalog.dropTempView("impression_batches")
+        spark.catalog.dropTempView(view)
 
 
 def batch_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
