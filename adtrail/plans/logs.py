@@ -49,6 +49,22 @@ def hourly_topic_volume(spark: SparkSession, folder: str) -> DataFrame:
     return log_ops.hourly_volume(parts[0].unionByName(parts[1]))
 
 
+def rejected_messages_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages per topic, status and UTC hour of receipt.
+
+    A producer release that breaks the wire format shows up as a jump in
+    one status from one hour on.
+    """
+    parts = [
+        records.with_status(inputs.message_log(spark, folder, spec), spec).select("topic", "timestamp", "status")
+        for spec in (IMPRESSIONS, CLICKS)
+    ]
+    rejected = parts[0].unionByName(parts[1]).where(F.col("status") != F.lit("ok"))
+    return rejected.groupBy("topic", "status", wire.hour_of(F.col("timestamp")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
 def late_arrivals(spark: SparkSession, folder: str, threshold_ms: int = HOUR_MS) -> DataFrame:
     """Accepted impressions and clicks received more than ``threshold_ms`` after their payload time."""
     parts = []
@@ -229,6 +245,14 @@ SELECT topic, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour_star
 FROM b GROUP BY ALL
 """
 
+REJECTED_MESSAGES_BY_HOUR_SQL = f"""
+WITH i AS (WITH {IMPRESSION_AUDIT_CTES} SELECT topic, "timestamp", status FROM audited),
+c AS (WITH {CLICK_AUDIT_CTES} SELECT topic, "timestamp", status FROM audited),
+b AS (SELECT * FROM i UNION ALL SELECT * FROM c)
+SELECT topic, status, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour_start, count(*) AS messages
+FROM b WHERE status <> 'ok' GROUP BY ALL
+"""
+
 LATE_ARRIVALS_SQL = f"""
 WITH i AS (
   WITH {IMPRESSION_AUDIT_CTES}, {PARSED_IMPRESSIONS_CTE}

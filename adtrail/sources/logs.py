@@ -36,10 +36,13 @@ def spread(df: DataFrame) -> DataFrame:
     row group scans as one task. A log of many files already has enough
     splits and is left alone, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access plan the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -47,6 +47,7 @@ CASES = {
     "offset_gaps": (logs.offset_gaps, logs.OFFSET_GAPS_SQL),
     "hourly_topic_volume": (logs.hourly_topic_volume, logs.HOURLY_TOPIC_VOLUME_SQL),
     "late_arrivals": (logs.late_arrivals, logs.LATE_ARRIVALS_SQL),
+    "rejected_messages_by_hour": (logs.rejected_messages_by_hour, logs.REJECTED_MESSAGES_BY_HOUR_SQL),
     "invalid_cost_impressions": (logs.invalid_cost_impressions, logs.INVALID_COST_IMPRESSIONS_SQL),
     "clicks_per_request": (logs.clicks_per_request, logs.CLICKS_PER_REQUEST_SQL),
     "recent_impressions": (logs.recent_impressions, logs.RECENT_IMPRESSIONS_SQL),
