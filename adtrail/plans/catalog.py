@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtrail.functions import wire
 from adtrail.operators import enrich as lookups
 from adtrail.plans import inputs
 from adtrail.plans.wire_sql import CURRENT_IMPRESSIONS_SQL, IMPRESSION_AUDIT_CTES, PARSED_IMPRESSIONS_CTE
@@ -42,6 +44,21 @@ def enrich_impressions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def impressions_without_catalog_title_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of impression time: current impressions, and those whose ad or app has no catalog line.
+
+    Tracks catalog staleness: new ads and apps that reach traffic before
+    their titles reach the catalog files.
+    """
+    enriched = enrich_impressions(spark, folder)
+    day = wire.utc_day(F.col("impression_time")).alias("day")
+    return enriched.groupBy(day).agg(
+        F.count(F.lit(1)).alias("impressions"),
+        F.count(F.when(F.col("catalog_ad_title").isNull(), F.lit(1))).alias("without_ad_title"),
+        F.count(F.when(F.col("catalog_app_title").isNull(), F.lit(1))).alias("without_app_title"),
+    )
+
+
 def stale_ad_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Current impressions whose carried ad title disagrees with the catalog."""
     current = inputs.current_impressions(spark, folder).select("request_id", "ad_id", "ad_title")
@@ -99,6 +116,15 @@ LEFT JOIN titles a ON a.kind = 'ad' AND a.id = c.ad_id
 LEFT JOIN titles p ON p.kind = 'app' AND p.id = c.app_id
 """
 
+IMPRESSIONS_WITHOUT_CATALOG_TITLE_BY_DAY_SQL = f"""
+WITH e AS ({ENRICHED_IMPRESSIONS_SQL.strip()})
+SELECT DATE '1970-01-01' + CAST(floor(impression_time / 86400000.0) AS INTEGER) AS day,
+       count(*) AS impressions,
+       count(*) FILTER (WHERE catalog_ad_title IS NULL) AS without_ad_title,
+       count(*) FILTER (WHERE catalog_app_title IS NULL) AS without_app_title
+FROM e GROUP BY ALL
+"""
+
 STALE_AD_TITLES_SQL = f"""
 WITH {CATALOG_LINES_CTE}, cur AS ({_CURRENT})
 SELECT c.request_id, c.ad_id, c.ad_title AS carried_title, t.title AS catalog_title

@@ -30,6 +30,9 @@ CASES = {
     "enrich_app_titles": (catalog.enrich_app_titles, catalog.ENRICHED_APP_TITLES_SQL),
     "enrich_impressions": (catalog.enrich_impressions, catalog.ENRICHED_IMPRESSIONS_SQL),
     "stale_ad_titles": (catalog.stale_ad_titles, catalog.STALE_AD_TITLES_SQL),
+    "impressions_without_catalog_title_by_day": (
+        catalog.impressions_without_catalog_title_by_day, catalog.IMPRESSIONS_WITHOUT_CATALOG_TITLE_BY_DAY_SQL
+    ),
     "unknown_catalog_ids": (catalog.unknown_catalog_ids, catalog.UNKNOWN_CATALOG_IDS_SQL),
     "spend_by_app": (reports.spend_by_app, reports.SPEND_BY_APP_SQL),
     "spend_by_ad": (reports.spend_by_ad, reports.SPEND_BY_AD_SQL),
