@@ -48,6 +48,18 @@ def ingest_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_log(spark, folder, CLICKS).read()
 
 
+def compact_impression_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the impression log, fold its batch folders into a new base, and read the result.
+
+    The maintenance step a long-running keyed table needs: afterwards
+    reads start from one row per key instead of every batch written so
+    far, and ingestion continues on the returned table.
+    """
+    work = work_path(spark, "compact-impression")
+    table = ingest_log(spark, folder, IMPRESSIONS, work=work)
+    return table.compact(f"{work}/base").read()
+
+
 def resume_log(spark: SparkSession, folder: str, spec: RecordSpec, work: str | None = None) -> KeyedFolder:
     """Restart ingestion after a stop over the stored table the stopped run left."""
     work = work or work_path(spark, f"resume-{spec.name}")

@@ -60,6 +60,7 @@ CASES = {
     "batch_audit_counts": (logs.batch_audit_counts, logs.BATCH_AUDIT_COUNTS_SQL),
     "ingest_impressions": (streams.ingest_impressions, wire_sql.CURRENT_IMPRESSIONS_SQL),
     "ingest_clicks": (streams.ingest_clicks, wire_sql.CURRENT_CLICKS_SQL),
+    "compact_impression_table": (streams.compact_impression_table, wire_sql.CURRENT_IMPRESSIONS_SQL),
     "resume_impression_ingest": (streams.resume_impression_ingest, ingest.RESUMED_IMPRESSION_STORE_SQL),
     "resume_click_ingest": (streams.resume_click_ingest, ingest.RESUMED_CLICK_STORE_SQL),
     "stream_impressions_per_minute": (streams.stream_impressions_per_minute, streams.IMPRESSIONS_PER_MINUTE_SQL),
