@@ -6,7 +6,7 @@ messages. Versions are computed instead from a global sort:
 
 1. Range-partition and sort all rows by ``(key, order...)``. Range
    bounds come from sampling the full sort key, so a hot key is spread
-   over many partitions.
+   over many partitions; the partition count follows the row count.
 2. Materialize the sorted rows once (reliable checkpoint), so positions
    are stable. A row's position inside its partition comes from
    ``monotonically_increasing_id``; partition sizes (one row per
@@ -20,6 +20,7 @@ messages. Versions are computed instead from a global sort:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from adtrail.session import ensure_checkpoint_dir, sized_broadcast
 
-# Sorted partitions hold at most this many rows each, on average.
+# Sorted partitions hold about this many rows each when sized automatically.
 ROWS_PER_PARTITION = 2_000_000
 
 
@@ -42,7 +43,11 @@ def number_versions(
     ensure_checkpoint_dir(spark)
     sort_cols = [key, *order]
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # size the sorted partitions from the row count of the materialized input
+        df = df.checkpoint(eager=True)
+        rows = df.count()
+        floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(floor, math.ceil(rows / ROWS_PER_PARTITION))
     ordered = df.repartitionByRange(partitions, *sort_cols).sortWithinPartitions(*sort_cols)
     ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - (F.spark_partition_id().cast("long") * F.lit(1 << 33))
@@ -50,6 +55,7 @@ def number_versions(
     ordered = ordered.checkpoint(eager=True)
 
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per partition, so a single-partition window is fine here
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_pid", "_start")
     # one row per partition: a bounded broadcast
