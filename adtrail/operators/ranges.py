@@ -11,12 +11,23 @@ of repeated range rows against candidate pairs per bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET = 1 << 12
+
+def bucket_width(ranges: DataFrame, start: str, end: str) -> int:
+    """A bucket width near the mean range length, as a power of two.
+
+    Each range then spans about two buckets and each bucket meets about
+    two ranges, whatever the scale of the offsets.
+    """
+    mean = ranges.where(F.col(end) > F.col(start)).agg(F.avg(F.col(end) - F.col(start))).first()[0]
+    if not mean or mean <= 1:
+        return 1
+    return 1 << max(0, round(math.log2(mean)))
 
 
 def range_join(
@@ -26,13 +37,16 @@ def range_join(
     point: str,
     start: str,
     end: str,
-    bucket: int = DEFAULT_BUCKET,
+    bucket: int | None = None,
 ) -> DataFrame:
     """Rows of ``points`` joined to ``ranges`` with ``start <= point < end`` on ``keys``.
 
-    Empty ranges (``end <= start``) match nothing.
+    Empty ranges (``end <= start``) match nothing. ``bucket`` defaults to
+    :func:`bucket_width` of the ranges.
     """
     keys = list(keys)
+    if bucket is None:
+        bucket = bucket_width(ranges, start, end)
     b = F.lit(bucket)
     spread = ranges.where(F.col(end) > F.col(start)).withColumn(
         "_bucket",
