@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-# Largest dimension (in rows) broadcast to every task; larger ones shuffle.
+# Largest dimension broadcast to every task; larger ones shuffle.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -56,13 +57,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_root(spark))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def sized_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
     """``df`` marked for broadcast only when it is proven small.
 
-    Counts at most ``max_rows + 1`` rows first (one cheap job that stops
-    early on a large input) and returns the plain DataFrame above the
-    bound, so the join falls back to a shuffle join and nothing unbounded
-    is shipped to every task.
+    One bounded job reads at most ``max_rows + 1`` rows and sums their
+    string and binary lengths plus eight bytes per other column. Above
+    either bound the plain DataFrame is returned, so the join falls back to
+    a shuffle join and nothing unbounded is shipped to every task.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    sizes = []
+    for field in df.schema.fields:
+        name = field.dataType.typeName()
+        if name in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    row_bytes = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("bytes")).first()
+    small = probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df

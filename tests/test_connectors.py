@@ -74,3 +74,18 @@ def test_batch_sql_runs_on_each_micro_batch(spark, tmp_path, small):
     want = {r["partition"]: r["count"] for r in logs.read_log(spark, small, logs.CLICK_LOG).groupBy("partition").count().collect()}
     assert got == want
     assert not spark.catalog.tableExists("click_batch")
+
+
+def test_broadcast_only_when_proven_small(spark):
+    from adtrail.session import sized_broadcast
+
+    dim = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "id long, title string")
+    facts = spark.range(1000).withColumnRenamed("id", "id")
+
+    def plan(d):
+        return facts.join(d, "id", "left")._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(sized_broadcast(dim))
+    # too many rows, or too many bytes: no broadcast hint is added
+    assert sized_broadcast(dim, max_rows=10) is dim
+    assert sized_broadcast(dim, max_bytes=1000) is dim
