@@ -143,3 +143,19 @@ def test_store_merge_is_written_and_idempotent(spark, work, small):
     assert sorted(first) == sorted(again)
     in_memory = keyed.upsert(inputs.store(spark, small, CLICKS), inputs.accepted(spark, small, CLICKS), CLICKS)
     assert sorted(first) == sorted(in_memory.collect())
+
+
+def test_fail_mode_stops_the_batch_before_writing(spark, work):
+    table = KeyedFolder(spark, f"{work}/table", CLICKS)
+    batch = clicks(spark, [(0, "Req-1", 1)]).unionByName(
+        spark.createDataFrame([(None, b"Req-2\t1.5\n", CLICKS.topic, 0, 1, START)], ENVELOPE)
+    )
+    with pytest.raises(Exception, match="rejected click message"):
+        ingest.ingest_batch(batch, 0, table, "run", on_error="fail")
+    assert table.accepted_rows().count() == 0
+    # a wrong field count alone does not stop it
+    ok = clicks(spark, [(0, "Req-1", 1)]).unionByName(
+        spark.createDataFrame([(None, b"Req-2\t\n", CLICKS.topic, 0, 1, START)], ENVELOPE)
+    )
+    ingest.ingest_batch(ok, 0, table, "run", on_error="fail")
+    assert table_of(table) == {"Req-1": 1}

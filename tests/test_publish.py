@@ -50,3 +50,24 @@ def test_export_files_hold_at_most_n_lines(spark, small, tmp_path):
     assert per_file and max(r["count"] for r in per_file) <= 7
     assert lines.count() == publish.publish_click_messages(spark, small).count()
     assert not list((tmp_path / "clicks").glob("_temporary*"))
+
+
+def test_recent_impressions_window(spark, small):
+    import datetime as dt
+
+    from adtrail.operators import records
+    from adtrail.plans import logs
+    from adtrail.schemas import IMPRESSIONS
+    from adtrail.sources import logs as sources
+
+    log = sources.read_log(spark, small, sources.IMPRESSION_LOG)
+    stamps = sorted({r[0] for r in log.select("timestamp").collect()})
+    as_of = stamps[len(stamps) // 2].astimezone(dt.timezone.utc)
+    retention = dt.timedelta(hours=2)
+    got = sorted((r["partition"], r["offset"]) for r in logs.recent_impressions(spark, small, retention, as_of).collect())
+    accepted = records.parse_messages(log, IMPRESSIONS).select("partition", "offset", "timestamp").distinct().collect()
+    want = sorted(
+        (r["partition"], r["offset"]) for r in accepted
+        if as_of - retention < r["timestamp"].astimezone(dt.timezone.utc) <= as_of
+    )
+    assert got == want and got
