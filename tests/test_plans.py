@@ -34,3 +34,11 @@ def test_catalog_lookup_is_broadcast(spark, medium):
 def test_recent_window_is_pushed_to_the_scan(spark, medium):
     plan = plan_text(logs.recent_impressions(spark, medium))
     assert "PushedFilters" in plan and "timestamp" in plan.split("PushedFilters")[1][:400]
+
+
+def test_spread_only_shuffles_narrow_scans(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert sources.spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert "RoundRobinPartitioning" in plan_text(sources.spread(narrow))
