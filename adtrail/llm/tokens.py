@@ -9,13 +9,19 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces remembered per Python worker; the memory starts afresh beyond that.
 REMEMBERED = 600_000
 
+#: Text that is encoded at a time.
+SLICE_BYTES = 4_000_000
+
 SEPARATOR = "<|endoftext|>"
 _TRAILING = re.compile(rb"(?<=[a-z])[.,]$")
 _loaded: dict[str, TextEncoder] = {}
@@ -92,3 +98,15 @@ def encoder(vocabulary: str) -> TextEncoder:
         _loaded.clear()
         _loaded[vocabulary] = TextEncoder(vocabulary)
     return _loaded[vocabulary]
+
+
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
+    """``id`` and ``text`` (binary) of the batches, about SLICE_BYTES of text at a time."""
+    for batch in batches:
+        texts, start, held = batch.column("text"), 0, 0
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+        for end, size in enumerate(sizes, 1):
+            held += size
+            if held >= SLICE_BYTES or end == len(sizes):
+                yield batch.column("id").slice(start, end - start), texts.slice(start, end - start).to_pylist()
+                start, held = end, 0
