@@ -61,3 +61,13 @@ class SuffixAutomaton:
                 state = steps[state][symbol]
                 length += 1
             yield state, length
+
+    def occurrences(self, sequences: Iterable[tuple[Iterable[Hashable], int]]) -> list[int]:
+        """How often each state's strings occur in the added sequences, each of which counts so many times."""
+        counts = [0] * len(self.length)
+        for sequence, times in sequences:
+            for state, _ in self.statistics(sequence):
+                counts[state] += times
+        for state in sorted(range(1, len(counts)), key=self.length.__getitem__, reverse=True):
+            counts[self.link[state]] += counts[state]
+        return counts
