@@ -62,12 +62,11 @@ class SuffixAutomaton:
                 length += 1
             yield state, length
 
-    def occurrences(self, sequences: Iterable[tuple[Iterable[Hashable], int]]) -> list[int]:
-        """How often each state's strings occur in the added sequences, each of which counts so many times."""
-        counts = [0] * len(self.length)
-        for sequence, times in sequences:
-            for state, _ in self.statistics(sequence):
-                counts[state] += times
-        for state in sorted(range(1, len(counts)), key=self.length.__getitem__, reverse=True):
-            counts[self.link[state]] += counts[state]
-        return counts
+    def runs(self, sequence: Iterable[Hashable], size: int) -> Iterator[tuple[int, int]]:
+        """The start of each run of ``size`` symbols that some added sequence contains, and a state that names the run."""
+        link, lengths = self.link, self.length
+        for end, (state, length) in enumerate(self.statistics(sequence), 1):
+            if length >= size:
+                while lengths[link[state]] >= size:
+                    state = link[state]
+                yield end - size, state

@@ -15,6 +15,7 @@ from adtrail.llm.components import components
 from adtrail.llm.tables import read_table, written
 from adtrail.llm.tokens import text_slices
 from adtrail.llm.words import mixed, windows, word_hashes
+from adtrail.session import sized_broadcast
 
 SHINGLE_WORDS = 5
 PERCENT = 85
@@ -106,8 +107,12 @@ def _estimated(percent: int):
             members.sort(key=lambda m: (m[2], m[0]))
             sketches = [np.frombuffer(m[3], np.uint64) for m in members]
             bits, values, likely = _bitsets(sketches), [s.tolist() for s in sketches], set()
+            place = {v: 1 << i for i, v in enumerate(sorted(set().union(*(m[4] for m in members))))}
+            keys = [sum(place[v] for v in m[4]) for m in members]
             for i, j in _pairs(members, x == y, percent):
-                if i in likely and j in likely:
+                # a pair with several lists in common belongs to that of the smallest value
+                common = keys[i] & keys[j]
+                if common & -common != place[value] or i in likely and j in likely:
                     continue
                 common, end = (bits[i] & bits[j]).bit_count(), min(values[i][-1] if len(values[i]) == SKETCH else 1 << 64, values[j][-1] if len(values[j]) == SKETCH else 1 << 64)
                 union = bisect_right(values[i], end) + bisect_right(values[j], end) - common
@@ -174,20 +179,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy("id", "n")
         .agg(F.sort_array(F.collect_set(F.struct("length", "value"))).alias("found"))
         .where(F.size("found") >= needed)
-        .select("id", F.explode(F.slice("found", F.lit(1), F.size("found") - needed + 1)).alias("own"))
-        .select("id", "own.value")
+        .select("id", F.slice("found", F.lit(1), F.size("found") - needed + 1)["value"].alias("keys"))
+        .select("id", "keys", F.explode("keys").alias("value"))
     )
     lists = written(lists, "inverted-lists")
     lengths = written(lists.groupBy("value").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("chunks"), F.count(F.lit(1)).alias("m")).where("m > 1"), "list-lengths")
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
     placed = lists.join(lengths, "value").withColumn("chunk", chunk)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    placed = placed.select("value", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y"), "id", "chunk")
+    placed = placed.select("value", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y"), "id", "chunk", "keys")
 
-    def by_group(members: DataFrame, content: str) -> DataFrame:
-        return members.repartition("value", "x", "y").sortWithinPartitions("value", "x", "y").select("value", "x", "y", "id", "chunk", "n", content)
+    def by_group(members: DataFrame, *content: str) -> DataFrame:
+        return members.repartition("value", "x", "y").sortWithinPartitions("value", "x", "y").select("value", "x", "y", "id", "chunk", "n", *content)
 
-    likely = by_group(placed.join(classes.select("id", "n", "sketch"), "id"), "sketch").mapInArrow(_estimated(percent), placed.schema)
+    members = by_group(placed.join(classes.select("id", "n", "sketch"), "id"), "sketch", "keys")
+    likely = members.mapInArrow(_estimated(percent), placed.drop("keys").schema)
     likely = written(likely, "likely-members")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +201,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             found = list(shingle_sets(texts, shingle_words))
             yield pa.record_batch([ids, pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["id", "n", "shingles"])
 
-    texts = rows.join(likely.select("id").distinct(), "id", "left_semi")
+    texts = rows.join(sized_broadcast(written(likely.select("id").distinct(), "likely-ids")), "id", "left_semi")
     confirmed = texts.mapInArrow(full, T.StructType([kind, longs[0], T.StructField("shingles", T.BinaryType())]))
     links = by_group(likely.join(confirmed, "id"), "shingles").mapInArrow(
         _verified(percent), T.StructType([T.StructField(c, kind.dataType) for c in ("a", "b")])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,13 +14,14 @@ from pyspark.sql import types as T
 from adtrail.llm.automaton import SuffixAutomaton
 from adtrail.llm.tables import read_table, written
 from adtrail.llm.tokens import text_slices
-from adtrail.llm.words import windows, word_hashes
+from adtrail.llm.words import span_hashes, windows, word_hashes
 
 WINDOW_WORDS = 35
 #: Words of an anchor; the anchor of a window is its run of so many words with the smallest hash.
 ANCHOR_WORDS = 16
 #: Largest filter that tasks get, as a power of two of its bits: 64 MB.
 FILTER_BITS = 29
+BLOCK_BITS = 20
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -27,17 +29,29 @@ class HashFilter:
     """One bit per possible start of a 64-bit hash: says "maybe" for every hash in it and for few others."""
 
     def __init__(self, hashes: DataFrame) -> None:
-        """From the column ``hash``; tasks set the bits, and the session receives the filter, whose size is bounded."""
-        self.bits = int(np.clip(int(hashes.count() * 16).bit_length(), 16, FILTER_BITS))
-        slot = F.shiftrightunsigned("hash", 64 - self.bits)
-        bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
-        words = hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("word")).toPandas()
-        self.table = np.zeros(1 << (self.bits - 6), np.uint64)
-        self.table[words["at"].to_numpy(np.int64)] = words["word"].to_numpy(np.int64).view(np.uint64)
+        """From the column ``hash``: tasks set the bits of a block each, and the session receives the bounded result."""
+        self.bits = bits = int(np.clip(int(hashes.count() * 16).bit_length(), BLOCK_BITS, FILTER_BITS))
+
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found: dict[int, np.ndarray] = {}
+            for batch in batches:
+                slots = np.unique(batch.column("hash").to_numpy().view(np.uint64) >> np.uint64(64 - bits))
+                cuts = np.flatnonzero(np.diff(slots >> np.uint64(BLOCK_BITS), prepend=_NONE))
+                for part in np.split(slots, cuts[1:]) if len(slots) else ():
+                    block = found.setdefault(int(part[0]) >> BLOCK_BITS, np.zeros(1 << BLOCK_BITS, bool))
+                    block[part & np.uint64((1 << BLOCK_BITS) - 1)] = True
+            for at, block in found.items():
+                yield pa.record_batch([pa.array([at]), pa.array([np.packbits(block, bitorder="little").tobytes()])], ["at", "bits"])
+
+        dealt = hashes.repartition(F.shiftrightunsigned("hash", 64 - bits + BLOCK_BITS) if bits > BLOCK_BITS else F.lit(0))
+        size = 1 << (BLOCK_BITS - 3)
+        self.table = np.zeros(1 << (bits - 3), np.uint8)
+        for row in dealt.mapInArrow(blocks, "at long, bits binary").toLocalIterator():
+            self.table[row["at"] * size : (row["at"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         slot = hashes >> np.uint64(64 - self.bits)
-        return (self.table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+        return (self.table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def _sliding(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
@@ -79,20 +93,15 @@ def _counted(docs: DataFrame, pick) -> DataFrame:
 
 
 def unrepeated(segments: list[tuple[list[bytes], int]], size: int) -> list[list[int]]:
-    """For each distinct segment (words, times found), its windows that occur nowhere else, by matching statistics."""
-    if len(segments) == 1 and segments[0][1] > 1:
-        return [[]]
-    automaton = SuffixAutomaton(words for words, _ in segments)
-    counts, out = automaton.occurrences(segments), []
-    for words, _ in segments:
-        single = []
-        for end, (state, length) in enumerate(automaton.statistics(words), 1):
-            while automaton.length[automaton.link[state]] >= size:
-                state = automaton.link[state]
-            if end >= size and counts[state] < 2:
-                single.append(end - size)
-        out.append(single)
-    return out
+    """For each distinct segment (words, times found), its windows that occur nowhere else, by matching statistics.
+
+    Only segments found once can have any, so the automaton holds these, and all segments are streamed through it.
+    """
+    automaton, counts = SuffixAutomaton(words for words, times in segments if times == 1), Counter()
+    for words, times in segments if len(automaton.length) > 1 else ():
+        for _, state in automaton.runs(words, size):
+            counts[state] += times
+    return [[at for at, state in automaton.runs(words, size) if counts[state] == 1] if times == 1 else [] for words, times in segments]
 
 
 def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
@@ -116,56 +125,65 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     repeated = HashFilter(_counted(rows, candidates))
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "h", "anchor", "start", "n", "segment"]
+    def runs(texts: list[bytes | None], chosen: HashFilter | None = None) -> tuple[np.ndarray, ...]:
+        """Neighbouring repeated windows with one anchor: their text, anchor, first word in it, number, and content hash."""
+        found = TextWindows(texts, window, anchor)
+        hit = anchors.has(found.anchors) & repeated.has(found.hashes)
+        if chosen:
+            hit &= chosen.has(found.anchors)
+        starts, owners = found.starts[hit], found.anchors[hit]
+        text = np.searchsorted(found.first, starts, side="right") - 1
+        new = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(owners, prepend=_NONE) != 0) | (np.diff(text, prepend=-1) != 0))
+        sizes = np.diff(new, append=len(starts))
+        content = span_hashes(found.hashes[hit], new, new + sizes).view(np.int64)
+        return text[new], owners[new].view(np.int64), (starts[new] - found.first[text[new]]).astype(np.int32), sizes.astype(np.int32), content
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in text_slices(batches):
-            found = TextWindows(texts, window, anchor)
-            hit = anchors.has(found.anchors) & repeated.has(found.hashes)
-            starts, owners = found.starts[hit], found.anchors[hit]
-            if not len(starts):
-                continue
-            text = np.searchsorted(found.first, starts, side="right") - 1
-            new = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(owners, prepend=owners[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
-            sizes, segments, held, words = np.diff(new, append=len(starts)), [], -1, []
-            local = starts[new] - found.first[text[new]]
-            for t, a, n in zip(text[new].tolist(), local.tolist(), sizes.tolist(), strict=True):
-                if t != held:
-                    held, words = t, texts[t].split()
-                segments.append(b" ".join(words[a : a + n + window - 1]))
-            own = keys.take(pa.array(text[new]))
-            columns = [*own.flatten(), owners[new].view(np.int64), local.astype(np.int32), sizes.astype(np.int32), segments]
-            yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+            text, *columns = runs(texts)
+            yield pa.record_batch([*keys.take(pa.array(text)).flatten(), *map(pa.array, columns)], ["id", "h", "anchor", "start", "n", "content"])
 
     kind = rows.schema["id"]
     keyed = rows.select(F.struct("id", F.xxhash64("text").alias("h")).alias("id"), "text")
-    schema = T.StructType([kind]).add("h", "long").add("anchor", "long").add("start", "integer").add("n", "integer").add("segment", "binary")
-    found = written(keyed.mapInArrow(passages, schema), "passages")
+    schema = T.StructType([kind]).add("h", "long").add("anchor", "long").add("start", "integer").add("n", "integer").add("content", "long")
+    found = written(keyed.mapInArrow(places, schema), "repeated-passages")
+    once = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("times")).where("times = 1")
+    doubtful = HashFilter(written(once.select(F.col("anchor").alias("hash")).distinct(), "doubtful-anchors"))
+
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches):
+            text, owners, starts, sizes, content = runs(texts, doubtful)
+            held, words, out = -1, [], []
+            for t, start, n in zip(text.tolist(), starts.tolist(), sizes.tolist(), strict=True):
+                if t != held:
+                    held, words = t, texts[t].split()
+                out.append(b" ".join(words[start : start + n + window - 1]))
+            yield pa.record_batch([pa.array(owners), pa.array(content), pa.array(out, pa.binary())], ["anchor", "content", "segment"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def checked(owner: int, group: list[tuple[bytes, int]]) -> Iterator[pa.RecordBatch]:
-            single = unrepeated([(s.split(), n) for s, n in group], window)
-            wrong = [(owner, s, w) for (s, _), w in zip(group, single, strict=True) if w]
+        def checked(owner: int, group: list[tuple[int, bytes, int]]) -> Iterator[pa.RecordBatch]:
+            single = unrepeated([(s.split(), n) for _, s, n in group], window)
+            wrong = [(owner, c, w) for (c, *_), w in zip(group, single, strict=True) if w]
             if wrong:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*wrong, strict=True), kinds, strict=True)], ["anchor", "segment", "single"])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*wrong, strict=True), kinds, strict=True)], ["anchor", "content", "single"])
 
-        kinds, owner, group = [pa.int64(), pa.binary(), pa.list_(pa.int32())], None, []
+        kinds, owner, group = [pa.int64(), pa.int64(), pa.list_(pa.int32())], None, []
         for batch in batches:
-            for anchor_hash, segment, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for anchor_hash, *segment in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if anchor_hash != owner:
                     if group:
                         yield from checked(owner, group)
                     owner, group = anchor_hash, []
-                group.append((segment, times))
+                group.append(tuple(segment))
         if group:
             yield from checked(owner, group)
 
-    shards = found.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("times"))
+    shards = rows.mapInArrow(segments, "anchor long, content long, segment binary")
+    shards = shards.groupBy("anchor", "content", "segment").agg(F.count(F.lit(1)).alias("times"))
     shards = shards.repartition("anchor").sortWithinPartitions("anchor")
-    single = written(shards.mapInArrow(confirm, "anchor long, segment binary, single array<int>"), "single-windows")
-    single = single.select("anchor", F.xxhash64("segment").alias("s"), "single")
+    single = written(shards.mapInArrow(confirm, "anchor long, content long, single array<int>"), "single-windows")
     spans = (
-        found.select("id", "h", "anchor", "start", "n", F.xxhash64("segment").alias("s"))
-        .join(single, ["anchor", "s"], "left")
+        found.join(single, ["anchor", "content"], "left")
         .groupBy(F.col("id").alias("in_id"), F.col("h").alias("in_h"))
         .agg(F.collect_list(F.struct("start", "n", "single")).alias("spans"))
     )

@@ -29,7 +29,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the values of each span, in order, wherever it lies."""
     there, back = _shifts(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * there[: len(values)], out=sums[1:])
@@ -43,11 +44,11 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([0] + [len(t or b"") + 1 for t in texts])
-    return _spans(_BYTE[data], starts, ends), np.searchsorted(starts, offsets)
+    return span_hashes(_BYTE[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def windows(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash per run of ``size`` words within one text, and the place of its first word."""
     ends = np.repeat(first[1:], np.diff(first))
     starts = np.flatnonzero(np.arange(len(words)) + size <= ends)
-    return _spans(words, starts, starts + size), starts
+    return span_hashes(words, starts, starts + size), starts
