@@ -22,36 +22,48 @@ ANCHOR_WORDS = 16
 #: Largest filter that tasks get, as a power of two of its bits: 64 MB.
 FILTER_BITS = 29
 BLOCK_BITS = 20
+_IN_BLOCK = np.uint64((1 << BLOCK_BITS) - 1)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 class HashFilter:
-    """One bit per possible start of a 64-bit hash: says "maybe" for every hash in it and for few others."""
+    """A Bloom filter of 64-bit hashes: says "maybe" for every hash in it and for about one in a thousand others.
+
+    Blocks of 2**BLOCK_BITS bits, chosen by a hash's top bits, hold three bits per hash each.
+    """
 
     def __init__(self, hashes: DataFrame) -> None:
         """From the column ``hash``: tasks set the bits of a block each, and the session receives the bounded result."""
-        self.bits = bits = int(np.clip(int(hashes.count() * 16).bit_length(), BLOCK_BITS, FILTER_BITS))
+        self.bits = int(np.clip(int(hashes.count() * 32).bit_length(), BLOCK_BITS, FILTER_BITS))
+        size, places = 1 << (BLOCK_BITS - 3), self._places
 
         def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found: dict[int, np.ndarray] = {}
             for batch in batches:
-                slots = np.unique(batch.column("hash").to_numpy().view(np.uint64) >> np.uint64(64 - bits))
-                cuts = np.flatnonzero(np.diff(slots >> np.uint64(BLOCK_BITS), prepend=_NONE))
-                for part in np.split(slots, cuts[1:]) if len(slots) else ():
-                    block = found.setdefault(int(part[0]) >> BLOCK_BITS, np.zeros(1 << BLOCK_BITS, bool))
-                    block[part & np.uint64((1 << BLOCK_BITS) - 1)] = True
+                for places_of in places(batch.column("hash").to_numpy().view(np.uint64)):
+                    owners = places_of >> np.uint64(BLOCK_BITS)
+                    for at in np.unique(owners).tolist():
+                        block = found.setdefault(at, np.zeros(1 << BLOCK_BITS, bool))
+                        block[places_of[owners == at] & _IN_BLOCK] = True
             for at, block in found.items():
                 yield pa.record_batch([pa.array([at]), pa.array([np.packbits(block, bitorder="little").tobytes()])], ["at", "bits"])
 
-        dealt = hashes.repartition(F.shiftrightunsigned("hash", 64 - bits + BLOCK_BITS) if bits > BLOCK_BITS else F.lit(0))
-        size = 1 << (BLOCK_BITS - 3)
-        self.table = np.zeros(1 << (bits - 3), np.uint8)
-        for row in dealt.mapInArrow(blocks, "at long, bits binary").toLocalIterator():
+        owner = F.shiftrightunsigned("hash", 64 - self.bits + BLOCK_BITS) if self.bits > BLOCK_BITS else F.lit(0)
+        filled = hashes.repartition(owner).mapInArrow(blocks, "at long, bits binary")
+        self.table = np.zeros(1 << (self.bits - 3), np.uint8)
+        for row in filled.toLocalIterator():
             self.table[row["at"] * size : (row["at"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
 
+    def _places(self, hashes: np.ndarray) -> list[np.ndarray]:
+        blocks = self.bits - BLOCK_BITS
+        start = (hashes >> np.uint64(64 - blocks)) << np.uint64(BLOCK_BITS) if blocks else np.uint64(0)
+        return [start | (hashes >> np.uint64(shift)) & _IN_BLOCK for shift in (0, 17, 35)]
+
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        slot = hashes >> np.uint64(64 - self.bits)
-        return (self.table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        found = np.ones(len(hashes), bool)
+        for place in self._places(hashes):
+            found &= (self.table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return found
 
 
 def _sliding(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
