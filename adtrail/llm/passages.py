@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -206,15 +207,20 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
             kept, counts, removed = [], [], []
             for text, own in zip(texts, spans.to_pylist(), strict=True):
                 words = (text or b"").split()
-                gone = np.zeros(len(words) + 1, np.int32)
+                edges = [0] * (len(words) + 1) if own else []
                 for span in own or ():
-                    starts = np.setdiff1d(np.arange(span["start"], span["start"] + span["n"]), np.add(span["single"] or [], span["start"]))
-                    np.add.at(gone, starts, 1)
-                    np.add.at(gone, starts + window, -1)
-                stays = np.cumsum(gone[:-1]) == 0
+                    # windows that occur once split the span of the repeated ones
+                    start = span["start"]
+                    for single in [*(span["single"] or ()), span["n"]]:
+                        if start < span["start"] + single:
+                            edges[start] += 1
+                            edges[span["start"] + single + window - 1] -= 1
+                        start = span["start"] + single + 1
+                gone = list(accumulate(edges))
+                stay = [w for w, n in zip(words, gone, strict=False) if not n] if own else words
                 counts.append(len(words))
-                removed.append(len(words) - int(stays.sum()))
-                kept.append(b" ".join([w for w, s in zip(words, stays.tolist(), strict=True) if s] if own else words))
+                removed.append(len(words) - len(stay))
+                kept.append(b" ".join(stay))
             arrays = [ids, pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.record_batch(arrays, ["id", "n_words", "n_removed", "kept_text"])
 

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 REMEMBERED = 600_000
 
 #: Text that is encoded at a time.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 SEPARATOR = "<|endoftext|>"
 _TRAILING = re.compile(rb"(?<=[a-z])[.,]$")
