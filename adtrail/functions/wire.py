@@ -31,9 +31,10 @@ JDK_DOUBLE_TEXT = (
     r")[fFdD]?)[\x00-\x20]*\z"
 )
 
-# Range of epoch milliseconds a Spark timestamp can hold (years 1 to 9999).
-MIN_TIMESTAMP_MS = -62135596800000
-MAX_TIMESTAMP_MS = 253402300799999
+# Epoch milliseconds that fit a Spark timestamp, which counts microseconds in
+# 64 bits: some 292,000 years either way, from the first whole day on.
+MIN_TIMESTAMP_MS = -9223372022400000
+MAX_TIMESTAMP_MS = 9223372036854775
 
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
@@ -91,7 +92,7 @@ def epoch_ms_to_timestamp(ms: Column) -> Column:
 
 def floor_ms(ms: Column, unit_ms: int) -> Column:
     """Round epoch milliseconds down to a whole unit (negative values floor too)."""
-    return F.floor(ms / F.lit(unit_ms)).cast("long") * F.lit(unit_ms)
+    return ms - F.pmod(ms, F.lit(unit_ms))
 
 
 def utc_bucket_start(ms: Column, unit_ms: int) -> Column:
@@ -104,7 +105,7 @@ def utc_day(ms: Column) -> Column:
     """UTC calendar date of epoch milliseconds, whatever the session time zone."""
     return F.when(
         ms.between(MIN_TIMESTAMP_MS, MAX_TIMESTAMP_MS),
-        F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int")),
+        F.date_from_unix_date((floor_ms(ms, MS_PER_DAY) / F.lit(MS_PER_DAY)).cast("int")),
     )
 
 

@@ -21,8 +21,8 @@ axis is cut into aligned blocks of sizes ``base**k`` instead:
 
 Work is linear in the input: each right row appears once per level and
 each left row at most ``2 * (base - 1) * levels`` times, whatever the
-skew. Times must lie within +-2**52 ms (some 140,000 years), where
-block arithmetic on doubles is exact; other rows stay unmatched.
+skew. Block arithmetic stays within 64 bits for times up to 2**62;
+clicks of hot keys beyond that are joined directly.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from adtrail.session import sized_broadcast
 
 DEFAULT_BASE = 16
-SAFE_TIME = 1 << 52
+SAFE_TIME = 1 << 62
 
 
 def _levels(lookback: int, base: int) -> int:
@@ -47,8 +47,7 @@ def _levels(lookback: int, base: int) -> int:
 
 
 def _floor_div(x: Column, d: int) -> Column:
-    dl = F.lit(d).cast("long")
-    return ((x - F.pmod(x, dl)) / dl).cast("long")
+    return _floor_div_col(x, F.lit(d).cast("long"))
 
 
 def _cover(lo: Column, hi: Column, base: int, levels: int) -> Column:
@@ -80,7 +79,7 @@ def _cover(lo: Column, hi: Column, base: int, levels: int) -> Column:
 
 
 def _floor_div_col(x: Column, d: Column) -> Column:
-    return ((x - F.pmod(x, d)) / d).cast("long")
+    return F.call_function("div", x - F.pmod(x, d), d)
 
 
 # Keys with at most this many right rows are joined directly; hotter keys
@@ -88,10 +87,14 @@ def _floor_div_col(x: Column, d: Column) -> Column:
 HOT_KEY_ROWS = 256
 
 
+def _within(time: str, bound: int) -> Column:
+    return F.col(time).between(1 - bound, bound - 1)
+
+
 def _block_matches(left, right, key, left_id, left_time, right_time, lookback, rank, payload, base):
     """Best match per left row for hot keys, by aligned time blocks."""
     levels = _levels(lookback, base)
-    per_level = right.where(F.abs(F.col(right_time)) < F.lit(SAFE_TIME)).select(
+    per_level = right.where(_within(right_time, SAFE_TIME)).select(
         key,
         rank.alias("_rank"),
         payload.alias("_payload"),
@@ -103,8 +106,7 @@ def _block_matches(left, right, key, left_id, left_time, right_time, lookback, r
         F.max_by("_payload", "_rank").alias("_payload"), F.max("_rank").alias("_rank")
     )
     t = F.col(left_time)
-    in_range = F.abs(t) < F.lit(SAFE_TIME - lookback - 1)
-    windows = left.where(in_range).select(
+    windows = left.where(_within(left_time, SAFE_TIME - lookback - 1)).select(
         *left_id, key, F.explode(_cover(t - F.lit(lookback), t, base, levels)).alias("_at")
     ).select(*left_id, key, F.col("_at.level").alias("_level"), F.col("_at.block").alias("_block"))
     return windows.join(best_in_block, [key, "_level", "_block"], "inner").select(*left_id, "_payload", "_rank")
@@ -158,7 +160,13 @@ def asof_join(
         left.join(hot, key, "left_semi"), relevant.join(hot, key, "left_semi"),
         key, left_id, left_time, right_time, lookback, rank, payload, base,
     )
-    matched = direct.unionByName(blocks).groupBy(*left_id).agg(F.max_by("_payload", "_rank").alias("_payload"))
+    far = SAFE_TIME - lookback - 1
+    extreme = _direct_matches(
+        left.join(hot, key, "left_semi").where(~_within(left_time, far)),
+        relevant.join(hot, key, "left_semi").where(~_within(right_time, far - lookback)),
+        key, left_id, left_time, right_time, lookback, rank, payload,
+    )
+    matched = direct.unionByName(blocks).unionByName(extreme).groupBy(*left_id).agg(F.max_by("_payload", "_rank").alias("_payload"))
     out = left.join(matched, left_id, "left")
     return out.select(
         *[c for c in left.columns],

@@ -22,6 +22,9 @@ PROGRESS_COLUMNS = ("run_id", "batch_id", "topic", "partition", "start_offset",
 # with one row per partition is a safe broadcast.
 MAX_PARTITIONS = 1_000_000
 
+# Kafka's code for the earliest message that a partition still has.
+KAFKA_EARLIEST = -2
+
 
 def check_progress(progress: DataFrame) -> DataFrame:
     """Refuse a progress log that lacks the columns a restart relies on."""
@@ -55,13 +58,15 @@ def messages_to_apply(log: DataFrame, progress: DataFrame, topic: str | None = N
     return joined.where(keep).drop("resume_offset")
 
 
-def kafka_starting_offsets(points: DataFrame) -> str:
+def kafka_starting_offsets(points: DataFrame, partitions: dict[str, int] | None = None) -> str:
     """The ``startingOffsets`` option that resumes a Kafka source at ``points``.
 
-    Collects one row per topic partition, a set bounded by the broker's
-    partition count.
+    Kafka wants an offset for every partition: ``partitions`` gives their
+    number per topic, and those without a committed batch start at the
+    earliest message. Collects one row per topic partition, a set bounded by
+    the broker's partition count.
     """
-    offsets: dict[str, dict[str, int]] = {}
+    offsets = {topic: {str(p): KAFKA_EARLIEST for p in range(n)} for topic, n in (partitions or {}).items()}
     for row in points.collect():
         offsets.setdefault(row["topic"], {})[str(row["partition"])] = int(row["resume_offset"])
     return json.dumps(offsets)

@@ -20,23 +20,21 @@ def load_title_catalogs(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_ad_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Each current impression's ad id with the ad catalog's title."""
-    current = inputs.current_impressions(spark, folder).select("request_id", "ad_id")
+    current = inputs.current_impressions(spark, folder, "ad_id")
     out = lookups.lookup_title(current, load_title_catalogs(spark, folder), "ad", "ad_id", "catalog_ad_title")
     return out.select("request_id", "ad_id", "catalog_ad_title")
 
 
 def enrich_app_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Each current impression's app id with the app catalog's title."""
-    current = inputs.current_impressions(spark, folder).select("request_id", "app_id")
+    current = inputs.current_impressions(spark, folder, "app_id")
     out = lookups.lookup_title(current, load_title_catalogs(spark, folder), "app", "app_id", "catalog_app_title")
     return out.select("request_id", "app_id", "catalog_app_title")
 
 
 def enrich_impressions(spark: SparkSession, folder: str) -> DataFrame:
     """Current impressions with both catalog titles, the lookup feeding reports."""
-    current = inputs.current_impressions(spark, folder).select(
-        "request_id", "ad_id", "app_id", "advertiser_cost", "impression_time"
-    )
+    current = inputs.current_impressions(spark, folder, "ad_id", "app_id", "advertiser_cost", "impression_time")
     out = lookups.enrich(current, load_title_catalogs(spark, folder))
     return out.select(
         "request_id", "ad_id", "app_id", "advertiser_cost", "impression_time",
@@ -61,7 +59,7 @@ def impressions_without_catalog_title_by_day(spark: SparkSession, folder: str) -
 
 def stale_ad_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Current impressions whose carried ad title disagrees with the catalog."""
-    current = inputs.current_impressions(spark, folder).select("request_id", "ad_id", "ad_title")
+    current = inputs.current_impressions(spark, folder, "ad_id", "ad_title")
     return lookups.stale_titles(current, load_title_catalogs(spark, folder))
 
 

@@ -38,13 +38,16 @@ def accepted_once(spark: SparkSession, folder: str, spec: RecordSpec, columns=No
     return records.distinct_positions(df)
 
 
-def current(spark: SparkSession, folder: str, spec: RecordSpec) -> DataFrame:
-    """The keyed table that ingesting the whole log into an empty table leaves."""
-    return keyed.current_records(accepted(spark, folder, spec), spec)
+def current(spark: SparkSession, folder: str, spec: RecordSpec, *columns: str) -> DataFrame:
+    """The keyed table that ingesting the whole log into an empty table leaves.
+
+    Only the key and the named ``columns`` are carried through the shuffle; without names, all are.
+    """
+    return keyed.latest_per_key(accepted(spark, folder, spec), spec.key, [spec.key, *columns] if columns else spec.columns)
 
 
-def current_impressions(spark: SparkSession, folder: str) -> DataFrame:
-    return current(spark, folder, IMPRESSIONS)
+def current_impressions(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return current(spark, folder, IMPRESSIONS, *columns)
 
 
 def current_clicks(spark: SparkSession, folder: str) -> DataFrame:

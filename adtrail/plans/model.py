@@ -14,7 +14,7 @@ from adtrail.session import ensure_checkpoint_dir, work_path
 
 def labelled_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Current impressions with ``label`` 1 when the request has a current click."""
-    current = inputs.current_impressions(spark, folder).select("request_id", *model.FEATURE_INPUTS)
+    current = inputs.current_impressions(spark, folder, *model.FEATURE_INPUTS)
     clicked = inputs.accepted(spark, folder, CLICKS).select("request_id").distinct().withColumn("label", F.lit(1.0))
     return current.join(clicked, "request_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
 

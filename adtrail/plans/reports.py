@@ -26,45 +26,64 @@ def _clicked_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_by_app(spark: SparkSession, folder: str) -> DataFrame:
     """Current impressions, total and mean finite cost per app."""
-    return reports.spend_by(inputs.current_impressions(spark, folder), "app_id")
+    return reports.spend_by(inputs.current_impressions(spark, folder, "app_id", "advertiser_cost"), "app_id")
 
 
 def spend_by_ad(spark: SparkSession, folder: str) -> DataFrame:
     """Current impressions, total and mean finite cost per ad."""
-    return reports.spend_by(inputs.current_impressions(spark, folder), "ad_id")
+    return reports.spend_by(inputs.current_impressions(spark, folder, "ad_id", "advertiser_cost"), "ad_id")
 
 
 def ctr_by_ad(spark: SparkSession, folder: str) -> DataFrame:
     """Click-through rate per ad over the current tables."""
-    return reports.ctr_by(inputs.current_impressions(spark, folder), _clicked_requests(spark, folder), "ad_id")
+    return reports.ctr_by(inputs.current_impressions(spark, folder, "ad_id"), _clicked_requests(spark, folder), "ad_id")
 
 
 def ctr_by_app(spark: SparkSession, folder: str) -> DataFrame:
     """Click-through rate per app over the current tables."""
-    return reports.ctr_by(inputs.current_impressions(spark, folder), _clicked_requests(spark, folder), "app_id")
+    return reports.ctr_by(inputs.current_impressions(spark, folder, "app_id"), _clicked_requests(spark, folder), "app_id")
 
 
 def daily_app_report(spark: SparkSession, folder: str) -> DataFrame:
     """Daily impressions, clicks, spend and CTR per app by UTC day of impression."""
-    out = reports.daily_app_report(inputs.current_impressions(spark, folder), _clicked_requests(spark, folder))
+    out = reports.daily_app_report(inputs.current_impressions(spark, folder, "app_id", "advertiser_cost", "impression_time"), _clicked_requests(spark, folder))
     return out.select("day", "app_id", "impressions", "clicks", "spend", "ctr")
 
 
 def cumulative_daily_spend_by_app(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of daily spend per app."""
-    daily = reports.daily_spend(inputs.current_impressions(spark, folder))
+    daily = reports.daily_spend(inputs.current_impressions(spark, folder, "app_id", "advertiser_cost", "impression_time"))
     return reports.cumulative_spend(daily).select("app_id", "day", "spend", "cumulative_spend")
 
 
 def top_ads_per_app(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` ads with the most current impressions in each app."""
-    counts = inputs.current_impressions(spark, folder).groupBy("app_id", "ad_id").agg(
+    counts = inputs.current_impressions(spark, folder, "app_id", "ad_id").groupBy("app_id", "ad_id").agg(
         F.count(F.lit(1)).alias("impressions")
     )
     top = reports.top_per_group(counts, "app_id", "ad_id", "impressions", k)
     return top.select("app_id", F.col("rank").cast("int").alias("rank"), "ad_id", "impressions")
 
 
+def app_request_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each app's accepted impressions and the share of its busiest request; ties go to the least request id."""
+    rows = inputs.accepted_once(spark, folder, IMPRESSIONS, ["app_id", "request_id"])
+    requests = rows.groupBy("app_id", "request_id").agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.min(F.struct((-F.col("n")).alias("n"), "request_id"))
+    return (
+        requests.groupBy("app_id")
+        .agg(F.sum("n").alias("impressions"), F.count(F.lit(1)).alias("requests"), busiest.alias("top"))
+        .select(
+            "app_id",
+            "impressions",
+            "requests",
+            F.col("top.request_id").alias("top_request_id"),
+            (-F.col("top.n")).alias("top_impressions"),
+            (-F.col("top.n") / F.col("impressions")).alias("share"),
+        )
+    )
+
+
 def top_requests_by_messages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` request ids with the most accepted impression messages."""
     once = inputs.accepted_once(spark, folder, IMPRESSIONS, ["request_id"])
@@ -76,7 +95,7 @@ def top_requests_by_messages(spark: SparkSession, folder: str, k: int = 10) -> D
 
 def attributed_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Each current click with the current impression of its request and the delay."""
-    out = reports.attribute_current(inputs.current_clicks(spark, folder), inputs.current_impressions(spark, folder))
+    out = reports.attribute_current(inputs.current_clicks(spark, folder), inputs.current_impressions(spark, folder, "ad_id", "app_id", "advertiser_cost", "impression_time"))
     return out.select(
         "request_id", "ad_id", "app_id", "advertiser_cost", "impression_time", "click_time", "delay_ms"
     )
@@ -97,7 +116,7 @@ def orphan_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_rollup_app_ad(spark: SparkSession, folder: str) -> DataFrame:
     """Impressions and spend per app and ad, app subtotals and a grand total."""
-    return reports.spend_rollup(inputs.current_impressions(spark, folder))
+    return reports.spend_rollup(inputs.current_impressions(spark, folder, "app_id", "ad_id", "advertiser_cost"))
 
 
 def approx_distinct_requests_per_app(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ folder and returns what the sink holds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from adtrail.operators import asof, records
 from adtrail.plans import wire_sql
 from adtrail.schemas import CLICKS, IMPRESSIONS, RecordSpec
 from adtrail.session import work_path
+from adtrail.sinks import tables
 from adtrail.sinks.keyed_folder import KeyedFolder
 from adtrail.sources import logs
 from adtrail.streaming import batches, ingest, windows
@@ -81,44 +84,63 @@ def resume_click_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return resume_log(spark, folder, CLICKS).read()
 
 
-def _accepted_stream(spark: SparkSession, folder: str, spec: RecordSpec) -> DataFrame:
-    source = logs.stream_folder_log(spark, folder, LOG_OF[spec.name])
-    return windows.distinct_positions_stream(records.parse_messages(source, spec, keep_topic=True))
-
-
-def _run_grouped(spark: SparkSession, grouped: DataFrame, keys, measures, name: str) -> DataFrame:
-    work = work_path(spark, name)
-    query = windows.start_group_updates(grouped, f"{work}/updates", f"{work}/checkpoint")
+def _landed(spark: SparkSession, source: DataFrame, spec: RecordSpec, columns: list[str]) -> DataFrame:
+    """The accepted rows of a message stream after its last micro-batch."""
+    work = work_path(spark, f"landed-{spec.name}")
+    query = windows.start_landing(records.parse_messages(source, spec), columns, f"{work}/rows", f"{work}/checkpoint")
     ingest.run_to_completion(query)
-    return windows.read_group_updates(spark, f"{work}/updates", keys, measures)
+    return windows.read_landed(spark, f"{work}/rows")
 
 
-def stream_impressions_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming impressions and spend per app and minute of payload time."""
-    once = _accepted_stream(spark, folder, IMPRESSIONS)
-    grouped = once.groupBy(
-        wire.utc_bucket_start(F.col("impression_time"), wire.MS_PER_MINUTE).alias("window_start"), "app_id"
-    ).agg(
+def impressions_per_minute(spark: SparkSession, source: DataFrame) -> DataFrame:
+    """Impressions and spend per app and minute of payload time of a message stream."""
+    rows = _landed(spark, source, IMPRESSIONS, ["impression_time", "app_id", "advertiser_cost"])
+    minute = wire.utc_bucket_start(F.col("impression_time"), wire.MS_PER_MINUTE).alias("window_start")
+    return rows.groupBy(minute, "app_id").agg(
         F.count(F.lit(1)).alias("impressions"),
         F.coalesce(F.sum(wire.finite_or_null(F.col("advertiser_cost"))), F.lit(0.0)).alias("total_cost"),
     )
-    keys, measures = ["window_start", "app_id"], ["impressions", "total_cost"]
-    return _run_grouped(spark, grouped, keys, measures, "impressions-per-minute")
+
+
+def stream_impressions_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming impressions and spend per app and minute of payload time."""
+    return impressions_per_minute(spark, logs.stream_folder_log(spark, folder, LOG_OF[IMPRESSIONS.name]))
+
+
+def clicks_per_minute(spark: SparkSession, source: DataFrame) -> DataFrame:
+    """Clicks and distinct clicked requests per minute of click time of a message stream."""
+    minute = wire.utc_bucket_start(F.col("click_time"), wire.MS_PER_MINUTE).alias("window_start")
+    rows = _landed(spark, source, CLICKS, ["click_time", "request_id"])
+    return rows.groupBy(minute).agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("request_id").alias("requests"))
 
 
 def stream_clicks_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming clicks and distinct clicked requests per minute of click time."""
-    once = _accepted_stream(spark, folder, CLICKS)
-    minute = wire.utc_bucket_start(F.col("click_time"), wire.MS_PER_MINUTE).alias("window_start")
-    work = work_path(spark, "clicks-per-minute")
-    query = windows.start_partial_aggregates(
-        once, [minute, "request_id"], [F.count(F.lit(1)).alias("clicks")], f"{work}/partials", f"{work}/checkpoint"
-    )
-    ingest.run_to_completion(query)
-    partials = spark.read.parquet(f"{work}/partials")
-    return partials.groupBy("window_start").agg(
-        F.sum("clicks").alias("clicks"), F.count_distinct("request_id").alias("requests")
-    )
+    return clicks_per_minute(spark, logs.stream_folder_log(spark, folder, LOG_OF[CLICKS.name]))
+
+
+def create_tables(spark: SparkSession, namespace: str, root: str) -> tuple[KeyedFolder, KeyedFolder]:
+    """Empty SQL tables ``impressions`` and ``clicks`` in a new namespace, kept under ``root``."""
+    found = KeyedFolder(spark, f"{root}/impressions", IMPRESSIONS), KeyedFolder(spark, f"{root}/clicks", CLICKS)
+    tables.create_event_tables(spark, namespace, clicks=found[1], impressions=found[0])
+    return found
+
+
+REQUESTS_STATEMENT = """
+SELECT coalesce(i.request_id, c.request_id) AS request_id, i.ad_id, i.ad_title, i.advertiser_cost, i.app_id, i.app_title,
+       i.impression_time, c.click_time
+FROM {namespace}.impressions i FULL OUTER JOIN {namespace}.clicks c ON i.request_id = c.request_id
+"""
+
+
+def query_event_tables(spark: SparkSession, folder: str, namespace: str | None = None, statement: str = REQUESTS_STATEMENT) -> DataFrame:
+    """Answer SQL over both event tables after streaming both logs into them: by default every request with its click."""
+    namespace = namespace or f"ads_{uuid.uuid4().hex}"
+    work = work_path(spark, "event-tables")
+    for table in create_tables(spark, namespace, work):
+        source = logs.stream_folder_log(spark, folder, LOG_OF[table.spec.name])
+        ingest.run_to_completion(ingest.start_ingest(source, table, f"{table.root}-checkpoint", trigger="available_now"))
+    return spark.sql(statement.format(namespace=namespace))
 
 
 # Clicks are attributed to impressions at most this long before them.
@@ -161,7 +183,7 @@ def stream_click_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return attribute_landed(clicks, impressions)
 
 
-_MINUTE = "CASE WHEN {t} BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(CAST(floor({t} / 60000.0) AS BIGINT) * 60000000) END"
+_MINUTE = "CASE WHEN {t} BETWEEN -9223372022400000 AND 9223372036854775 THEN make_timestamp(CAST(floor({t} / 60000.0) AS BIGINT) * 60000000) END"
 
 IMPRESSIONS_PER_MINUTE_SQL = f"""
 WITH {wire_sql.IMPRESSION_AUDIT_CTES}, {wire_sql.PARSED_IMPRESSIONS_CTE},
@@ -204,6 +226,13 @@ def batch_status_counts(batch: DataFrame) -> DataFrame:
     return batch.groupBy("topic", "partition", status.alias("status")).agg(F.count(F.lit(1)).alias("messages"))
 
 
+def attributed_clicks_by_ad(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks that the as-of join attributes to each ad, with the median delay since the impression."""
+    found = stream_click_attribution(spark, folder).where(F.col("impression_time").isNotNull())
+    delay = F.col("click_time") - F.col("impression_time")
+    return found.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"), F.median(delay).alias("median_delay_ms"))
+
+
 def stream_batch_transform(spark: SparkSession, folder: str) -> DataFrame:
     """A user table function and output action on every micro-batch of both topics.
 

@@ -78,9 +78,15 @@ class KeyedFolder:
     def _stored(self) -> DataFrame:
         try:
             return self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/batches")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.stored_schema)
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been written yet."""
+        return self._stored().isEmpty()
+
     def accepted_rows(self) -> DataFrame:
         """Every accepted row written so far, with its log position."""
         ok = self._stored().where(F.col("status") == F.lit(OK))
@@ -101,12 +107,20 @@ class KeyedFolder:
         return keyed.upsert(self.base_rows(), self.accepted_rows(), self.spec)
 
     def compact(self, path: str) -> "KeyedFolder":
-        """Write the current table to ``path`` and return a fresh table based on it.
+        """Fold all batches into one under ``path`` and return the table there.
 
-        Reads get slower as batches pile up; compaction folds them into a
-        new base so later reads start from one row per key. Stop the
-        stream, compact, and restart it on the returned table with the
-        same checkpoint.
+        Reads get slower as batches pile up; the new table starts from one
+        accepted row per key. Each row keeps its log position, so a later
+        batch wins only with a newer message, and the quarantine comes along.
+        A base stays what it is: older than every message. Stop the stream,
+        compact, and restart it on the returned table with the same checkpoint.
         """
-        self.read().write.mode("errorifexists").parquet(path)
-        return KeyedFolder(self.spark, f"{self.root}-{uuid.uuid4().hex}", self.spec, base=path)
+        names = [f.name for f in self.batch_schema.fields]
+        newest = keyed.latest_per_key(self.accepted_rows(), self.spec.key, names).withColumns(
+            {"payload": F.lit(None).cast("string"), "status": F.lit(OK)}
+        )
+        rejected = self._stored().where(F.col("status") != F.lit(OK)).select(*newest.columns)
+        table = KeyedFolder(self.spark, path, self.spec, base=self.base)
+        folded = table.batch_path(f"compacted-{uuid.uuid4().hex}", 0)
+        newest.unionByName(rejected).write.mode("errorifexists").parquet(folded)
+        return table

@@ -1,9 +1,9 @@
 """Keyed tables as named Spark SQL tables.
 
-``create_event_tables`` creates a namespace with, per record type, an
-external table over the micro-batch folders of a :class:`KeyedFolder`,
-a view that reduces it to the newest row per ``request_id`` (the table
-users query with SQL) and a view of the quarantined messages.
+``create_event_tables`` creates a namespace with, per record type, a
+view that reduces the micro-batch folders of a :class:`KeyedFolder` to the
+newest row per ``request_id`` (the table users query with SQL) and a view
+of the quarantined messages. A statement sees every batch written before it.
 """
 
 from __future__ import annotations
@@ -22,15 +22,11 @@ def create_keyed_table(spark: SparkSession, namespace: str, name: str, table: Ke
     """Register ``namespace.name`` (latest row per key) over ``table``'s folders."""
     spec = table.spec
     ns = _quote(namespace)
-    batches = f"{ns}.{_quote(name + '_batches')}"
-    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in table.batch_schema.fields)
+    if table.is_empty():
+        table.write_batch(spark.createDataFrame([], table.stored_schema), "created", 0)
+    # a path lists its files anew for each statement, so every batch written before it is seen
+    batches = f"parquet.{_quote(table.root + '/batches')}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {batches} ({cols}, payload STRING, status STRING, run STRING, batch BIGINT) "
-        f"USING parquet PARTITIONED BY (run, batch) LOCATION '{table.root}/batches'"
-    )
-    # pick up the batch folders written so far
-    spark.catalog.recoverPartitions(f"{namespace}.{name}_batches")
     values = [c for c in spec.columns if c != spec.key]
     plain = ", ".join(_quote(c) for c in spec.columns)
     arrival = ", ".join(_quote(c) for c in ARRIVAL_ORDER)

@@ -65,9 +65,10 @@ def stream_log(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet"):
-        # matches both the single-file and the directory form
-        path = path + "*"
-    return reader.parquet(path)
+        # a pattern of one exact name: the file source lists patterns and folders only
+        path = path[:-1] + "[t]"
+    # a file counts however old it is
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 def stream_folder_log(spark: SparkSession, folder: str, name: str, **kw) -> DataFrame:
@@ -92,7 +93,7 @@ def kafka_stream_options(
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)

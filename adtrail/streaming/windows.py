@@ -1,12 +1,9 @@
-"""Streaming per-minute counts over payload time, late rows included.
+"""Streaming counts over payload time that never lose a late or repeated message.
 
-Rows are de-duplicated on their log position with a watermark on the
-receive time (copies of a message share it), so the de-duplication state
-stays bounded. The counts themselves are grouped by the minute of the
-*payload* time with no watermark on it: a row that arrives hours late
-still updates its minute. The query runs in update mode and each
-micro-batch writes the groups it changed; the result is the newest
-written version of every group.
+Each micro-batch lands its accepted rows, narrowed to what the counts need,
+in a folder of its own; rewriting it after a crash changes nothing. A read
+takes every log position once and aggregates, so a message counts in its
+minute however late it arrives, and no streaming state grows with the log.
 """
 
 from __future__ import annotations
@@ -14,64 +11,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtrail.operators import keyed
+from adtrail.operators import records
+from adtrail.schemas import ARRIVAL_ORDER
 from adtrail.streaming.ingest import apply_trigger
 
-# Copies of a message land within this much receive time of each other.
-DEDUP_DELAY = "1 day"
 
-
-def distinct_positions_stream(accepted: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries of the same log position from a stream."""
-    return accepted.withWatermark("timestamp", delay).dropDuplicates(["topic", "partition", "offset", "timestamp"])
-
-
-def start_group_updates(
-    grouped: DataFrame,
+def start_landing(
+    accepted: DataFrame,
+    columns: Sequence[str],
     path: str,
     checkpoint: str,
     trigger: str | None = "available_now",
 ) -> StreamingQuery:
-    """Run an aggregating stream in update mode, writing changed groups per batch.
-
-    Each batch's changed groups go to ``path/batch=<id>``; rewriting a
-    batch after a crash writes the same rows.
-    """
+    """Write ``columns`` and the log position of each micro-batch to ``path/batch=<id>``."""
+    narrow = accepted.select(*ARRIVAL_ORDER, *columns)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    writer = grouped.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = narrow.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
 
 
-def read_group_updates(spark: SparkSession, path: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The newest written version of every group."""
-    updates = spark.read.parquet(path).withColumn("_group", F.struct(*[F.col(k) for k in keys]))
-    latest = keyed.latest_per_key(updates, "_group", ["_group", *measures], order=("batch",))
-    return latest.select(*[F.col(f"_group.{k}").alias(k) for k in keys], *measures)
-
-
-def start_partial_aggregates(
-    stream: DataFrame,
-    keys: Sequence,
-    aggregates: Sequence,
-    path: str,
-    checkpoint: str,
-    trigger: str | None = "available_now",
-) -> StreamingQuery:
-    """Write each micro-batch's aggregate per ``keys`` to ``path/batch=<id>``.
-
-    For measures a streaming aggregation cannot keep, such as exact
-    distinct counts: group by the distinct-counted column too, and fold
-    the partials with an ordinary aggregate when reading.
-    """
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy(*keys).agg(*aggregates).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return apply_trigger(writer, trigger).start()
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """Every landed row, repeated deliveries of a log position once."""
+    return records.distinct_positions(spark.read.parquet(path).drop("batch"))
