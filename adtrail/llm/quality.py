@@ -132,7 +132,7 @@ def sigmoid_fit(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tup
 def fit(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 10, cost: float = 1.0) -> QualityModel:
     """A fifth of the rows is held back for the sigmoid; both classes weigh the same. Without both classes, a constant score."""
     share = float(labels.mean()) if len(labels) else 0.5
-    if not 0 < share < 1:
+    if len(set(labels)) < 2:
         odds = np.clip(share, 0.01, 0.99)
         return QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0, 1.0, float(np.log(odds / (1 - odds))))
     fitted = np.arange(len(rows)) % 5 != 0
