@@ -8,7 +8,8 @@ Most keys have few right rows; they are joined on the key directly and
 filtered to the window. Joining a hot key that way would pair a click
 with every impression of its request, and one broken client can own a
 large share of all impressions. For keys above a row threshold the time
-axis is cut into aligned blocks of sizes ``base**k`` instead:
+axis is cut into aligned blocks of sizes ``base**k`` instead, and so it is
+for keys with as many left rows:
 
 * every right row belongs to exactly one block per level, and the best
   row of each (key, level, block) is a ``max_by`` aggregate, combined
@@ -32,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.session import sized_broadcast
+from adtrail.session import ensure_checkpoint_dir, sized_broadcast
 
 DEFAULT_BASE = 16
 SAFE_TIME = 1 << 62
@@ -82,8 +83,8 @@ def _floor_div_col(x: Column, d: Column) -> Column:
     return F.call_function("div", x - F.pmod(x, d), d)
 
 
-# Keys with at most this many right rows are joined directly; hotter keys
-# go through the block decomposition.
+# Keys with at most this many rows on either side are joined directly; hotter
+# keys go through the block decomposition.
 HOT_KEY_ROWS = 256
 
 
@@ -139,19 +140,21 @@ def asof_join(
     """``left`` with ``right_values`` of its as-of match (nulls when none).
 
     ``left_id`` names columns unique per left row; every left row appears
-    exactly once in the output. Keys with more than ``hot_key_rows`` right
-    rows use the block decomposition; the rest join directly, so no left
-    row ever meets more than ``hot_key_rows`` candidates.
+    exactly once in the output. Keys with more than ``hot_key_rows`` rows on
+    either side use the block decomposition; the rest join directly, so no
+    left row ever meets more than ``hot_key_rows`` candidates. Both inputs,
+    narrowed, and the hot keys are written to the checkpoint folder once.
     """
     left_id = list(left_id)
     rank = F.struct(F.col(right_time), *[F.col(c) for c in right_tiebreak])
     payload = F.struct(*[F.col(c) for c in right_values])
 
-    clicked_keys = sized_broadcast(left.select(key).distinct())
-    relevant = right.join(clicked_keys, key, "left_semi")
-    hot = sized_broadcast(
-        relevant.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_key_rows).select(key)
-    )
+    ensure_checkpoint_dir(left.sparkSession)
+    left = left.checkpoint()
+    needed = dict.fromkeys([key, right_time, *right_tiebreak, *right_values])
+    relevant = right.select(*needed).join(sized_broadcast(left.select(key).distinct()), key, "left_semi").checkpoint()
+    crowded = [df.groupBy(key).count().where(F.col("count") > hot_key_rows).select(key) for df in (left, relevant)]
+    hot = sized_broadcast(crowded[0].union(crowded[1]).distinct().checkpoint())
     direct = _direct_matches(
         left.join(hot, key, "left_anti"), relevant.join(hot, key, "left_anti"),
         key, left_id, left_time, right_time, lookback, rank, payload,

@@ -50,9 +50,8 @@ def stale_titles(impressions: DataFrame, catalogs: DataFrame) -> DataFrame:
 def unknown_ids(accepted: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Ad and app ids of ``accepted`` impressions that have no catalog line.
 
-    Counts per id are aggregated first (map-side partial aggregation,
-    so popular ids cost nothing extra), and only the per-id rows meet the
-    catalog in an anti join.
+    Known ids, nearly all of them, leave first through an anti join with
+    the catalog, so that only the unknown ones are shuffled and counted.
     """
     ids = accepted.select(
         F.explode(
@@ -63,9 +62,8 @@ def unknown_ids(accepted: DataFrame, catalogs: DataFrame) -> DataFrame:
         ).alias("k"),
         "request_id",
     ).select("k.kind", "k.id", "request_id")
-    per_id = ids.groupBy("kind", "id").agg(
+    known = sized_broadcast(catalogs.select("kind", "id"))
+    return ids.join(known, ["kind", "id"], "left_anti").groupBy("kind", "id").agg(
         F.count(F.lit(1)).alias("impressions"),
         F.count_distinct("request_id").alias("requests"),
     )
-    known = sized_broadcast(catalogs.select("kind", "id"))
-    return per_id.join(known, ["kind", "id"], "left_anti")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions import wire
+from adtrail.session import sized_broadcast
 
 # Offsets per block when scanning for gaps: each block's distinct offsets
 # are gathered into one array, so this bounds the memory of one group.
@@ -21,12 +22,15 @@ GAP_BLOCK = 1 << 16
 def duplicate_deliveries(log: DataFrame) -> DataFrame:
     """Payloads delivered more than once on a topic.
 
-    First collapses rows to one per (topic, value, position), counting
-    copies, then aggregates per (topic, value): two hash aggregations with
+    Payload hashes are counted first, and only payloads whose hash repeats
+    are shuffled. Those collapse to one row per (topic, value, position),
+    counting copies, then to one per (topic, value): two aggregations with
     map-side combining, so a hot payload is pre-aggregated everywhere.
     """
+    hashed = log.where(F.col("value").isNotNull()).withColumn("value_hash", F.xxhash64("value"))
+    repeated = hashed.groupBy("topic", "value_hash").count().where(F.col("count") > 1).drop("count")
     per_position = (
-        log.where(F.col("value").isNotNull())
+        hashed.join(sized_broadcast(repeated), ["topic", "value_hash"], "left_semi")
         .groupBy("topic", "value", "partition", "offset")
         .agg(
             F.count(F.lit(1)).alias("copies"),

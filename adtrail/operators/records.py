@@ -63,10 +63,15 @@ def typed_columns(fields: Column, spec: RecordSpec) -> list[Column]:
 
 
 def with_status(log: DataFrame, spec: RecordSpec) -> DataFrame:
-    """Add ``fields`` (the split payload) and ``status`` to envelope rows."""
-    return log.withColumn("fields", wire.wire_fields("value")).withColumn(
-        "status", status_of(F.col("fields"), spec)
-    )
+    """Add ``fields`` (the split payload) and ``status`` to envelope rows.
+
+    Both leave through a generator, so that no later filter on the status repeats the split.
+    """
+
+    def checked(fields: Column) -> Column:
+        return F.struct(fields.alias("fields"), status_of(fields, spec).alias("status"))
+
+    return log.select("*", F.inline(F.transform(F.array(wire.wire_fields("value")), checked)))
 
 
 def audit_messages(log: DataFrame, spec: RecordSpec) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,14 +90,22 @@ MERGE_RUN = "merge"
 MERGE_BATCH = 0
 
 
+def _merged_store(spark: SparkSession, folder: str, spec: RecordSpec, table_path: str | None) -> DataFrame:
+    # each merge writes a whole new version, and readers move on to it once it is complete
+    table = merge_log(spark, folder, spec, table_path)
+    version = f"{table.root}/merged-{uuid.uuid4().hex}"
+    table.read().write.parquet(version)
+    return spark.read.parquet(version)
+
+
 def upsert_impression_store(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """The impression store after merging the whole impression log into it."""
-    return merge_log(spark, folder, IMPRESSIONS, table_path).read()
+    """The impression store after merging the whole impression log into it, written out as its new version."""
+    return _merged_store(spark, folder, IMPRESSIONS, table_path)
 
 
 def upsert_click_store(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """The click store after merging the whole click log into it."""
-    return merge_log(spark, folder, CLICKS, table_path).read()
+    """The click store after merging the whole click log into it, written out as its new version."""
+    return _merged_store(spark, folder, CLICKS, table_path)
 
 
 def impression_store_changes(spark: SparkSession, folder: str) -> DataFrame:

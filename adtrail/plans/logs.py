@@ -19,6 +19,7 @@ from adtrail.plans.wire_sql import (
     PARSED_IMPRESSIONS_CTE,
 )
 from adtrail.schemas import ARRIVAL_ORDER, CLICKS, IMPRESSIONS
+from adtrail.session import work_path
 from adtrail.sources import logs
 
 HOUR_MS = wire.MS_PER_HOUR
@@ -168,12 +169,6 @@ def assign_batches(log: DataFrame, batches: DataFrame) -> DataFrame:
     return ranges.range_join(log, batches, ["topic", "partition"], "offset", "start_offset", "end_offset")
 
 
-def batch_rows(spark: SparkSession, folder: str, spec) -> DataFrame:
-    """Log rows of ``spec``'s topic tagged with every batch that holds them."""
-    log = inputs.message_log(spark, folder, spec)
-    return assign_batches(log, _batches(spark, folder, spec.topic))
-
-
 # The per-batch report, over a view of the batched accepted impressions.
 BATCH_APP_SPEND_QUERY = """
 SELECT run_id, batch_id, app_id, count(*) AS impressions,
@@ -190,28 +185,32 @@ def batch_app_spend(spark: SparkSession, folder: str) -> DataFrame:
 
     The per-batch query is plain SQL over a temporary view of the batched
     accepted rows, grouped by (run_id, batch_id) so every batch is
-    answered in one distributed job.
+    answered in one distributed job. The view is released once the answers
+    are written.
     """
-    rows = batch_rows(spark, folder, IMPRESSIONS)
-    accepted = records.parse_messages(rows, IMPRESSIONS, carry=("run_id", "batch_id", "committed"))
+    accepted = inputs.accepted(spark, folder, IMPRESSIONS, keep_topic=True)
+    narrow = accepted.select("topic", "partition", "offset", "app_id", "advertiser_cost")
     # fully repeated log rows count once per batch
-    once = accepted.select("run_id", "batch_id", "committed", "partition", "offset", "app_id", "advertiser_cost").distinct()
+    tagged = assign_batches(narrow, _batches(spark, folder, IMPRESSIONS.topic))
+    once = tagged.select("run_id", "batch_id", "committed", "partition", "offset", "app_id", "advertiser_cost").distinct()
     view = f"impression_batches_{uuid.uuid4().hex}"
+    answers = work_path(spark, "batch-app-spend")
     once.createOrReplaceTempView(view)
     try:
-        # the result is analyzed here, so the view can be released at once
-        return spark.sql(BATCH_APP_SPEND_QUERY.format(view=view))
+        spark.sql(BATCH_APP_SPEND_QUERY.format(view=view)).write.parquet(answers)
     finally:
         spark.catalog.dropTempView(view)
+    return spark.read.parquet(answers)
 
 
 def batch_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per batch, topic and validation status over the stopped run's batches."""
     parts = []
     for spec in (IMPRESSIONS, CLICKS):
-        rows = batch_rows(spark, folder, spec)
-        status = records.with_status(rows, spec)
-        parts.append(status.select("run_id", "batch_id", "topic", "partition", "offset", "status").distinct())
+        status = records.with_status(inputs.message_log(spark, folder, spec), spec)
+        narrow = status.select("topic", "partition", "offset", "status")
+        tagged = assign_batches(narrow, _batches(spark, folder, spec.topic))
+        parts.append(tagged.select("run_id", "batch_id", "topic", "partition", "offset", "status").distinct())
     both = parts[0].unionByName(parts[1])
     return both.groupBy("run_id", "batch_id", "topic", "status").agg(F.count(F.lit(1)).alias("messages"))
 

@@ -14,14 +14,34 @@ from adtrail.sources import logs
 from adtrail.streaming import ingest
 
 
-def publish_impression_messages(spark: SparkSession, folder: str, topic: str = IMPRESSIONS.topic) -> DataFrame:
-    """The impression store as keyless tab-separated messages on ``topic``."""
-    return messages.to_messages(inputs.store(spark, folder, IMPRESSIONS), IMPRESSIONS, topic)
+def _publish(spark: SparkSession, folder: str, spec: RecordSpec, topic: str, brokers: str | None, path: str | None) -> DataFrame:
+    path = (path or work_path(spark, f"published-{spec.name}")).rstrip("/")
+    rows = inputs.store(spark, folder, spec)
+    messages.land_messages(messages.to_messages(rows, spec, topic), path)
+    # rows left out, with the reason, beside the messages
+    messages.rejected_rows(rows, spec).write.mode("errorifexists").parquet(f"{path}-left-out")
+    published = spark.read.parquet(path).select("key", "value", "topic")
+    if brokers:
+        messages.publish_to_kafka(published, brokers)
+    return published
+
+
+def publish_impression_messages(
+    spark: SparkSession, folder: str, topic: str = IMPRESSIONS.topic, brokers: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Publish the impression store as keyless tab-separated messages on ``topic``; the messages.
+
+    They are written as a message log to ``path`` (a new folder in the shared work area by default), with a report
+    of the rows left out in ``<path>-left-out``, and sent to ``brokers`` when given, acknowledged by every replica.
+    """
+    return _publish(spark, folder, IMPRESSIONS, topic, brokers, path)
 
 
-def publish_click_messages(spark: SparkSession, folder: str, topic: str = CLICKS.topic) -> DataFrame:
-    """The click store as keyless tab-separated messages on ``topic``."""
-    return messages.to_messages(inputs.store(spark, folder, CLICKS), CLICKS, topic)
+def publish_click_messages(
+    spark: SparkSession, folder: str, topic: str = CLICKS.topic, brokers: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Publish the click store, as :func:`publish_impression_messages` does with impressions."""
+    return _publish(spark, folder, CLICKS, topic, brokers, path)
 
 
 def unpublishable_rows(spark: SparkSession, folder: str, spec: RecordSpec) -> DataFrame:
@@ -50,8 +70,7 @@ def export_click_files(spark: SparkSession, folder: str, max_lines: int = 200, p
 def reingest_published_impressions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the impression store as messages, ingest them into an empty table, return it."""
     work = work_path(spark, "reingest-impressions")
-    published = publish_impression_messages(spark, folder)
-    messages.land_messages(published, f"{work}/topic")
+    publish_impression_messages(spark, folder, path=f"{work}/topic")
     table = KeyedFolder(spark, f"{work}/table", IMPRESSIONS)
     source = logs.stream_log(spark, f"{work}/topic")
     ingest.run_to_completion(ingest.start_ingest(source, table, f"{work}/checkpoint", trigger="available_now"))

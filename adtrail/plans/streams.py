@@ -21,7 +21,7 @@ from adtrail.session import work_path
 from adtrail.sinks import tables
 from adtrail.sinks.keyed_folder import KeyedFolder
 from adtrail.sources import logs
-from adtrail.streaming import batches, ingest, windows
+from adtrail.streaming import batches, delivery, ingest, windows
 from adtrail.plans.inputs import LOG_OF, STORE_OF
 
 
@@ -119,6 +119,19 @@ def stream_clicks_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return clicks_per_minute(spark, logs.stream_folder_log(spark, folder, LOG_OF[CLICKS.name]))
 
 
+def ad_delivery(spark: SparkSession, source: DataFrame) -> DataFrame:
+    """The delivery status per ad that a stream of impression messages leaves."""
+    work = work_path(spark, "ad-delivery")
+    accepted = records.parse_messages(source, IMPRESSIONS)
+    ingest.run_to_completion(delivery.start_ad_delivery(accepted, f"{work}/table", f"{work}/checkpoint", "available_now"))
+    return delivery.read_status(spark, f"{work}/table")
+
+
+def stream_ad_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions, spend, current title and first and last receipt per ad, kept by SQL on every micro-batch."""
+    return ad_delivery(spark, logs.stream_folder_log(spark, folder, LOG_OF[IMPRESSIONS.name]))
+
+
 def create_tables(spark: SparkSession, namespace: str, root: str) -> tuple[KeyedFolder, KeyedFolder]:
     """Empty SQL tables ``impressions`` and ``clicks`` in a new namespace, kept under ``root``."""
     found = KeyedFolder(spark, f"{root}/impressions", IMPRESSIONS), KeyedFolder(spark, f"{root}/clicks", CLICKS)
@@ -193,6 +206,15 @@ SELECT {_MINUTE.format(t="impression_time")} AS window_start, app_id, count(*) A
 FROM once GROUP BY ALL
 """
 
+AD_DELIVERY_SQL = f"""
+WITH {wire_sql.IMPRESSION_AUDIT_CTES}, {wire_sql.PARSED_IMPRESSIONS_CTE},
+once AS (SELECT DISTINCT "timestamp", partition, "offset", ad_id, ad_title, advertiser_cost FROM parsed)
+SELECT ad_id, arg_max(ad_title, ("timestamp", partition, "offset")) AS ad_title, count(*) AS impressions,
+       coalesce(sum(CASE WHEN isfinite(advertiser_cost) THEN advertiser_cost END), 0.0) AS total_cost,
+       min("timestamp") AS first_received, max("timestamp") AS last_received
+FROM once GROUP BY ad_id
+"""
+
 CLICKS_PER_MINUTE_SQL = f"""
 WITH {wire_sql.CLICK_AUDIT_CTES}, {wire_sql.PARSED_CLICKS_CTE},
 once AS (SELECT DISTINCT partition, "offset", request_id, click_time FROM parsed)
@@ -221,8 +243,9 @@ FROM m WHERE rn = 1
 
 def batch_status_counts(batch: DataFrame) -> DataFrame:
     """Messages per topic, partition and status within one micro-batch of either topic."""
-    fields = wire.wire_fields("value")
-    status = records.status_by_topic(fields, F.col("topic"), (IMPRESSIONS, CLICKS))
+    # bound in an array, the payload is split once for all checks
+    fields = F.array(wire.wire_fields("value"))
+    status = F.transform(fields, lambda f: records.status_by_topic(f, F.col("topic"), (IMPRESSIONS, CLICKS)))[0]
     return batch.groupBy("topic", "partition", status.alias("status")).agg(F.count(F.lit(1)).alias("messages"))
 
 

@@ -64,8 +64,8 @@ def sized_broadcast(
 ) -> DataFrame:
     """``df`` marked for broadcast only when it is proven small.
 
-    One bounded job reads at most ``max_rows + 1`` rows and sums their
-    string and binary lengths plus eight bytes per other column. Above
+    One job counts the rows where they are and sums their string and
+    binary lengths plus eight bytes per other column. Above
     either bound the plain DataFrame is returned, so the join falls back to
     a shuffle join and nothing unbounded is shipped to every task.
     """
@@ -77,6 +77,6 @@ def sized_broadcast(
         else:
             sizes.append(F.lit(8))
     row_bytes = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("bytes")).first()
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("bytes")).first()
     small = probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
     return F.broadcast(df) if small else df

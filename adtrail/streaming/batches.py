@@ -55,16 +55,18 @@ def start_batch_sql(
     action: Action,
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
+    prepare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Expose each micro-batch as the cached view ``view``, run ``sql``, pass the result to ``action``.
 
-    The view lives in the batch's own session, and is uncached and dropped
+    With ``prepare``, the view shows ``prepare(batch, batch_id)`` instead. The view lives in the batch's own session, and is uncached and dropped
     once the action has written its outputs.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.createOrReplaceTempView(view)
+        rows = prepare(batch, batch_id) if prepare else batch
+        rows.createOrReplaceTempView(view)
         session.catalog.cacheTable(view)
         try:
             action(session.sql(sql), batch_id)

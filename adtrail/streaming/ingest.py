@@ -35,22 +35,24 @@ def apply_trigger(writer, trigger: str | None):
 def batch_rows(batch: DataFrame, spec: RecordSpec) -> DataFrame:
     """Every message of a batch as one row: record columns, position, payload, status.
 
-    The split payload is bound once; record columns are filled for
-    accepted rows and the raw payload is kept for rejected ones.
+    The payload is split and checked once and its row leaves through a
+    generator; record columns are filled for accepted rows and the raw
+    payload is kept for rejected ones.
     """
 
-    def row(fields):
-        status = records.status_of(fields, spec)
-        typed = records.typed_columns(fields, spec)
-        return F.struct(status.alias("status"), *[F.when(status == F.lit(OK), c).alias(n) for c, n in zip(typed, spec.columns)])
-
-    bound = F.transform(F.array(wire.wire_fields("value")), row)[0]
-    return batch.select(
-        "topic", "partition", "offset", "timestamp",
-        *[bound[c].alias(c) for c in spec.columns],
-        F.when(bound["status"] != F.lit(OK), wire.payload_text("value")).alias("payload"),
-        bound["status"].alias("status"),
-    )
+    def checked(fields):
+        return F.struct(records.status_of(fields, spec).alias("status"), *records.typed_columns(fields, spec))
+
+    def row(record):
+        accepted = record["status"] == F.lit(OK)
+        return F.struct(
+            *[F.when(accepted, record[c]).alias(c) for c in spec.columns],
+            F.when(~accepted, wire.payload_text("value")).alias("payload"),
+            record["status"].alias("status"),
+        )
+
+    rows = F.transform(F.transform(F.array(wire.wire_fields("value")), checked), row)
+    return batch.select("topic", "partition", "offset", "timestamp", F.inline(rows))
 
 
 def ingest_batch(

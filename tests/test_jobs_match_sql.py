@@ -65,6 +65,7 @@ CASES = {
     "resume_click_ingest": (streams.resume_click_ingest, ingest.RESUMED_CLICK_STORE_SQL),
     "stream_impressions_per_minute": (streams.stream_impressions_per_minute, streams.IMPRESSIONS_PER_MINUTE_SQL),
     "stream_clicks_per_minute": (streams.stream_clicks_per_minute, streams.CLICKS_PER_MINUTE_SQL),
+    "stream_ad_delivery": (streams.stream_ad_delivery, streams.AD_DELIVERY_SQL),
     "stream_click_attribution": (streams.stream_click_attribution, streams.CLICK_ATTRIBUTION_SQL),
 }
 

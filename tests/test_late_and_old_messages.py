@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtrail.functions import wire
-from adtrail.operators import asof, progress
+from adtrail.operators import asof, progress, records
 from adtrail.plans import streams
-from adtrail.schemas import CLICKS, ENVELOPE
+from adtrail.schemas import CLICKS, ENVELOPE, IMPRESSIONS
 from adtrail.sinks import tables
 from adtrail.sinks.keyed_folder import KeyedFolder
 from adtrail.sources import logs
-from adtrail.streaming import ingest
+from adtrail.streaming import delivery, ingest
 from tests.helpers import START
 
 
@@ -96,3 +96,56 @@ def test_event_table_statement_and_small_reports(spark, small):
     assert streams.attributed_clicks_by_ad(spark, small).agg(F.sum("clicks")).first()[0] == matched
     apps = reports.app_request_concentration(spark, small).toPandas()
     assert (apps["top_impressions"] <= apps["impressions"]).all() and (apps["share"] * apps["impressions"] - apps["top_impressions"]).abs().max() < 1e-9
+
+
+def shown(ad, title, cost, offset, received):
+    value = f"Req-{offset}\t{ad}\t{title}\t{cost}\tApp-1\tx\t1\n".encode()
+    return (None, value, IMPRESSIONS.topic, 0, offset, START + dt.timedelta(hours=received))
+
+
+def landed(spark, root, files):
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(str(root / f"{i}"))
+        for part in (root / f"{i}").glob("*.parquet"):
+            os.utime(part, (1e9 + 1e6 * i, 1e9 + 1e6 * i))
+    return logs.stream_log(spark, str(root / "*"), max_files_per_trigger=1)
+
+
+DELIVERIES = [
+    [shown("a", "new", 1.0, 5, 5), shown("b", "b", "NaN", 6, 6)],
+    [shown("a", "new", 1.0, 5, 5), shown("a", "old", 2.0, 1, 1)],
+    [shown("", "none", 4.0, 7, 7)],
+]
+DELIVERED = {("a", "new", 2, 3.0), ("b", "b", 1, 0.0), ("", "none", 1, 4.0)}
+
+
+def status_rows(status):
+    return {(r["ad_id"], r["ad_title"], r["impressions"], r["total_cost"]) for r in status.collect()}
+
+
+def test_delivery_status_counts_late_and_repeated_messages_once(spark, tmp_path):
+    status = streams.ad_delivery(spark, landed(spark, tmp_path / "log", DELIVERIES))
+    assert status_rows(status) == DELIVERED
+
+
+def test_a_batch_written_before_a_crash_is_replayed_without_effect(spark, tmp_path):
+    accepted = records.parse_messages(landed(spark, tmp_path / "log", DELIVERIES), IMPRESSIONS)
+    table, checkpoint = str(tmp_path / "table"), tmp_path / "checkpoint"
+
+    def run():
+        ingest.run_to_completion(delivery.start_ad_delivery(accepted, table, str(checkpoint), "available_now"))
+
+    run()
+    # as if the job had stopped after the last batch's outputs, before its commit
+    for commit in (checkpoint / "commits").glob("*2*"):
+        commit.unlink()
+    run()
+    assert status_rows(delivery.read_status(spark, table)) == DELIVERED
+
+
+def test_a_request_with_many_clicks_and_few_impressions(spark):
+    clicks = spark.range(2000).selectExpr("'k' AS key", "id", "id * 10 AS c")
+    impressions = spark.createDataFrame([("k", 5), ("k", 10_000)], "key string, t long")
+    found = asof.asof_join(clicks, impressions, "key", ["id"], "c", "t", 1000, ["t"], hot_key_rows=100).collect()
+    want = {i: max((t for t in (5, 10_000) if i * 10 - 1000 <= t <= i * 10), default=None) for i in range(2000)}
+    assert {r["id"]: r["t"] for r in found} == want

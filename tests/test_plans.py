@@ -1,9 +1,12 @@
 """The physical plans have the shape the design relies on."""
 
+import pytest
+
 from adtrail.operators import records
-from adtrail.plans import catalog, ingest, logs
+from adtrail.plans import catalog, ingest, logs, reports
 from adtrail.schemas import IMPRESSIONS
 from adtrail.sources import logs as sources
+from adtrail.streaming.ingest import batch_rows as ingest_batch_rows
 
 
 def plan_text(df) -> str:
@@ -19,6 +22,17 @@ def test_parsing_is_one_narrow_stage_without_python(spark, medium):
     assert plan.count("split(") == 1
 
 
+@pytest.mark.parametrize("rows", [ingest_batch_rows, records.audit_messages])
+def test_checked_messages_are_split_once(spark, medium, rows):
+    checked = rows(sources.read_table(spark, medium, sources.IMPRESSION_LOG), IMPRESSIONS)
+    assert plan_text(checked.where("status <> 'ok'")).count("split(") == 1
+
+
+def test_reports_carry_no_titles_through_the_reduction(spark, medium):
+    hashed = plan_text(reports.spend_by_app(spark, medium)).split("Exchange hashpartitioning")[0]
+    assert "ad_title" not in hashed and "app_title" not in hashed
+
+
 def test_parse_reads_only_needed_columns(spark, medium):
     plan = plan_text(ingest.parse_clicks(spark, medium))
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint,timestamp:timestamp>" in plan or (

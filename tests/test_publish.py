@@ -22,13 +22,18 @@ def _python_line(row):
     return "\t".join(fields)
 
 
-def test_impression_messages_match_python_encoder(spark, data_root):
+def test_impression_messages_match_python_encoder(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.01")
     store = pq.read_table(f"{folder}/impression_store.parquet").to_pylist()
     want = sorted(line + "\n" for line in map(_python_line, store) if line is not None)
     got = publish.publish_impression_messages(spark, folder).collect()
     assert all(r["key"] is None and r["topic"] == "app-impressions" for r in got)
     assert sorted(bytes(r["value"]).decode("utf-8") for r in got) == want
+    # a publish to a named place leaves the same messages there, and the other rows in a report
+    path = str(tmp_path / "topic")
+    publish.publish_impression_messages(spark, folder, path=path)
+    assert spark.read.parquet(path).count() == len(got)
+    assert spark.read.parquet(f"{path}-left-out").count() == len(store) - len(got)
     reported = publish.unpublishable_rows(spark, folder, IMPRESSIONS).count()
     assert reported + len(got) == len(store)
 
