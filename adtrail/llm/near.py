@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import count
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +21,26 @@ from adtrail.session import sized_broadcast
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-#: Smallest shingle hashes that a sketch retains, and how many of them have an inverted list.
+#: Similarity from which training data keeps only one of two documents.
+TRAINING_PERCENT = 80
+#: Smallest shingle hashes that a sketch retains, and how many of them, at least, have an inverted list.
 SKETCH, LISTED = 64, 16
-#: Two documents at the threshold have fewer than so many listed values in common about twice in a million times.
-COMMON = 6
-#: Least estimate, in percent, of a pair that is verified: over five standard deviations below the threshold.
-ESTIMATE = 60
+#: Share of the pairs at the threshold that the lists, and again the estimates, may miss.
+MISSED = 2e-6
 #: Documents of an inverted list that one task compares with as many others; longer lists take several tasks.
 BLOCK = 512
 
 
+def least_common(values: int, percent: int) -> int:
+    """How many of the ``values`` smallest hashes of their union two documents at the threshold share, but for ``MISSED`` pairs."""
+    share, fewer = percent / 100, 0.0
+    for n in range(values):
+        fewer += comb(values, n) * share**n * (1 - share) ** (values - n)
+        if fewer > MISSED:
+            return n
+    return values
+
+
 def shingle_sets(texts: list[bytes | None], size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, A-Z lower-cased; a text of fewer words is one shingle, an empty one has none."""
     words, first = word_hashes([(t or b"").lower() for t in texts])
@@ -42,7 +54,7 @@ def shingle_sets(texts: list[bytes | None], size: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[cuts[i] : cuts[i + 1]])
 
 
-def _sketches(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _sketches(size: int, listed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
             rows = {"n": [], "a": [], "b": [], "listed": [], "sketch": []}
@@ -51,7 +63,7 @@ def _sketches(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 # order-free sums of two hashes name the set
                 rows["a"].append(int(mixed(s).sum(dtype=np.uint64).astype(np.int64)))
                 rows["b"].append(int(mixed(s ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64).astype(np.int64)))
-                rows["listed"].append(s[:LISTED].view(np.int64).tolist())
+                rows["listed"].append(s[:listed].view(np.int64).tolist())
                 rows["sketch"].append(s[:SKETCH].tobytes())
             types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
             yield pa.record_batch([ids, *(pa.array(v, t) for v, t in zip(rows.values(), types, strict=True))], ["id", *rows])
@@ -99,6 +111,8 @@ def _pairs(members: list[tuple], one_block: bool, percent: int) -> Iterator[tupl
 
 
 def _estimated(percent: int):
+    least = 100 * least_common(SKETCH, percent) // SKETCH
+
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Members with a partner that the union of both sketches makes likely."""
         kinds: dict[str, pa.DataType] = {}
@@ -116,7 +130,7 @@ def _estimated(percent: int):
                     continue
                 common, end = (bits[i] & bits[j]).bit_count(), min(values[i][-1] if len(values[i]) == SKETCH else 1 << 64, values[j][-1] if len(values[j]) == SKETCH else 1 << 64)
                 union = bisect_right(values[i], end) + bisect_right(values[j], end) - common
-                if 100 * common >= ESTIMATE * union:
+                if 100 * common >= least * union:
                     likely |= {i, j}
             rows = [(value, x, y, members[i][0], members[i][1]) for i in likely]
             if rows:
@@ -157,23 +171,26 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     A null id is a group's name only where no row of equal text has an id.
 
     Equal sets are one class with one sketch, so thousands of copies cost no more than one. A class gets inverted lists
-    for its rarest retained values only, as many as it takes to share one with any class that has ``COMMON`` of them;
-    frequent passages thus form no long lists. Lists of near-copies may still be long: these are compared block by
-    block in separate tasks, and tasks return no more links than they have documents.
+    for its rarest retained values only, as many as it takes to share one with any class that has as many of them in
+    common as the threshold lets expect; frequent passages thus form no long lists. Lists of near-copies may still be
+    long: these are compared block by block in separate tasks, and tasks return no more links than they have documents.
     """
     spark = docs.sparkSession
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent is {percent}, not from 1 to 100")
+    values = next(n for n in count(LISTED) if least_common(n, percent))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     kind = rows.schema["id"]
     longs = [T.StructField(c, T.LongType()) for c in ("n", "a", "b")]
     schema = T.StructType([kind, *longs, T.StructField("listed", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
-    sets = written(rows.mapInArrow(_sketches(shingle_words), schema), "sketches")
+    sets = written(rows.mapInArrow(_sketches(shingle_words, values), schema), "sketches")
     same = written(sets.where("n > 0").groupBy("n", "a", "b").agg(F.min("id").alias("class")), "classes")
     classes = sets.join(same.where("class is not null").withColumnRenamed("class", "id"), ["id", "n", "a", "b"], "left_semi")
 
     listed = classes.select("id", "n", F.explode("listed").alias("value"))
     repeated = written(listed.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where("length > 1"), "repeated-values")
-    held = F.least("n", F.lit(LISTED))
-    needed = F.least(F.lit(COMMON), F.ceil(held * percent / 100)).cast("int")
+    held = F.least("n", F.lit(values))
+    needed = F.least(F.lit(least_common(values, percent)), F.ceil(held * percent / 100)).cast("int")
     lists = (
         listed.join(repeated, "value")
         .groupBy("id", "n")
@@ -213,9 +230,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates."""
-    kept = near_duplicates(docs, id_column, text_column).where("kept").select(F.col("id").alias(id_column)).distinct()
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = TRAINING_PERCENT) -> DataFrame:
+    """``docs`` with one document of each group that similarities of at least ``percent`` connect."""
+    kept = near_duplicates(docs, id_column, text_column, percent=percent).where("kept").select(F.col("id").alias(id_column)).distinct()
     return docs.join(kept, docs[id_column].eqNullSafe(kept[id_column]), "left_semi")
 
 

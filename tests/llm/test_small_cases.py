@@ -107,6 +107,31 @@ def test_near_duplicates(docs, texts, empty, monkeypatch, block):
     assert near.near_duplicates(empty).count() == 0
 
 
+def with_changed_words(documents: int, changes: int) -> dict[int, str]:
+    """Made-up pairs of documents of 200 words, the second with so many words changed, far from each other."""
+    out = {}
+    for i in range(0, documents, 2):
+        words = [f"w{i}x{n}" for n in range(200)]
+        out[i] = " ".join(words)
+        out[i + 1] = " ".join("new" + w if n % 20 == 10 and n < 20 * changes else w for n, w in enumerate(words))
+    return out
+
+
+def test_training_data_keeps_one_of_documents_at_four_fifths(spark):
+    pairs = with_changed_words(20, 4)  # 176 of 216 shingles in common
+    docs = spark.createDataFrame(list(pairs.items()), "doc_id long, text string")
+    assert {r["doc_id"] for r in near.drop_near_duplicates(docs).collect()} == set(range(0, 20, 2))
+    assert near.drop_near_duplicates(docs, percent=85).count() == 20
+
+
+@pytest.mark.parametrize(("percent", "changes"), [(60, 9), (40, 10)])
+def test_near_duplicates_at_lower_thresholds(spark, percent, changes):
+    pairs = with_changed_words(200, changes)
+    docs = spark.createDataFrame(list(pairs.items()), "doc_id long, text string")
+    found = near.near_duplicates(docs, percent=percent)
+    assert table(found, "id", "n_shingles", "component_id", "kept") == brute.near_copies(pairs, percent)
+
+
 def test_benchmark_overlap(spark, docs, texts, monkeypatch):
     shared = texts[10].split()
     items = {1: " ".join(shared[2:30]), 2: "to be, OR", 3: None, 4: "?!", 5: "é" * 30, 10: " ".join(shared[4:18])}
