@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtrail.llm.automaton import SuffixAutomaton
 from adtrail.llm.tables import read_table, written
@@ -141,6 +142,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str =
     return benchmark_overlap(docs, benchmark, text_column=text_column).where(~F.col("contaminated")).select("row.*")
 
 
+def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """``text`` without these stretches of words (end excluded), each cut from its first word's start to its last word's end."""
+    places, kept, at = [m.span() for m in _WORD.finditer(text.lower())], [], 0
+    for start, end in spans:
+        kept.append(text[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, text[at:]])
+
+
+def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", window: int = WINDOW_WORDS, coverage: int = COVERAGE) -> DataFrame:
+    """All ``docs``, their texts without the spans that ``benchmark_overlap`` finds and that are over a limit.
+
+    Spans of ``window`` words or more go from every text. Shorter ones, which are whole short items, go only from
+    contaminated texts: elsewhere they are chance phrases. The rest of a text stays as it is, and a text that is all
+    benchmark keeps what stood around its words. Texts are judged as they came.
+    """
+    found = benchmark_overlap(docs, benchmark, text_column=text_column, window=window, coverage=coverage)
+    over = F.filter("spans", lambda s: F.col("contaminated") | (s["end"] - s["start"] >= window))
+    text = F.col("row")[text_column]
+    rows = found.select("row", over.alias("spans")).select("row", F.when(F.size("spans") > 0, text.cast("binary")).alias("text"), "spans")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)
+            kept = [None if t is None else without_spans(t, [(s["start"], s["end"]) for s in spans]) for t, spans in pairs]
+            yield pa.record_batch([batch.column("row"), pa.array(kept, pa.binary())], ["row", "text"])
+
+    rest = rows.mapInArrow(cut, T.StructType([rows.schema["row"], T.StructField("text", T.BinaryType())]))
+    kept = F.coalesce(F.col("text").cast(docs.schema[text_column].dataType), text)
+    return rest.select(F.col("row").withField(text_column, kept).alias("row")).select("row.*")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of ``folder`` with the share of its words, and the items, that the benchmark has too."""
     found = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), ["doc_id"])

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm.contamination import drop_contaminated
+from adtrail.llm.contamination import remove_benchmark_text
 from adtrail.llm.lines import drop_shared_lines
 from adtrail.llm.near import drop_near_duplicates
 from adtrail.llm.packing import pack_documents
@@ -35,8 +35,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are not contaminated by ``folder``'s benchmark."""
-    return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+    """All documents, without the text that ``folder``'s benchmark has too."""
+    kept = remove_benchmark_text(docs, read_table(spark, folder, "benchmark"))
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -145,6 +145,24 @@ def test_benchmark_overlap(spark, docs, texts, monkeypatch):
     assert not contamination.benchmark_overlap(docs, benchmark.limit(0)).where("contaminated").count()
 
 
+def test_benchmark_text_is_cut_out_and_the_rest_stays(spark):
+    # made-up texts around a long and a short test item
+    item, rest = " ".join(f"q{i}" for i in range(15)), " ".join(f"é{i}" for i in range(400))
+    benchmark = spark.createDataFrame([(1, item), (2, "to be or")], "item_id long, text string")
+    cases = {
+        f"Before, {item.upper()}! After.": "Before, ! After.",
+        f"{rest} ({item}) {rest}": f"{rest} () {rest}",
+        f"to be or {rest}": f"to be or {rest}",
+        "x To be, OR y": "x  y",
+        "": "",
+        None: None,
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = contamination.remove_benchmark_text(docs, benchmark)
+    assert found.columns == docs.columns
+    assert table(found, "doc_id", "text") == {i: (t,) for i, t in enumerate(cases.values())}
+
+
 def test_automaton_finds_longest_matches():
     automaton = SuffixAutomaton(["abcbc", "cbd"])
     assert [n for _, n in automaton.statistics("xbcbdbcz")] == [0, 1, 2, 3, 3, 1, 2, 0]
