@@ -23,6 +23,8 @@ SAMPLE_ROWS = 8_000
 KEEP_FROM = 0.3
 #: Words remembered per Python worker; the memory starts afresh beyond that.
 REMEMBERED = 500_000
+#: Bytes of a word; what white space doesn't divide, as in Chinese or Thai, is read in pieces of so many.
+WORD_BYTES = 64
 _RUNS = re.compile(rb"(.)\1+")
 _SHAPE = bytes(
     ord("A") if 65 <= b <= 90 else ord("a") if 97 <= b <= 122 or b >= 128 else ord("0") if 48 <= b <= 57 else b for b in range(256)
@@ -52,16 +54,19 @@ class Featurizer:
 
     def _learn(self, words: set[bytes]) -> None:
         for word in words:
-            shape = _RUNS.sub(rb"\1", word[:64].translate(_SHAPE))
+            shape = _RUNS.sub(rb"\1", word.translate(_SHAPE))
             if shape not in self.shapes:
                 self.shapes[shape] = _hash(shape) | 2
-            self.words[word] = _hash(word[:64].lower()), self.shapes[shape]
+            self.words[word] = _hash(word.lower()), self.shapes[shape]
 
     def __call__(self, text: bytes | None) -> np.ndarray:
         words = (text or b"").split()
         if not words:
             return np.zeros(0, np.int64)
         if new := set(words).difference(self.words):
+            if max(map(len, new)) > WORD_BYTES:
+                words = [w[i : i + WORD_BYTES] for w in words for i in range(0, len(w), WORD_BYTES)]
+                new = set(words).difference(self.words)
             if len(self.words) > REMEMBERED:
                 self.words.clear()
                 new = set(words)

@@ -207,6 +207,12 @@ def test_archives_round_trip(spark):
         warc.parsed(broken)
 
 
+def test_all_of_a_text_without_spaces_has_features():
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 100))).encode()
+    pieces = b" ".join(text[i : i + 64] for i in range(0, len(text), 64))
+    assert quality.Featurizer()(text).tolist() == quality.Featurizer()(pieces).tolist()
+
+
 def test_quality_is_learnt_and_odd_texts_get_scores(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     scores = quality.document_quality(spark, medium).join(labels, "doc_id")
