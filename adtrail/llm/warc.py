@@ -68,8 +68,11 @@ def frames(file: pa.NativeFile) -> Iterator[bytes]:
     """The archive's records, one per frame, decoded with the dictionary of its leading skippable frame."""
     data, dictionary = file.read(8), None
     if len(data) == 8 and struct.unpack("<I", data[:4])[0] == DICTIONARY_FRAME:
-        dictionary = zstandard.ZstdCompressionDict(file.read(struct.unpack("<I", data[4:])[0]))
-        data = b""
+        size = struct.unpack("<I", data[4:])[0]
+        data = file.read(size)
+        if len(data) < size:
+            raise ValueError("the archive ends inside its dictionary")
+        dictionary, data = zstandard.ZstdCompressionDict(data), b""
     reader = zstandard.ZstdDecompressor(dict_data=dictionary)
     frame, parts = reader.decompressobj(), []
     while data := data or file.read(CHUNK):
@@ -78,7 +81,8 @@ def frames(file: pa.NativeFile) -> Iterator[bytes]:
         if frame.eof:
             yield b"".join(parts)
             data, frame, parts = frame.unused_data, reader.decompressobj(), []
-    if any(parts):
+    # a frame that was started has parts, if only empty ones
+    if parts:
         raise ValueError("the archive ends inside a record")
 
 
@@ -150,26 +154,31 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Every record of the named archives, checked: ``page, record_type, payload_bytes, payload_digest, refers_to, payload``.
 
     ``payload_bytes`` and ``payload_digest`` are those of the full payload for revisits too, whose ``payload`` is null.
-    A record with a wrong header, length or digest fails the job.
+    A record with a wrong header, length or digest fails the job, and so does an archive that is cut off or, where
+    ``archives`` has the column ``records``, holds another number of them.
     """
     kinds = [("page", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64())]
     schema = pa.schema([*kinds, ("payload_digest", pa.string()), ("refers_to", pa.string()), ("payload", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch.column("archive").to_pylist():
-                rows, size = [], 0
+            for name, records in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                rows, size, count = [], 0, 0
                 with files.open_stream(f"{folder}/{name}") as file:
                     for raw in frames(file):
                         rows.append(parsed(raw))
                         size += len(raw)
+                        count += 1
                         if size > 8_000_000:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, size = [], 0
+                if records is not None and count != records:
+                    raise ValueError(f"{name} has {count} records, not {records}")
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
+    records = F.col("records") if "records" in archives.columns else F.lit(None)
     columns = "page string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary"
-    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(read, columns)
+    return archives.select("archive", records.cast("long").alias("records")).repartition(max(1, archives.count())).mapInArrow(read, columns)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Every operator against a plain version, on small made-up rows with nulls, blanks, ties, repeats and clashing columns."""
 
 import random
+import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from adtrail.llm import contamination, exact, lines, near, packing, passages, quality, selection, token_files, warc
@@ -207,6 +211,22 @@ def test_archives_round_trip(spark):
         warc.parsed(broken)
 
 
+def test_archives_that_are_cut_off_fail(spark, tmp_path):
+    # made-up frames, cut off on purpose
+    compress = zstandard.ZstdCompressor().compress
+    text = " ".join(f"word {i}" for i in range(200)).encode()
+    first, last = compress(b"one"), compress(text)
+    assert list(warc.frames(pa.BufferReader(first + last))) == [b"one", text]
+    dictionary = struct.pack("<II", warc.DICTIONARY_FRAME, 100) + b"x" * 50
+    for cut in (first + last[: len(last) // 2], first + last[:1], dictionary):
+        with pytest.raises(ValueError, match="ends inside"):
+            list(warc.frames(pa.BufferReader(cut)))
+    archives = warc.write_archives(spark.createDataFrame([(1, "http://a", "b")], "page_id long, url string, html string"), str(tmp_path))
+    assert warc.read_archives(archives, str(tmp_path)).count() == 1
+    with pytest.raises(PythonException, match="records, not"):
+        warc.read_archives(archives.withColumn("records", F.col("records") + 1), str(tmp_path)).collect()
+
+
 def test_all_of_a_text_without_spaces_has_features():
     text = "".join(map(chr, range(0x4E00, 0x4E00 + 100))).encode()
     pieces = b" ".join(text[i : i + 64] for i in range(0, len(text), 64))
