@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -112,3 +113,48 @@ def near_copies(docs: dict, percent: int = 85) -> dict:
     for d in sorted(docs):
         smallest.setdefault(root(d), d)
     return {d: (len(sets[d]), smallest[root(d)], smallest[root(d)] == d) for d in docs}
+
+
+def collocations(rows: list[tuple], longest: int, least: int, top: int, contained: int) -> list[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score) of rows (text, lang, ...)."""
+    counts, totals = Counter(), Counter()
+    for text, lang, *_ in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            found = re.findall(r"[^\x20\x09]+", piece)
+            totals[lang or "und"] += len(found)
+            counts.update((lang or "und", *found[i : i + k]) for k in range(1, longest + 1) for i in range(len(found) - k + 1))
+    frequent = {p: n for p, n in counts.items() if n >= least and len(p) > 2}
+    inside = set()
+    for (lang, *phrase), n in frequent.items():
+        for size in range(2, len(phrase)):
+            for i in range(len(phrase) - size + 1):
+                part = (lang, *phrase[i : i + size])
+                if 100 * n >= contained * counts[part]:
+                    inside.add(part)
+    out = defaultdict(list)
+    for (lang, *phrase), a in frequent.items():
+        if (lang, *phrase) not in inside:
+            cuts = [(counts[lang, *phrase[:k]], counts[lang, *phrase[k:]], k) for k in range(1, len(phrase))]
+            score, _, left, right = min((1000 * a * totals[lang] // (x * y), k, x, y) for x, y, k in cuts)
+            out[lang].append((-score, -a, " ".join(phrase).encode(), left, right))
+    return sorted(
+        (lang, rank, phrase.decode(), -a, left, right, totals[lang], -score)
+        for lang, found in out.items()
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(found)[:top], 1)
+    )
+
+
+def hard_negatives(rows: list[tuple], is_anchor, positives: int, negatives: int, percent: int) -> list[tuple]:
+    """(anchor, positive, rank, negative, positive score, negative score) of rows (id, vector, label)."""
+    whole = {}
+    for i, vector, label in rows:
+        if None not in (i, vector, label) and all(x is not None and math.isfinite(x) for x in vector):
+            whole[i] = [math.floor(256 * x) for x in vector], label
+    out = []
+    for anchor in filter(is_anchor, whole):
+        own, label = whole[anchor]
+        scored = sorted((-sum(x * y for x, y in zip(own, v)), i, other) for i, (v, other) in whole.items() if i != anchor)
+        for p, positive, _ in [s for s in scored if s[2] == label][:positives]:
+            fits = [(i, s) for s, i, other in scored if other != label and percent * -p <= 100 * -s <= 100 * -p]
+            out += [(anchor, positive, rank, i, -p, -s) for rank, (i, s) in enumerate(fits[:negatives], 1)]
+    return sorted(out)
