@@ -11,10 +11,10 @@ def at(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def create(uri: str) -> pa.NativeFile:
-    """A new file for writing; missing folders are made."""
+    """A new file for writing, as it is whatever its name ends in; missing folders are made."""
     system, path = at(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(path)
+    return system.open_output_stream(path, compression=None)
 
 
 def read_range(uri: str, start: int, length: int) -> bytes:
@@ -25,4 +25,4 @@ def read_range(uri: str, start: int, length: int) -> bytes:
 
 def open_stream(uri: str) -> pa.NativeFile:
     system, path = at(uri)
-    return system.open_input_stream(path)
+    return system.open_input_stream(path, compression=None)

@@ -28,6 +28,9 @@ SAMPLE_PAGES, SAMPLE_BYTES = 1_000, 8_192
 CHUNK = 65_536
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NAME = "urn:page:"
+#: The record of a page without an id.
+_NAMELESS = "urn:page"
+_ZSTANDARD = b"\x28\xb5\x2f\xfd"
 _ENDS = b"\r\n\r\n"
 
 
@@ -45,14 +48,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page: str, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
+def record(page: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """A response, or a revisit of the record ``refers_to``, which keeps the HTTP header but not the payload."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % len(payload) + _ENDS
     block = http if refers_to is not None else http + payload
     fields = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <{_NAME}{quote(page, safe='')}>",
+        f"WARC-Record-ID: <{_NAMELESS if page is None else _NAME + quote(page, safe='')}>",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {quote(url or 'about:blank', safe=':/?#[]@!$&()*+,;=%~' + chr(39))}",
         f"WARC-Payload-Digest: sha1:{digest}",
@@ -72,6 +75,8 @@ def frames(file: pa.NativeFile) -> Iterator[bytes]:
         data = file.read(size)
         if len(data) < size:
             raise ValueError("the archive ends inside its dictionary")
+        if data.startswith(_ZSTANDARD):
+            data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
         dictionary, data = zstandard.ZstdCompressionDict(data), b""
     reader = zstandard.ZstdDecompressor(dict_data=dictionary)
     frame, parts = reader.decompressobj(), []
@@ -86,27 +91,41 @@ def frames(file: pa.NativeFile) -> Iterator[bytes]:
         raise ValueError("the archive ends inside a record")
 
 
+def page_name(urn: str | None) -> str | None:
+    """The page that a record id ``<urn:page:...>`` names; other ids are names as they are."""
+    name = (urn or f"<{_NAMELESS}>").strip("<>")
+    return None if name == _NAMELESS else unquote(name.removeprefix(_NAME)) if name.startswith(_NAME) else name
+
+
 def parsed(raw: bytes) -> dict:
-    """A record's fields after checking its version, lengths, end and, for a response, digest."""
+    """A record's fields after checking its version, lengths, end and, for a response with a digest, that.
+
+    A record of another kind, such as ``warcinfo``, has its whole block as payload and may lack a digest.
+    """
     head, _, rest = raw.partition(_ENDS)
-    version, *lines = head.decode().split("\r\n")
-    fields = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
-    size = int(fields["content-length"])
+    version, *lines = head.decode("utf-8", "replace").split("\r\n")
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    size = int(fields.get("content-length", -1))
     if version not in ("WARC/1.0", "WARC/1.1") or len(rest) != size + len(_ENDS) or not rest.endswith(_ENDS):
         raise ValueError(f"broken record {fields.get('warc-record-id')}: {version}, {len(rest)} bytes for {size}")
-    http, _, payload = rest[:size].partition(_ENDS)
-    length = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-    digest, kind = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"]
-    if kind == "response" and (len(payload) != length or payload_digest(payload) != digest):
-        raise ValueError(f"the payload of {fields['warc-record-id']} doesn't match its length or digest")
-    name = lambda field: unquote(fields[field][1 + len(_NAME) : -1]) if field in fields else None
+    kind, payload, length = fields.get("warc-type"), rest[:size], None
+    if fields.get("content-type", "").replace(" ", "").startswith("application/http"):
+        http, _, payload = payload.partition(_ENDS)
+        found = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+        length = int(found[1]) if found else None
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    if kind != "revisit":
+        known = digest and len(digest) == 32 and ":" not in digest
+        if length not in (None, len(payload)) or known and payload_digest(payload) != digest.upper():
+            raise ValueError(f"the payload of {fields.get('warc-record-id')} doesn't match its length or digest")
+        length = len(payload)
     return {
-        "page": name("warc-record-id") or None,
+        "page": page_name(fields.get("warc-record-id")),
         "record_type": kind,
         "payload_bytes": length,
         "payload_digest": digest,
-        "refers_to": name("warc-refers-to"),
-        "payload": payload if kind == "response" else None,
+        "refers_to": page_name(fields.get("warc-refers-to")),
+        "payload": None if kind == "revisit" else payload,
     }
 
 
@@ -124,7 +143,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     same = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("sha").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
     same = written(same.where("n > 1").select("sha", "first"), "repeated-payloads")
     records = rows.join(sized_broadcast(same), "sha", "left").select(
-        F.coalesce(F.col("id").cast("string"), F.lit("")).alias("page"),
+        F.col("id").cast("string").alias("page"),
         "url",
         F.col("html").cast("binary").alias("payload"),
         "sha",
