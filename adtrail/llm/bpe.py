@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from adtrail.llm.tables import read_table
-from adtrail.llm.tokens import read_vocabulary, text_slices
+from adtrail.llm.tokens import lean, read_vocabulary, text_slices
 
 #: Pieces of text that a task remembers; it starts afresh beyond that.
 REMEMBERED = 150_000
@@ -153,6 +153,7 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     words = read_vocabulary(vocabulary)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
 
+    @lean
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(words)
         for ids, texts in text_slices(batches):

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from adtrail.llm.automaton import SuffixAutomaton
 from adtrail.llm.tables import read_table, written
+from adtrail.llm.tokens import lean
 
 WINDOW_WORDS = 13
 #: A document is contaminated when a twentieth of its words is benchmark text.
@@ -80,6 +81,7 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _scan(items: list[tuple], window: int, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    @lean
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = ItemMatcher(items, window)
         span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -163,6 +165,7 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_column: st
     text = F.col("row")[text_column]
     rows = found.select("row", over.alias("spans")).select("row", F.when(F.size("spans") > 0, text.cast("binary")).alias("text"), "spans")
 
+    @lean
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)

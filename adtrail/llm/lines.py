@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.cuckoo import CuckooFilter
 from adtrail.llm.tables import lower_ascii, written
+from adtrail.llm.tokens import lean
 from adtrail.session import work_path
 
 MIN_CHARACTERS = 20
@@ -105,6 +106,7 @@ class LineIndex:
         if size <= FILTER_BYTES:
             tables = {row["shard"]: row["tables"] for row in self.filters.collect()}
 
+            @lean
             def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 cuckoos = {shard: CuckooFilter(t) for shard, t in tables.items()}
                 for batch in batches:

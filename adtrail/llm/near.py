@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from adtrail.llm.components import components
 from adtrail.llm.tables import read_table, written
-from adtrail.llm.tokens import text_slices
+from adtrail.llm.tokens import lean, text_slices
 from adtrail.llm.words import mixed, windows, word_hashes
 from adtrail.session import sized_broadcast
 
@@ -55,6 +55,7 @@ def shingle_sets(texts: list[bytes | None], size: int) -> Iterator[np.ndarray]:
 
 
 def _sketches(size: int, listed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    @lean
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
             rows = {"n": [], "a": [], "b": [], "listed": [], "sketch": []}
@@ -113,6 +114,7 @@ def _pairs(members: list[tuple], one_block: bool, percent: int) -> Iterator[tupl
 def _estimated(percent: int):
     least = 100 * least_common(SKETCH, percent) // SKETCH
 
+    @lean
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Members with a partner that the union of both sketches makes likely."""
         kinds: dict[str, pa.DataType] = {}
@@ -140,6 +142,7 @@ def _estimated(percent: int):
 
 
 def _verified(percent: int):
+    @lean
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links that full sets confirm, without those between documents that others of the group already connect."""
         kinds: dict[str, pa.DataType] = {}
@@ -213,6 +216,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     likely = members.mapInArrow(_estimated(percent), placed.drop("keys").schema)
     likely = written(likely, "likely-members")
 
+    @lean
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
             found = list(shingle_sets(texts, shingle_words))

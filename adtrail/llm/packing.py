@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail.llm.tables import read_table
-from adtrail.llm.tokens import encoder, read_vocabulary, text_slices
+from adtrail.llm.tokens import TextEncoder, lean, read_vocabulary, text_slices
 
 TIERS = (512, 1024, 2048, 4096)
 END_TOKEN = 2
 #: Tokens of a training step; every step but a task's last has just as many.
 STEP_TOKENS = 65_536
-#: Documents that wait for a place at a time.
-POOL = 4_096
+#: Tokens whose documents wait for a place at a time.
+POOL_TOKENS = 3_000_000
 
 Piece = tuple[int, int, int]  # document, start, length
 
@@ -94,8 +94,9 @@ COLUMNS = ("id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offs
 
 
 def _pack(vocabulary: str, tiers: tuple[int, ...], step_tokens: int, end_token: int):
+    @lean
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, balancer = encoder(vocabulary).encode, StepBalancer(step_tokens)
+        encode, balancer = TextEncoder(vocabulary).encode, StepBalancer(step_tokens)
         first = TaskContext.get().partitionId() << 40
         steps = sequences = 0
         end = end_token.to_bytes(4, "little")
@@ -124,7 +125,7 @@ def _pack(vocabulary: str, tiers: tuple[int, ...], step_tokens: int, end_token:
                 if step := balancer.add(size, window):
                     yield rows(step)
 
-        packer, documents = TierPacker(tiers), []
+        packer, documents, waiting = TierPacker(tiers), [], 0
         for ids, texts in text_slices(batches):
             types["id"] = ids.type
             for name, tokens in zip(ids.to_pylist(), encode(texts), strict=True):
@@ -136,9 +137,10 @@ def _pack(vocabulary: str, tiers: tuple[int, ...], step_tokens: int, end_token:
                     packer.add(len(documents) - 1, start, tiers[-1])
                 if total > whole:
                     packer.add(len(documents) - 1, whole, total - whole)
-            if len(documents) >= POOL:
+                waiting += total
+            if waiting >= POOL_TOKENS:
                 yield from flush(packer, documents)
-                packer, documents = TierPacker(tiers), []
+                packer, documents, waiting = TierPacker(tiers), [], 0
         yield from flush(packer, documents)
         for step in balancer.rest():
             yield rows(step)
@@ -160,7 +162,7 @@ def pack_documents(
     A document is the ids of its text and ``end_token``; a null or empty text has that id alone, and rows with equal
     ids are separate documents. ``tokens`` holds a piece's ids as little-endian unsigned 32-bit integers, ``start`` is
     its place in its document and ``offset`` that in its window (``sequence_id``). Tiers are powers of two. Each task
-    packs its own documents, so nothing is shuffled and memory stays within a pool of documents.
+    packs its own documents, so nothing is shuffled and memory stays within a pool of tokens.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     kinds = {"id": rows.schema["id"].dataType, "tokens": T.BinaryType()}

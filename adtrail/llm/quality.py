@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail.llm.tables import read_table, written
-from adtrail.llm.tokens import text_slices
+from adtrail.llm.tokens import lean, text_slices
 from adtrail.session import sized_broadcast
 
 BUCKETS = 1 << 18
@@ -21,8 +21,8 @@ BUCKETS = 1 << 18
 SAMPLE_ROWS = 8_000
 #: Least score of a document that is kept.
 KEEP_FROM = 0.3
-#: Words remembered per Python worker; the memory starts afresh beyond that.
-REMEMBERED = 500_000
+#: Words that a task remembers; the memory starts afresh beyond that.
+REMEMBERED = 120_000
 #: Bytes of a word; what white space doesn't divide, as in Chinese or Thai, is read in pieces of so many.
 WORD_BYTES = 64
 _RUNS = re.compile(rb"(.)\1+")
@@ -166,6 +166,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_c
     chosen = sized_broadcast(written(chosen.orderBy(F.xxhash64("id"), "id", "label").limit(sample_rows), "quality-sample"))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")).join(chosen, "id")
 
+    @lean
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Featurizer()
         for batch in batches:
@@ -181,6 +182,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, id_column: str = "doc_i
     """``id, score`` for every row; null and empty texts get the score of a text without any n-gram."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
 
+    @lean
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Featurizer()
         for ids, texts in text_slices(batches):
@@ -191,8 +193,16 @@ def quality_scores(docs: DataFrame, model: QualityModel, id_column: str = "doc_i
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", keep_from: float = KEEP_FROM) -> DataFrame:
     """``docs`` without those that score below ``keep_from``."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
-    return quality_scores(rows, model, "row").where(F.col("score") >= keep_from).select("id.*")
+
+    @lean
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = Featurizer()
+        for batch in batches:
+            texts = batch.column(text_column).cast(pa.binary())
+            stay = [model.score(grams(text.as_py())) >= keep_from for text in texts]
+            yield batch.filter(pa.array(stay, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out(id_column: str) -> Column:

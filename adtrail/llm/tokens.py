@@ -7,24 +7,27 @@ pieces in order, and a piece seen before costs one dictionary lookup.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Pieces remembered per Python worker; the memory starts afresh beyond that.
-REMEMBERED = 600_000
+#: Bytes of memory that a task spends on pieces it has met; it starts afresh beyond that.
+REMEMBERED_BYTES = 40_000_000
+#: What a remembered piece takes besides its own bytes and ids.
+_PIECE_BYTES = 200
 
 #: Text that is encoded at a time.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 SEPARATOR = "<|endoftext|>"
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 _TRAILING = re.compile(rb"(?<=[a-z])[.,]$")
-_loaded: dict[str, TextEncoder] = {}
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -38,14 +41,23 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Ids of UTF-8 texts as little-endian unsigned 32-bit integers."""
+    """Ids of UTF-8 texts as little-endian unsigned 32-bit integers.
+
+    Make one per task, so that a worker that is used again holds nothing of it.
+    """
 
     def __init__(self, vocabulary: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._separator = self._tokenizer.token_to_id(SEPARATOR)
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._ends_word[[i for word, i in self._tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
         self._pieces: dict[bytes, bytes] = {}
+        self._size = 0
+
+    def _is_word(self, text: str) -> bool:
+        """Whether a piece stays letters alone; outside ASCII, normalisation may part a letter from its mark."""
+        return text.isalpha() and (text.isascii() or self._tokenizer.normalizer.normalize_str(text).isalpha())
 
     def _learn(self, stems: list[bytes]) -> None:
         """Encode new pieces in few calls.
@@ -54,11 +66,17 @@ class TextEncoder:
         pieces are encoded as one text and told apart by that mark. The others are told apart by a separator token.
         """
         texts = [s.decode("utf-8", "replace") for s in stems]
-        letters = [(s, t) for s, t in zip(stems, texts, strict=True) if t.isalpha()]
-        others = [(s, t) for s, t in zip(stems, texts, strict=True) if not t.isalpha() and "<|" not in t]
+        letters, others = [], []
+        for piece in zip(stems, texts, strict=True):
+            if "<|" not in piece[1]:
+                (letters if self._is_word(piece[1]) else others).append(piece)
         if letters:
             ids = self._ids(" ".join(t for _, t in letters))
-            self._remember(letters, ids, np.flatnonzero(self._ends_word[ids]) + 1, 0)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(letters):
+                self._remember(letters, ids, ends, 0)
+            else:  # letters that the tokenizer doesn't know as such
+                others += letters
         if others:
             ids = self._ids(f" {SEPARATOR} ".join(t for _, t in others) + f" {SEPARATOR}")
             self._remember(others, ids, np.flatnonzero(ids == self._separator) + 1, 1)
@@ -77,8 +95,9 @@ class TextEncoder:
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text; a null or blank text has none."""
-        if len(self._pieces) > REMEMBERED:
+        if self._size > REMEMBERED_BYTES:
             self._pieces.clear()
+            self._size = 0
         known = self._pieces
         split = [(t or b"").split() for t in texts]
         new = set().union(*split).difference(known)
@@ -86,23 +105,43 @@ class TextEncoder:
             # lower case and a full stop or comma after a letter don't change the ids of what stands before them
             parts = {p: (stem := _TRAILING.sub(b"", low := p.lower()), low[len(stem) :]) for p in new}
             self._learn([s for s in {x for pair in parts.values() for x in pair if x} if s not in known])
+            self._size += sum(5 * len(p) + _PIECE_BYTES for p in new)
             for piece, (stem, rest) in parts.items():
                 known[piece] = known[stem] + known[rest] if rest else known[stem]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
-def encoder(vocabulary: str) -> TextEncoder:
-    """This worker's encoder for ``vocabulary``, made once."""
-    if vocabulary not in _loaded:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _loaded.clear()
-        _loaded[vocabulary] = TextEncoder(vocabulary)
-    return _loaded[vocabulary]
+def narrow(ids: bytes, limit: int) -> np.ndarray:
+    """Ids as unsigned 16-bit integers; an id from ``limit`` on is an error, as that number means something else."""
+    found = np.frombuffer(ids, "<u4")
+    if found.max(initial=0) >= limit:
+        raise ValueError(f"token {found.max()} doesn't fit a vocabulary of {limit}")
+    return found.astype("<u2")
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; Arrow and the C library would keep it for this process."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def lean(task: Task) -> Task:
+    """``task`` over Arrow batches, leaving its worker small: executors keep workers, and their memory, for later stages."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(batches)
+        finally:
+            release_memory()
+
+    return run
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
     """``id`` and ``text`` (binary) of the batches, about SLICE_BYTES of text at a time."""
     for batch in batches:
+        release_memory()
         texts, start, held = batch.column("text"), 0, 0
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
         for end, size in enumerate(sizes, 1):

@@ -14,7 +14,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def _shifts(size: int) -> list[np.ndarray]:
     if len(_powers[0]) < size:
-        size = 1 << size.bit_length()
+        size += size // 4
         for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
