@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,8 @@ from adtrail.operators import keyed, progress, records
 from adtrail.plans import inputs, wire_sql
 from adtrail.schemas import CLICKS, IMPRESSIONS, OK, RecordSpec
 from adtrail.session import work_path
-from adtrail.sinks.keyed_folder import KeyedFolder
+from adtrail.sinks.versions import VersionedTable
 from adtrail.sources import logs
-from adtrail.streaming.ingest import ingest_batch
 
 
 def parse_impressions(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,43 +66,26 @@ def split_message_fields(spark: SparkSession, folder: str) -> DataFrame:
     return records.split_message_fields(both)
 
 
-def merge_log(spark: SparkSession, folder: str, spec: RecordSpec, table_path: str | None = None) -> KeyedFolder:
-    """Merge the whole log into the stored table and return the merged keyed table.
+def merge_log(spark: SparkSession, folder: str, spec: RecordSpec, table_path: str | None = None) -> VersionedTable:
+    """Merge the whole log into the keyed table at ``table_path``, which starts out as the stored table.
 
-    The merged table is a keyed folder whose base is the existing store:
-    the log's rows are written once as one batch, so the folder now reads
-    as the merged table, and running the merge again rewrites the same
-    batch and leaves the table unchanged.
+    The merged rows become the table's new version, which takes the old one's place for every reader once it is
+    complete. Merging the same log again leaves the same rows.
     """
-    table = KeyedFolder(
-        spark, table_path or work_path(spark, f"merged-{spec.name}"), spec,
-        base=logs.table_path(folder, inputs.STORE_OF[spec.name]),
-    )
-    ingest_batch(inputs.message_log(spark, folder, spec), MERGE_BATCH, table, MERGE_RUN)
+    table = VersionedTable(spark, table_path or work_path(spark, f"merged-{spec.name}"))
+    old = table.read() if table.latest() else inputs.store(spark, folder, spec)
+    table.replace(keyed.upsert(old, inputs.accepted(spark, folder, spec), spec))
     return table
 
 
-# The batch a whole-log merge writes: a fixed name makes the merge idempotent.
-MERGE_RUN = "merge"
-MERGE_BATCH = 0
-
-
-def _merged_store(spark: SparkSession, folder: str, spec: RecordSpec, table_path: str | None) -> DataFrame:
-    # each merge writes a whole new version, and readers move on to it once it is complete
-    table = merge_log(spark, folder, spec, table_path)
-    version = f"{table.root}/merged-{uuid.uuid4().hex}"
-    table.read().write.parquet(version)
-    return spark.read.parquet(version)
-
-
 def upsert_impression_store(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """The impression store after merging the whole impression log into it, written out as its new version."""
-    return _merged_store(spark, folder, IMPRESSIONS, table_path)
+    return merge_log(spark, folder, IMPRESSIONS, table_path).read()
 
 
 def upsert_click_store(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """The click store after merging the whole click log into it, written out as its new version."""
-    return _merged_store(spark, folder, CLICKS, table_path)
+    return merge_log(spark, folder, CLICKS, table_path).read()
 
 
 def impression_store_changes(spark: SparkSession, folder: str) -> DataFrame:

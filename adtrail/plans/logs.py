@@ -18,7 +18,7 @@ from adtrail.plans.wire_sql import (
     PARSED_CLICKS_CTE,
     PARSED_IMPRESSIONS_CTE,
 )
-from adtrail.schemas import ARRIVAL_ORDER, CLICKS, IMPRESSIONS
+from adtrail.schemas import ARRIVAL_ORDER, BAD_ARITY, BAD_NUMBER, CLICKS, IMPRESSIONS, OK
 from adtrail.session import work_path
 from adtrail.sources import logs
 
@@ -66,6 +66,23 @@ def rejected_messages_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lost_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests of each topic whose every message was rejected, so that its keyed table lacks them."""
+    parts = []
+    for spec in (IMPRESSIONS, CLICKS):
+        audited = records.with_status(inputs.message_log(spark, folder, spec), spec)
+        named = audited.select("topic", "partition", "offset", "timestamp", wire.field(F.col("fields"), 1).alias("request_id"), "status")
+        parts.append(records.distinct_positions(named.where("request_id <> ''")))
+    status = F.col("status")
+    found = parts[0].unionByName(parts[1]).groupBy("topic", "request_id").agg(
+        F.count_if(status == BAD_ARITY).alias("bad_arity"),
+        F.count_if(status == BAD_NUMBER).alias("bad_number"),
+        F.max("timestamp").alias("last_received"),
+        F.bool_or(status == OK).alias("accepted"),
+    )
+    return found.where("NOT accepted").drop("accepted")
+
+
 def late_arrivals(spark: SparkSession, folder: str, threshold_ms: int = HOUR_MS) -> DataFrame:
     """Accepted impressions and clicks received more than ``threshold_ms`` after their payload time."""
     parts = []
@@ -352,3 +369,12 @@ SELECT topic, partition, coalesce(max(resume), min("offset")) AS resume_offset,
        count(*) FILTER (WHERE resume IS NULL OR "offset" >= resume) AS backlog
 FROM j GROUP BY topic, partition
 """
+
+LOST_REQUESTS_SQL = f"""
+WITH i AS (WITH {IMPRESSION_AUDIT_CTES} SELECT topic, partition, "offset", "timestamp", fields[1] AS request_id, status FROM audited),
+c AS (WITH {CLICK_AUDIT_CTES} SELECT topic, partition, "offset", "timestamp", fields[1] AS request_id, status FROM audited),
+once AS (SELECT * FROM i UNION SELECT * FROM c)
+SELECT topic, request_id, count(*) FILTER (WHERE status = 'bad_arity') AS bad_arity,
+       count(*) FILTER (WHERE status = 'bad_number') AS bad_number, max("timestamp") AS last_received
+FROM once WHERE request_id <> '' GROUP BY ALL HAVING count(*) FILTER (WHERE status = 'ok') = 0
+"""

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.plans import inputs
+from adtrail.operators import keyed
+from adtrail.plans import catalog, inputs, wire_sql
 from adtrail.schemas import CLICKS, IMPRESSIONS, RecordSpec
 from adtrail.session import work_path
-from adtrail.sinks import messages, wide_column
+from adtrail.sinks import exports, messages, wide_column
 from adtrail.sinks.keyed_folder import KeyedFolder
+from adtrail.sinks.versions import VersionedTable
 from adtrail.sources import logs
-from adtrail.streaming import ingest
+from adtrail.streaming import ingest, relay
+
+CORRECTED_TOPIC = "app-impressions-corrected"
 
 
 def _publish(spark: SparkSession, folder: str, spec: RecordSpec, topic: str, brokers: str | None, path: str | None) -> DataFrame:
@@ -67,6 +71,23 @@ def export_click_files(spark: SparkSession, folder: str, max_lines: int = 200, p
     return _export(spark, folder, CLICKS, max_lines, path)
 
 
+def export_table_changes(spark: SparkSession, folder: str, path: str | None = None, impression_lines: int = 100, click_lines: int = 200) -> DataFrame:
+    """Export only the impressions and clicks that merging both logs into the stored tables changed: ``kind, line``.
+
+    Receivers have the stored tables from an earlier export. Each table's changes go to a folder of their own under
+    ``path``, in files of at most so many lines.
+    """
+    path, parts = (path or work_path(spark, "export-changes")).rstrip("/"), []
+    for spec, kind, lines in ((IMPRESSIONS, "impressions", impression_lines), (CLICKS, "clicks", click_lines)):
+        table = VersionedTable(spark, f"{path}/{kind}-table")
+        exporter = exports.ChangeExporter(table, spec, f"{path}/{kind}")
+        exporter.mark(table.replace(inputs.store(spark, folder, spec)))
+        table.replace(keyed.upsert(table.read(), inputs.accepted(spark, folder, spec), spec))
+        found = messages.read_text_lines(spark, exporter.export(lines))
+        parts.append(found.select(F.lit(kind).alias("kind"), "line"))
+    return parts[0].unionByName(parts[1])
+
+
 def reingest_published_impressions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the impression store as messages, ingest them into an empty table, return it."""
     work = work_path(spark, "reingest-impressions")
@@ -77,6 +98,18 @@ def reingest_published_impressions(spark: SparkSession, folder: str) -> DataFram
     return table.read()
 
 
+def relay_corrected_impressions(
+    spark: SparkSession, folder: str, topic: str = CORRECTED_TOPIC, brokers: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Stream the impression log to ``topic`` with the catalog's titles in place of the carried ones; the messages sent."""
+    work = work_path(spark, "relay-impressions")
+    source = logs.stream_folder_log(spark, folder, logs.IMPRESSION_LOG)
+    catalogs = catalog.load_title_catalogs(spark, folder)
+    query = relay.start_relay(source, catalogs, topic, path or work, f"{work}/checkpoint", brokers, "available_now")
+    ingest.run_to_completion(query)
+    return relay.read_relayed(spark, path or work)
+
+
 _I_TEXT = "concat_ws(chr(9), request_id, ad_id, ad_title, {cost}, app_id, app_title, CAST(impression_time AS VARCHAR))"
 _ENCODABLE_I = """request_id IS NOT NULL AND ad_id IS NOT NULL AND ad_title IS NOT NULL AND advertiser_cost IS NOT NULL
   AND app_id IS NOT NULL AND app_title IS NOT NULL AND impression_time IS NOT NULL
@@ -93,6 +126,18 @@ SELECT NULL::BLOB AS key, encode(request_id || chr(9) || CAST(click_time AS VARC
 FROM click_store WHERE {_ENCODABLE_C}
 """
 
+_TITLE = "CASE WHEN {t}.title IS NULL OR contains({t}.title, chr(9)) THEN fields[{i}] ELSE {t}.title END"
+RELAYED_IMPRESSIONS_SQL = f"""
+WITH titles AS ({catalog.TITLE_CATALOGS_SQL}), {wire_sql.IMPRESSION_AUDIT_CTES}
+SELECT DISTINCT a.partition AS source_partition, a."offset" AS source_offset, NULL::BLOB AS key,
+       encode(fields[1] || chr(9) || fields[2] || chr(9) || {_TITLE.format(t="ad", i=3)} || chr(9) || fields[4] || chr(9)
+              || fields[5] || chr(9) || {_TITLE.format(t="app", i=6)} || chr(9) || fields[7] || chr(10)) AS value,
+       '{CORRECTED_TOPIC}' AS topic
+FROM audited a LEFT JOIN titles ad ON ad.kind = 'ad' AND ad.id = fields[2]
+     LEFT JOIN titles app ON app.kind = 'app' AND app.id = fields[5]
+WHERE status = 'ok'
+"""
+
 REINGESTED_IMPRESSIONS_SQL = f"""
 SELECT request_id, ad_id, ad_title, advertiser_cost, app_id, app_title, impression_time
 FROM impression_store WHERE {_ENCODABLE_I} AND request_id <> ''

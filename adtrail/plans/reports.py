@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import wire
-from adtrail.operators import reports
+from adtrail.operators import reports, restatements
 from adtrail.plans import inputs
 from adtrail.plans.wire_sql import (
     CLICK_AUDIT_CTES,
@@ -50,6 +50,12 @@ def daily_app_report(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("day", "app_id", "impressions", "clicks", "spend", "ctr")
 
 
+def daily_report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's figures per app as reported when the day ended, beside those that late messages have left."""
+    impressions = inputs.accepted(spark, folder, IMPRESSIONS)
+    return restatements.daily_report_restatements(impressions, inputs.accepted(spark, folder, CLICKS))
+
+
 def cumulative_daily_spend_by_app(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of daily spend per app."""
     daily = reports.daily_spend(inputs.current_impressions(spark, folder, "app_id", "advertiser_cost", "impression_time"))
@@ -191,6 +197,25 @@ SELECT DATE '1970-01-01' + CAST(floor(impression_time / 86400000.0) AS INTEGER)
 FROM flagged GROUP BY ALL
 """
 
+_DAY_OF = "DATE '1970-01-01' + CAST(floor({ms} / 86400000.0) AS INTEGER)"
+DAILY_REPORT_RESTATEMENTS_SQL = f"""
+WITH i AS (WITH {IMPRESSION_AUDIT_CTES}, {PARSED_IMPRESSIONS_CTE}
+           SELECT *, {_DAY_OF.format(ms="impression_time")} AS day FROM parsed),
+c AS (WITH {CLICK_AUDIT_CTES}, {PARSED_CLICKS_CTE} SELECT request_id, min("timestamp") AS clicked FROM parsed GROUP BY ALL),
+days AS (SELECT DISTINCT day FROM i),
+then_ AS (SELECT d.day AS cutoff, i.* FROM days d JOIN i ON i."timestamp" < d.day + INTERVAL 1 DAY
+          QUALIFY row_number() OVER (PARTITION BY d.day, request_id ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1),
+now_ AS (SELECT * FROM i QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1),
+both_ AS (
+  SELECT day, app_id, advertiser_cost, 1 AS r, 0 AS f, coalesce(clicked < day + INTERVAL 1 DAY, false) AS clicked
+  FROM then_ LEFT JOIN c USING (request_id) WHERE day = cutoff
+  UNION ALL SELECT day, app_id, advertiser_cost, 0, 1, clicked IS NOT NULL FROM now_ LEFT JOIN c USING (request_id))
+SELECT day, app_id, sum(r)::BIGINT AS reported_impressions, sum(f)::BIGINT AS final_impressions,
+       count(*) FILTER (WHERE clicked AND r = 1) AS reported_clicks, count(*) FILTER (WHERE clicked AND f = 1) AS final_clicks,
+       coalesce(sum({_FINITE}) FILTER (WHERE r = 1), 0.0) AS reported_spend, coalesce(sum({_FINITE}) FILTER (WHERE f = 1), 0.0) AS final_spend
+FROM both_ GROUP BY ALL
+"""
+
 CUMULATIVE_DAILY_SPEND_SQL = f"""
 WITH cur AS ({_CUR_I}),
 daily AS (

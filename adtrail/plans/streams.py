@@ -21,7 +21,7 @@ from adtrail.session import work_path
 from adtrail.sinks import tables
 from adtrail.sinks.keyed_folder import KeyedFolder
 from adtrail.sources import logs
-from adtrail.streaming import batches, delivery, ingest, windows
+from adtrail.streaming import archive, batches, delivery, ingest, windows
 from adtrail.plans.inputs import LOG_OF, STORE_OF
 
 
@@ -132,6 +132,15 @@ def stream_ad_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return ad_delivery(spark, logs.stream_folder_log(spark, folder, LOG_OF[IMPRESSIONS.name]))
 
 
+def archive_message_logs(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Stream every raw message of both topics into one archive by topic and day of receipt; the archive read back."""
+    work = work_path(spark, "archive")
+    path = path or f"{work}/messages"
+    both = logs.stream_folder_log(spark, folder, logs.IMPRESSION_LOG).unionByName(logs.stream_folder_log(spark, folder, logs.CLICK_LOG))
+    ingest.run_to_completion(archive.start_archive(both, path, f"{work}/checkpoint", "available_now"))
+    return archive.read_archive(spark, path)
+
+
 def create_tables(spark: SparkSession, namespace: str, root: str) -> tuple[KeyedFolder, KeyedFolder]:
     """Empty SQL tables ``impressions`` and ``clicks`` in a new namespace, kept under ``root``."""
     found = KeyedFolder(spark, f"{root}/impressions", IMPRESSIONS), KeyedFolder(spark, f"{root}/clicks", CLICKS)
@@ -147,13 +156,17 @@ FROM {namespace}.impressions i FULL OUTER JOIN {namespace}.clicks c ON i.request
 
 
 def query_event_tables(spark: SparkSession, folder: str, namespace: str | None = None, statement: str = REQUESTS_STATEMENT) -> DataFrame:
-    """Answer SQL over both event tables after streaming both logs into them: by default every request with its click."""
+    """Answer SQL over both event tables after streaming both logs into them: by default every request with its click.
+
+    ``{namespace}`` in the statement stands for the namespace. It stays in the catalog; ``DROP DATABASE <name> CASCADE``
+    takes it out.
+    """
     namespace = namespace or f"ads_{uuid.uuid4().hex}"
     work = work_path(spark, "event-tables")
     for table in create_tables(spark, namespace, work):
         source = logs.stream_folder_log(spark, folder, LOG_OF[table.spec.name])
         ingest.run_to_completion(ingest.start_ingest(source, table, f"{table.root}-checkpoint", trigger="available_now"))
-    return spark.sql(statement.format(namespace=namespace))
+    return spark.sql(statement.replace("{namespace}", namespace))
 
 
 # Clicks are attributed to impressions at most this long before them.
@@ -215,6 +228,12 @@ SELECT ad_id, arg_max(ad_title, ("timestamp", partition, "offset")) AS ad_title,
 FROM once GROUP BY ad_id
 """
 
+ARCHIVED_MESSAGES_SQL = """
+SELECT DISTINCT topic, CAST(CAST(epoch_ms("timestamp") // 86400000 AS INTEGER) + DATE '1970-01-01' AS DATE) AS day,
+       partition, "offset", "timestamp", key, value
+FROM (SELECT * FROM impression_log UNION ALL BY NAME SELECT * FROM click_log)
+"""
+
 CLICKS_PER_MINUTE_SQL = f"""
 WITH {wire_sql.CLICK_AUDIT_CTES}, {wire_sql.PARSED_CLICKS_CTE},
 once AS (SELECT DISTINCT partition, "offset", request_id, click_time FROM parsed)

@@ -87,7 +87,7 @@ def land_messages(messages: DataFrame, path: str) -> None:
     landed.write.mode("errorifexists").parquet(path)
 
 
-def export_text_files(df: DataFrame, spec: RecordSpec, path: str, max_lines: int) -> DataFrame:
+def export_text_files(df: DataFrame, spec: RecordSpec, path: str, max_lines: int, mode: str = "errorifexists") -> DataFrame:
     """Write encodable rows as tab-separated text files of at most ``max_lines`` lines.
 
     Spark's commit protocol writes each file under a temporary name and
@@ -95,9 +95,7 @@ def export_text_files(df: DataFrame, spec: RecordSpec, path: str, max_lines: int
     partial file. Returns the report of rows left out.
     """
     encoded = encode_lines(df, spec)
-    encoded.where(F.col("problem").isNull()).select("line").write.option("maxRecordsPerFile", max_lines).mode(
-        "errorifexists"
-    ).text(path)
+    encoded.where(F.col("problem").isNull()).select("line").write.option("maxRecordsPerFile", max_lines).mode(mode).text(path)
     return rejected_rows(df, spec)
 
 

@@ -1,11 +1,10 @@
 """A live delivery status per ad, folded from SQL answers on every micro-batch.
 
-Each batch writes its accepted rows, narrowed, and then a new version of
-the status: the version before it merged with the batch's own answers.
-Both are named after the batch, so replaying one after a crash rewrites
-the same folders from the same inputs. Messages that an earlier batch
-already held are left out; the search for them reads only rows from the
-batch's least offset on, which Parquet's statistics make a short read.
+Each batch writes a new version of the status: the version before it merged
+with the batch's own answers. Versions are named after the batch, so replaying
+one after a crash rewrites the same folder from the same inputs. Messages that
+an earlier batch already held are left out, told by the ranges of offsets that
+are done. Versions that nothing needs any more are removed.
 """
 
 from __future__ import annotations
@@ -14,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtrail.schemas import ARRIVAL_ORDER
+from adtrail.schemas import ARRIVAL_ORDER, IMPRESSIONS
+from adtrail.sinks.versions import BatchVersions
 from adtrail.streaming import batches
+from adtrail.streaming.seen import SeenOffsets
 
 VIEW = "impression_batch"
+STATUS = """ad_id string, ad_title string, impressions long, total_cost double, first_received timestamp, last_received timestamp,
+newest struct<timestamp: timestamp, partition: int, offset: long>"""
 ROW_COLUMNS = [*ARRIVAL_ORDER, "ad_id", "ad_title", "advertiser_cost"]
 
 AD_ANSWERS = f"""
@@ -52,26 +55,20 @@ def start_ad_delivery(accepted: DataFrame, path: str, checkpoint: str, trigger:
     ``path`` and ``checkpoint`` belong together: start a new checkpoint with a new ``path``.
     """
 
+    spark = accepted.sparkSession
+    seen, status = SeenOffsets(spark, f"{path}/seen"), BatchVersions(spark, f"{path}/status", STATUS)
+
     def first_deliveries(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        batch.select(*ROW_COLUMNS).distinct().write.mode("overwrite").parquet(f"{path}/rows/batch={batch_id}")
-        rows = spark.read.parquet(f"{path}/rows/batch={batch_id}")
-        least = rows.agg(F.min("offset")).first()[0]
-        if batch_id == 0 or least is None:
-            return rows
-        earlier = spark.read.parquet(f"{path}/rows").where((F.col("batch") < batch_id) & (F.col("offset") >= least))
-        return rows.join(earlier, list(ARRIVAL_ORDER), "left_anti")
+        rows = batch.select(F.lit(IMPRESSIONS.topic).alias("topic"), *ROW_COLUMNS)
+        seen.add(rows, batch_id)
+        return seen.first_deliveries(rows, batch_id)
 
     def fold(answers: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            answers = answers.unionByName(answers.sparkSession.read.parquet(f"{path}/status/batch={batch_id - 1}"))
-        merge_status(answers).write.mode("overwrite").parquet(f"{path}/status/batch={batch_id}")
+        status.write(merge_status(answers.unionByName(status.before(batch_id))), batch_id)
 
     return batches.start_batch_sql(accepted, VIEW, AD_ANSWERS, fold, checkpoint, trigger, first_deliveries)
 
 
 def read_status(spark: SparkSession, path: str) -> DataFrame:
     """The status after the last finished batch."""
-    versions = spark.read.parquet(f"{path}/status")
-    last = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == F.lit(last)).drop("batch", "newest")
+    return BatchVersions(spark, f"{path}/status", STATUS).read().drop("newest")

@@ -6,7 +6,7 @@ repeated rows, repeated keys) when it is present.
 
 import pytest
 
-from adtrail.plans import catalog, ingest, logs, reports, streams, wire_sql
+from adtrail.plans import catalog, ingest, logs, publish, reports, streams, wire_sql
 from tests.oracle import duck, frames_equal
 
 CASES = {
@@ -66,6 +66,10 @@ CASES = {
     "stream_impressions_per_minute": (streams.stream_impressions_per_minute, streams.IMPRESSIONS_PER_MINUTE_SQL),
     "stream_clicks_per_minute": (streams.stream_clicks_per_minute, streams.CLICKS_PER_MINUTE_SQL),
     "stream_ad_delivery": (streams.stream_ad_delivery, streams.AD_DELIVERY_SQL),
+    "archive_message_logs": (streams.archive_message_logs, streams.ARCHIVED_MESSAGES_SQL),
+    "relay_corrected_impressions": (publish.relay_corrected_impressions, publish.RELAYED_IMPRESSIONS_SQL),
+    "daily_report_restatements": (reports.daily_report_restatements, reports.DAILY_REPORT_RESTATEMENTS_SQL),
+    "lost_requests": (logs.lost_requests, logs.LOST_REQUESTS_SQL),
     "stream_click_attribution": (streams.stream_click_attribution, streams.CLICK_ATTRIBUTION_SQL),
 }
 
