@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from adtrail.llm.passages import HashFilter
 from adtrail.llm.tables import read_table, written
-from adtrail.llm.tokens import text_slices
+from adtrail.llm.tokens import lean, text_slices
 from adtrail.llm.words import span_hashes
 from adtrail.session import sized_broadcast
 
@@ -45,12 +45,15 @@ class TextPhrases:
         salts = np.array([int.from_bytes(hashlib.blake2b(g, digest_size=8).digest()) for g in names], np.uint64)
         self.names, self.group = list(names), np.array([names[g] for g in groups], np.int64)[text]
         self.salts = salts[self.group]
+        self._hashes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of ``size`` words start, and their hashes, which differ between groups."""
-        at = np.arange(len(self.words) - size + 1) if len(self.words) >= size else np.zeros(0, np.int64)
-        at = at[self.piece[at] == self.piece[at + size - 1]]
-        return at, span_hashes(self.words, at, at + size) ^ self.salts[at]
+        if size not in self._hashes:
+            at = np.arange(len(self.words) - size + 1) if len(self.words) >= size else np.zeros(0, np.int64)
+            at = at[self.piece[at] == self.piece[at + size - 1]]
+            self._hashes[size] = at, span_hashes(self.words, at, at + size) ^ self.salts[at]
+        return self._hashes[size]
 
     def known(self, at: np.ndarray, size: int, part: int, frequent: HashFilter | None) -> np.ndarray:
         """Which runs of ``size`` words consist of frequent runs of ``part`` words only."""
@@ -61,8 +64,10 @@ class TextPhrases:
         found[starts] = frequent.has(hashes)
         return np.logical_and.reduce([found[at + i] for i in range(size - part + 1)])
 
-    def phrase(self, start: int, size: int) -> list[bytes]:
-        return [self.data[a:b] for a, b in zip(self.starts[start : start + size], self.ends[start : start + size], strict=True)]
+    def phrases(self, at: np.ndarray, size: int) -> list[bytes]:
+        """The ``size`` words from each place on, one blank between them."""
+        found = [self.data[a:b] for a, b in zip(self.starts[at].tolist(), self.ends[at + size - 1].tolist(), strict=True)]
+        return [b" ".join(p.split()) if b"\t" in p or b"  " in p else p for p in found]
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[TextPhrases]:
@@ -81,6 +86,7 @@ def frequent_phrases(texts: DataFrame, longest: int = LONGEST, min_count: int =
     sieves = min(3, longest - 1)
 
     def counter(size: int, shorter: HashFilter | None):
+        @lean
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for found in _slices(batches):
                 at, hashes = found.hashes(size)
@@ -96,23 +102,27 @@ def frequent_phrases(texts: DataFrame, longest: int = LONGEST, min_count: int =
         hashes = found if frequent is None else hashes.unionByName(found)
         frequent = HashFilter(hashes)
 
+    @lean
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _slices(batches):
-            rows: list[tuple[bytes, list[bytes], int]] = []
-            for group, n in zip(found.names, np.bincount(found.group, minlength=len(found.names)).tolist(), strict=True):
-                rows.append((group, [], n))
+            # a group's words, all together, are counted as the empty phrase
+            groups, phrases = [np.arange(len(found.names))], [b""] * len(found.names)
+            counts = [np.bincount(found.group, minlength=len(found.names))]
             for size in range(1, longest + 1):
                 at, hashes = found.hashes(size)
-                keep = found.known(at, size, min(size, sieves), frequent) if frequent else slice(None)
-                at, hashes = at[keep], hashes[keep]
-                _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                rows += [(found.names[found.group[a]], found.phrase(a, size), c) for a, c in zip(at[first].tolist(), n.tolist(), strict=True)]
-            kinds = [pa.binary(), pa.list_(pa.binary()), pa.int64()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds], ["grp", "words", "n"])
+                keep = found.known(at, size, min(size, sieves), frequent)
+                _, first, n = np.unique(hashes[keep], return_index=True, return_counts=True)
+                at = at[keep][first]
+                groups.append(found.group[at])
+                phrases += found.phrases(at, size)
+                counts.append(n)
+            names = pa.array(found.names, pa.binary()).take(pa.array(np.concatenate(groups)))
+            yield pa.record_batch([names, pa.array(phrases, pa.binary()), pa.array(np.concatenate(counts))], ["grp", "phrase", "n"])
 
-    counts = texts.mapInArrow(count_texts, "grp binary, words array<binary>, n long").groupBy("grp", "words").agg(F.sum("n").alias("n"))
-    counts = written(counts.where((F.col("n") >= min_count) | (F.size("words") == 0)), "phrase-counts")
-    return counts.where(F.size("words") > 0), counts.where(F.size("words") == 0).select("grp", F.col("n").alias("total"))
+    counts = texts.mapInArrow(count_texts, "grp binary, phrase binary, n long").groupBy("grp", "phrase").agg(F.sum("n").alias("n"))
+    counts = written(counts.where((F.col("n") >= min_count) | (F.length("phrase") == 0)), "phrase-counts")
+    words = F.split(F.col("phrase").cast("string"), " ").alias("words")
+    return counts.where(F.length("phrase") > 0).select("grp", words, "n"), counts.where(F.length("phrase") == 0).select("grp", F.col("n").alias("total"))
 
 
 def _read_in_order(longest: int):
@@ -157,7 +167,7 @@ def _in_order(counts: DataFrame, key: Column, longest: int) -> DataFrame:
     carried = ranges.drop("part").join(heads, ["grp", "key"]).select(ranges.columns)
     both = ranges.unionByName(carried).repartition("part").sortWithinPartitions("part", "grp", "key")
     both = both.select("grp", "words", "n", "size")
-    return both.mapInArrow(_read_in_order(longest), "grp binary, words array<binary>, n long, parts array<long>, longer long")
+    return both.mapInArrow(_read_in_order(longest), "grp binary, words array<string>, n long, parts array<long>, longer long")
 
 
 def collocations(
@@ -205,7 +215,7 @@ def collocations(
     cuts = cuts.withColumn("above", exact(F.col("a")) * exact(F.col("n")) * F.lit(1000).cast("decimal(4,0)")).withColumn("below", exact(F.col("l")) * exact(F.col("r")))
     cuts = cuts.withColumn("score", F.expr("above div below"))
     best = cuts.groupBy("grp", "words", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
-    phrase = F.array_join(F.transform("words", lambda w: w.cast("string")), " ")
+    phrase = F.array_join("words", " ")
     ranked = best.select(F.col("grp").cast("string").alias("group"), phrase.alias("phrase"), "a", "best.l", "best.r", "n", "best.score")
     order = Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
