@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail.llm.tables import read_table
-from adtrail.llm.tokens import TextEncoder, lean, read_vocabulary, text_slices
+from adtrail.llm.tokens import ENCODED_BYTES, TextEncoder, lean, read_vocabulary, text_slices
 
 TIERS = (512, 1024, 2048, 4096)
 END_TOKEN = 2
@@ -126,7 +126,7 @@ def _pack(vocabulary: str, tiers: tuple[int, ...], step_tokens: int, end_token:
                     yield rows(step)
 
         packer, documents, waiting = TierPacker(tiers), [], 0
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, ENCODED_BYTES):
             types["id"] = ids.type
             for name, tokens in zip(ids.to_pylist(), encode(texts), strict=True):
                 tokens += end

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail.llm.tables import read_table, written
-from adtrail.llm.tokens import TextEncoder, lean, narrow, read_vocabulary, text_slices
+from adtrail.llm.tokens import ENCODED_BYTES, TextEncoder, lean, narrow, read_vocabulary, text_slices
 from adtrail.session import sized_broadcast
 
 #: Ids of the shared vocabulary, and the mark that stands before a text's first token and after its last.
@@ -89,7 +89,7 @@ def cross_entropy_differences(docs: DataFrame, is_target: Column, id_column: str
     @lean
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = TextEncoder(words).encode
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, ENCODED_BYTES):
             tokens = [narrow(t, VOCABULARY).tobytes() for t in encoded(texts)]
             yield pa.record_batch([*rows.flatten(), pa.array(tokens, pa.binary())], ["id", "target", "tokens"])
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from adtrail.llm import files
 from adtrail.llm.tables import read_table, written
-from adtrail.llm.tokens import TextEncoder, lean, narrow, read_vocabulary, text_slices
+from adtrail.llm.tokens import ENCODED_BYTES, TextEncoder, lean, narrow, read_vocabulary, text_slices
 from adtrail.session import work_path
 
 #: The first id that the 49,408-word vocabulary doesn't use, so that no text can hold it.
@@ -35,7 +35,7 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", t
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, at, encode = f"{uuid.uuid4().hex}.tokens", 0, TextEncoder(words).encode
         with files.create(f"{folder}/{name}") as file:
-            for ids, texts in text_slices(batches):
+            for ids, texts in text_slices(batches, ENCODED_BYTES):
                 for tokens in encode(texts):
                     file.write(narrow(tokens, SEPARATOR).tobytes() + SEPARATOR.to_bytes(WIDTH, "little"))
                 numbers = np.arange(at, at + len(ids))

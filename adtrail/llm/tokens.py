@@ -18,11 +18,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Bytes of memory that a task spends on pieces it has met; it starts afresh beyond that.
-REMEMBERED_BYTES = 40_000_000
+REMEMBERED_BYTES = 150_000_000
 #: What a remembered piece takes besides its own bytes and ids.
 _PIECE_BYTES = 200
 
 #: Text that is encoded at a time.
+ENCODED_BYTES = 2_000_000
+#: Text whose words or characters are held as arrays at a time.
 SLICE_BYTES = 1_000_000
 
 SEPARATOR = "<|endoftext|>"
@@ -138,14 +140,14 @@ def lean(task: Task) -> Task:
     return run
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
-    """``id`` and ``text`` (binary) of the batches, about SLICE_BYTES of text at a time."""
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
+    """``id`` and ``text`` (binary) of the batches, about ``slice_bytes`` of text at a time."""
     for batch in batches:
         release_memory()
         texts, start, held = batch.column("text"), 0, 0
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
         for end, size in enumerate(sizes, 1):
             held += size
-            if held >= SLICE_BYTES or end == len(sizes):
+            if held >= slice_bytes or end == len(sizes):
                 yield batch.column("id").slice(start, end - start), texts.slice(start, end - start).to_pylist()
                 start, held = end, 0
