@@ -84,7 +84,7 @@ def resume_click_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return resume_log(spark, folder, CLICKS).read()
 
 
-def _landed(spark: SparkSession, source: DataFrame, spec: RecordSpec, columns: list[str]) -> DataFrame:
+def landed_rows(spark: SparkSession, source: DataFrame, spec: RecordSpec, columns: list[str]) -> DataFrame:
     """The accepted rows of a message stream after its last micro-batch."""
     work = work_path(spark, f"landed-{spec.name}")
     query = windows.start_landing(records.parse_messages(source, spec), columns, f"{work}/rows", f"{work}/checkpoint")
@@ -94,7 +94,7 @@ def _landed(spark: SparkSession, source: DataFrame, spec: RecordSpec, columns: l
 
 def impressions_per_minute(spark: SparkSession, source: DataFrame) -> DataFrame:
     """Impressions and spend per app and minute of payload time of a message stream."""
-    rows = _landed(spark, source, IMPRESSIONS, ["impression_time", "app_id", "advertiser_cost"])
+    rows = landed_rows(spark, source, IMPRESSIONS, ["impression_time", "app_id", "advertiser_cost"])
     minute = wire.utc_bucket_start(F.col("impression_time"), wire.MS_PER_MINUTE).alias("window_start")
     return rows.groupBy(minute, "app_id").agg(
         F.count(F.lit(1)).alias("impressions"),
@@ -110,7 +110,7 @@ def stream_impressions_per_minute(spark: SparkSession, folder: str) -> DataFrame
 def clicks_per_minute(spark: SparkSession, source: DataFrame) -> DataFrame:
     """Clicks and distinct clicked requests per minute of click time of a message stream."""
     minute = wire.utc_bucket_start(F.col("click_time"), wire.MS_PER_MINUTE).alias("window_start")
-    rows = _landed(spark, source, CLICKS, ["click_time", "request_id"])
+    rows = landed_rows(spark, source, CLICKS, ["click_time", "request_id"])
     return rows.groupBy(minute).agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("request_id").alias("requests"))
 
 
@@ -173,13 +173,16 @@ def query_event_tables(spark: SparkSession, folder: str, namespace: str | None =
 ATTRIBUTION_WINDOW_MS = wire.MS_PER_HOUR
 
 
-def attribute_landed(clicks: DataFrame, impressions: DataFrame, lookback_ms: int = ATTRIBUTION_WINDOW_MS) -> DataFrame:
-    """Each distinct accepted click with its as-of impression (or nulls)."""
+def attribute_landed(
+    clicks: DataFrame, impressions: DataFrame, lookback_ms: int = ATTRIBUTION_WINDOW_MS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each distinct accepted click with its as-of impression (or nulls), and its own columns named in ``carry``."""
     left = clicks.select(
         F.col("partition").alias("click_partition"),
         F.col("offset").alias("click_offset"),
         "request_id",
         "click_time",
+        *carry,
     ).distinct()
     right = impressions.select(
         "request_id", "ad_id", "app_id", "advertiser_cost", "impression_time", "timestamp", "partition", "offset"

@@ -28,6 +28,9 @@ BAD_NUMBER = "bad_number"
 EMPTY_KEY = "empty_key"
 OK = "ok"
 STATUSES = (BAD_ARITY, BAD_NUMBER, EMPTY_KEY, OK)
+# Status of a message that was rejected first and accepted after a repair.
+RECOVERED = "recovered"
+ACCEPTED = (OK, RECOVERED)
 
 _SPARK_TYPES = {"string": T.StringType(), "long": T.LongType(), "double": T.DoubleType()}
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail.operators import keyed
-from adtrail.schemas import OK, RecordSpec
+from adtrail.schemas import ACCEPTED, RecordSpec
 
 ARRIVAL_FIELDS = [
     T.StructField("topic", T.StringType()),
@@ -75,6 +75,11 @@ class KeyedFolder:
         cols = [f.name for f in self.batch_schema.fields] + ["payload", "status"]
         rows.select(*cols).write.mode("overwrite").parquet(self.batch_path(run, batch_id))
 
+    def write_batches(self, rows: DataFrame) -> None:
+        """Add many batches at once: ``rows`` as for :meth:`write_batch`, with their ``run`` and ``batch``."""
+        cols = self.stored_schema.fieldNames()
+        rows.select(*cols).repartition("run", "batch").write.mode("append").partitionBy("run", "batch").parquet(f"{self.root}/batches")
+
     def _stored(self) -> DataFrame:
         try:
             return self.spark.read.schema(self.stored_schema).parquet(f"{self.root}/batches")
@@ -87,14 +92,18 @@ class KeyedFolder:
         """Whether no batch has been written yet."""
         return self._stored().isEmpty()
 
-    def accepted_rows(self) -> DataFrame:
-        """Every accepted row written so far, with its log position."""
-        ok = self._stored().where(F.col("status") == F.lit(OK))
-        return ok.select(*[f.name for f in self.batch_schema.fields])
+    def written_positions(self) -> DataFrame:
+        """Run and log position of every message written so far, rejected ones included."""
+        return self._stored().select("run", "topic", "partition", "offset")
+
+    def accepted_rows(self, *extra: str) -> DataFrame:
+        """Every accepted row written so far, with its log position and the stored columns named in ``extra``."""
+        ok = self._stored().where(F.col("status").isin(*ACCEPTED))
+        return ok.select(*[f.name for f in self.batch_schema.fields], *extra)
 
     def quarantined(self) -> DataFrame:
         """Every rejected message written so far, with its status."""
-        bad = self._stored().where(F.col("status") != F.lit(OK))
+        bad = self._stored().where(~F.col("status").isin(*ACCEPTED))
         return bad.select(*QUARANTINE_SCHEMA.fieldNames())
 
     def base_rows(self) -> DataFrame:
@@ -115,11 +124,10 @@ class KeyedFolder:
         A base stays what it is: older than every message. Stop the stream,
         compact, and restart it on the returned table with the same checkpoint.
         """
-        names = [f.name for f in self.batch_schema.fields]
-        newest = keyed.latest_per_key(self.accepted_rows(), self.spec.key, names).withColumns(
-            {"payload": F.lit(None).cast("string"), "status": F.lit(OK)}
-        )
-        rejected = self._stored().where(F.col("status") != F.lit(OK)).select(*newest.columns)
+        names = [f.name for f in self.batch_schema.fields] + ["status"]
+        newest = keyed.latest_per_key(self.accepted_rows("status"), self.spec.key, names)
+        newest = newest.withColumn("payload", F.lit(None).cast("string"))
+        rejected = self._stored().where(~F.col("status").isin(*ACCEPTED)).select(*newest.columns)
         table = KeyedFolder(self.spark, path, self.spec, base=self.base)
         folded = table.batch_path(f"compacted-{uuid.uuid4().hex}", 0)
         newest.unionByName(rejected).write.mode("errorifexists").parquet(folded)

@@ -10,6 +10,7 @@ or duplicates because every batch write is idempotent.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,10 +62,13 @@ def ingest_batch(
     table: KeyedFolder,
     run: str,
     on_error: str = "quarantine",
+    repair: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Validate one micro-batch and write its accepted and rejected rows in one pass."""
     spec = table.spec
     rows = batch_rows(logs.spread(batch), spec)
+    if repair:
+        rows = repair(rows)
     if on_error == "fail":
         # stop before anything of this batch is written
         guard = F.when(
@@ -82,6 +86,8 @@ def start_ingest(
     trigger: str | None = DEFAULT_TRIGGER,
     on_error: str = "quarantine",
     query_name: str | None = None,
+    pending: Callable[[DataFrame, str], DataFrame] | None = None,
+    repair: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start the ingestion of a streaming envelope DataFrame into ``table``.
 
@@ -89,7 +95,8 @@ def start_ingest(
     persists across restarts from the same checkpoint and changes when the
     checkpoint is reset. With ``query_name``, a query of that name already
     running in the session is returned instead of starting a second
-    consumer.
+    consumer. ``pending(batch, run)`` leaves out messages that need no
+    processing; ``repair`` may accept rejected rows of a validated batch.
     """
     if on_error not in records.ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {records.ON_ERROR_MODES}")
@@ -103,7 +110,8 @@ def start_ingest(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         started.wait()
-        ingest_batch(batch, batch_id, table, run["id"], on_error)
+        messages = pending(batch, run["id"]) if pending else batch
+        ingest_batch(messages, batch_id, table, run["id"], on_error, repair)
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if query_name:

@@ -8,7 +8,7 @@ the stream has run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtrail.schemas import POSITION
@@ -30,12 +30,21 @@ def merged_ranges(ranges: DataFrame) -> DataFrame:
     return numbered.groupBy(*SOURCE, "n").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("n")
 
 
-def offset_ranges(rows: DataFrame) -> DataFrame:
-    """The offsets of ``rows`` as ranges; a partition's offsets are put in order block by block."""
-    offsets = rows.select(*POSITION, F.floor(F.col("offset") / BLOCK).alias("block")).distinct()
+def block_of(offset: str) -> Column:
+    return F.floor(F.col(offset) / BLOCK)
+
+
+def block_ranges(rows: DataFrame) -> DataFrame:
+    """The offsets of ``rows`` as ranges within each ``block``; a partition's offsets are put in order block by block."""
+    offsets = rows.select(*POSITION, block_of("offset").alias("block")).distinct()
     place = F.row_number().over(Window.partitionBy(*SOURCE, "block").orderBy("offset"))
     runs = offsets.withColumn("run", F.col("offset") - place).groupBy(*SOURCE, "block", "run")
-    return merged_ranges(runs.agg(F.min("offset").alias("start"), (F.max("offset") + 1).alias("end")).drop("block", "run"))
+    return runs.agg(F.min("offset").alias("start"), (F.max("offset") + 1).alias("end")).drop("run")
+
+
+def offset_ranges(rows: DataFrame) -> DataFrame:
+    """The offsets of ``rows`` as ranges."""
+    return merged_ranges(block_ranges(rows).drop("block"))
 
 
 class SeenOffsets:

@@ -6,7 +6,7 @@ repeated rows, repeated keys) when it is present.
 
 import pytest
 
-from adtrail.plans import catalog, ingest, logs, publish, reports, streams, wire_sql
+from adtrail.plans import catalog, ingest, logs, model, publish, recovery, reports, spending, streams, wire_sql
 from tests.oracle import duck, frames_equal
 
 CASES = {
@@ -71,6 +71,11 @@ CASES = {
     "daily_report_restatements": (reports.daily_report_restatements, reports.DAILY_REPORT_RESTATEMENTS_SQL),
     "lost_requests": (logs.lost_requests, logs.LOST_REQUESTS_SQL),
     "stream_click_attribution": (streams.stream_click_attribution, streams.CLICK_ATTRIBUTION_SQL),
+    "stream_billable_clicks": (spending.stream_billable_clicks, spending.BILLABLE_CLICKS_SQL),
+    "stream_ad_budgets": (spending.stream_ad_budgets, spending.AD_BUDGETS_SQL),
+    "build_click_training_set": (model.build_click_training_set, model.CLICK_TRAINING_SET_SQL),
+    "restart_without_checkpoint": (recovery.restart_without_checkpoint, recovery.RESTARTED_EVENTS_SQL),
+    "recover_rejected_impressions": (recovery.recover_rejected_impressions, recovery.RECOVERED_IMPRESSIONS_SQL),
 }
 
 
