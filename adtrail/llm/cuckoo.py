@@ -14,7 +14,8 @@ class CuckooFilter:
     """Tables of 16-bit fingerprints, each twice the size of the one before; the last takes new entries.
 
     A hash that was inserted is always found. One that wasn't is found with a chance of about 8 / 65,536 per table,
-    so a caller confirms what the filter lets through. ``delete`` takes out one earlier ``insert`` of the hash.
+    so a caller confirms what the filter lets through. ``delete`` takes out one earlier ``insert`` of the hash, and never
+    another hash.
     """
 
     def __init__(self, tables: list[bytes] | None = None) -> None:
@@ -50,6 +51,7 @@ class CuckooFilter:
         while at < len(hashes):
             self.tables.append(np.zeros((2 * len(self.tables[-1]), SLOTS), "<u2"))
             at += self._fill(self.tables[-1], hashes[at:], marks[at:])
+
     def _fill(self, table: np.ndarray, hashes: np.ndarray, marks: np.ndarray) -> int:
         """Put in hashes until one finds no place; how many went in."""
         buckets = len(table)
@@ -82,12 +84,15 @@ class CuckooFilter:
     def delete(self, hashes: np.ndarray) -> None:
         hashes = hashes.astype(np.uint64)
         marks = self._marks(hashes)
-        for i, mark in enumerate(marks):
-            for table in reversed(self.tables):
-                hit = next(
-                    ((p[i], s) for p in self._places(hashes, marks, len(table)) for s in range(SLOTS) if table[p[i], s] == mark),
-                    None,
-                )
-                if hit:
-                    table[hit] = 0
+        places = [self._places(hashes, marks, len(table)) for table in self.tables]
+        found = np.array(
+            [np.logical_or(*((table[p] == marks[:, None]).any(axis=1) for p in at)) for table, at in zip(self.tables, places, strict=True)]
+        ).reshape(len(self.tables), len(hashes))
+        # a mark that several tables hold may be another hash's in all but one of them: it stays, and lets a little more through
+        for i in np.flatnonzero(found.sum(axis=0) == 1):
+            n = int(np.argmax(found[:, i]))
+            for place in (places[n][0][i], places[n][1][i]):
+                slots = np.flatnonzero(self.tables[n][place] == marks[i])
+                if len(slots):
+                    self.tables[n][place, slots[0]] = 0
                     break

@@ -17,7 +17,8 @@ from adtrail.session import work_path
 
 MIN_CHARACTERS = 20
 MIN_DOCUMENTS = 3
-SHARDS = 64
+#: Filters there are at least, and keys that each of them gets at first.
+SHARDS, SHARD_KEYS = 64, 1 << 18
 #: Filters beyond this size stay off the tasks; every line then goes to the exact table.
 FILTER_BYTES = 128 * 1024 * 1024
 BLANKS = " \t\n\v\f\r"
@@ -56,6 +57,7 @@ class LineIndex:
         self.spark, self.min_characters, self.min_documents = spark, min_characters, min_documents
         self.folder = work_path(spark, "line-references")
         self.filters: DataFrame | None = None
+        self.shards = 0
         self._shared: DataFrame | None = None
 
     def insert(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -83,7 +85,8 @@ class LineIndex:
         if before is not None:
             gone = before.join(now, ["a", "b"], "left_anti").select("a", "b", F.lit(-1).alias("change"))
             keys = now.join(before, ["a", "b"], "left_anti").select("a", "b", F.lit(1).alias("change")).unionByName(gone)
-        keys = keys.select(F.pmod("b", F.lit(SHARDS)).cast("int").alias("shard"), "a", "change")
+        self.shards = self.shards or max(SHARDS, now.count() // SHARD_KEYS)
+        keys = keys.select(F.pmod("b", F.lit(self.shards)).cast("int").alias("shard"), "a", "change")
         old = self.filters
         if old is None:
             old = self.spark.createDataFrame([], "shard int, tables array<binary>")
@@ -104,16 +107,16 @@ class LineIndex:
         lines = lines.select("id", "h", "line", "key.a", "key.b")
         size = self.filters.select(F.sum(F.aggregate("tables", F.lit(0), lambda n, t: n + F.length(t)))).first()[0] or 0
         if size <= FILTER_BYTES:
-            tables = {row["shard"]: row["tables"] for row in self.filters.collect()}
+            tables, shards = {row["shard"]: row["tables"] for row in self.filters.collect()}, self.shards
 
             @lean
             def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 cuckoos = {shard: CuckooFilter(t) for shard, t in tables.items()}
                 for batch in batches:
                     a, shard = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("a", "b"))
-                    a, shard = a.view(np.uint64), shard % SHARDS
+                    a, shard = a.view(np.uint64), shard % shards
                     order = np.argsort(shard, kind="stable")
-                    ends = np.searchsorted(shard[order], np.arange(SHARDS + 1))
+                    ends = np.searchsorted(shard[order], np.arange(shards + 1))
                     hit = np.zeros(len(a), bool)
                     for s, cuckoo in cuckoos.items():
                         rows = order[ends[s] : ends[s + 1]]

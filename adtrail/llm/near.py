@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail.llm.components import components
-from adtrail.llm.tables import read_table, written
+from adtrail.llm.tables import Scratch, read_table, written
 from adtrail.llm.tokens import lean, text_slices
 from adtrail.llm.words import mixed, windows, word_hashes
 from adtrail.session import sized_broadcast
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     common as the threshold lets expect; frequent passages thus form no long lists. Lists of near-copies may still be
     long: these are compared block by block in separate tasks, and tasks return no more links than they have documents.
     """
-    spark = docs.sparkSession
+    scratch = Scratch(docs.sparkSession)
     if not 0 < percent <= 100:
         raise ValueError(f"percent is {percent}, not from 1 to 100")
     values = next(n for n in count(LISTED) if least_common(n, percent))
@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = sets.join(same.where("class is not null").withColumnRenamed("class", "id"), ["id", "n", "a", "b"], "left_semi")
 
     listed = classes.select("id", "n", F.explode("listed").alias("value"))
-    repeated = written(listed.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where("length > 1"), "repeated-values")
+    repeated = scratch.written(listed.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where("length > 1"), "repeated-values")
     held = F.least("n", F.lit(values))
     needed = F.least(F.lit(least_common(values, percent)), F.ceil(held * percent / 100)).cast("int")
     lists = (
@@ -202,8 +202,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .select("id", F.slice("found", F.lit(1), F.size("found") - needed + 1)["value"].alias("keys"))
         .select("id", "keys", F.explode("keys").alias("value"))
     )
-    lists = written(lists, "inverted-lists")
-    lengths = written(lists.groupBy("value").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("chunks"), F.count(F.lit(1)).alias("m")).where("m > 1"), "list-lengths")
+    lists = scratch.written(lists, "inverted-lists")
+    lengths = scratch.written(lists.groupBy("value").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("chunks"), F.count(F.lit(1)).alias("m")).where("m > 1"), "list-lengths")
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
     placed = lists.join(lengths, "value").withColumn("chunk", chunk)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
@@ -214,7 +214,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     members = by_group(placed.join(classes.select("id", "n", "sketch"), "id"), "sketch", "keys")
     likely = members.mapInArrow(_estimated(percent), placed.drop("keys").schema)
-    likely = written(likely, "likely-members")
+    likely = scratch.written(likely, "likely-members")
 
     @lean
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,12 +222,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             found = list(shingle_sets(texts, shingle_words))
             yield pa.record_batch([ids, pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["id", "n", "shingles"])
 
-    texts = rows.join(sized_broadcast(written(likely.select("id").distinct(), "likely-ids")), "id", "left_semi")
+    texts = rows.join(sized_broadcast(scratch.written(likely.select("id").distinct(), "likely-ids")), "id", "left_semi")
     confirmed = texts.mapInArrow(full, T.StructType([kind, longs[0], T.StructField("shingles", T.BinaryType())]))
     links = by_group(likely.join(confirmed, "id"), "shingles").mapInArrow(
         _verified(percent), T.StructType([T.StructField(c, kind.dataType) for c in ("a", "b")])
     )
     groups = components(links).withColumnRenamed("id", "class")
+    scratch.remove()
     found = sets.select("id", "n", "a", "b").join(same, ["n", "a", "b"], "left").join(groups, "class", "left")
     return found.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "class", "id").alias("component_id")).withColumn(
         "kept", F.col("id").eqNullSafe(F.col("component_id"))

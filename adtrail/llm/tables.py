@@ -21,6 +21,29 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Written tables that one job reads for a while and then removes, so that the shared folder doesn't fill up."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._made: list[str] = []
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as by :func:`written`, until it is removed."""
+        path = work_path(self.spark, name)
+        df.write.parquet(path)
+        self._made.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, keep: int = 0) -> None:
+        """Remove the tables written here but for the last ``keep``; nothing may read them any more."""
+        done = self._made[: len(self._made) - keep]
+        for made in done:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        self._made = self._made[len(done) :]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

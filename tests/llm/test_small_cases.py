@@ -3,6 +3,8 @@
 import random
 import struct
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import zstandard
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from adtrail.llm import contamination, exact, lines, near, packing, passages, quality, selection, token_files, warc
+from adtrail.llm import contamination, exact, lines, near, packing, passages, quality, selection, tables, token_files, warc
 from adtrail.llm.automaton import SuffixAutomaton
 from adtrail.llm.cuckoo import CuckooFilter
 from tests.llm import brute
@@ -91,6 +93,25 @@ def test_cuckoo_filter_forgets_what_is_deleted():
     assert cuckoo.contains(hashes[:10_000]).mean() < 0.01
 
 
+def test_deleting_many_hashes_loses_no_other():
+    hashes = np.random.default_rng(2).integers(0, 1 << 63, 300_000).astype(np.uint64)
+    cuckoo = CuckooFilter()
+    cuckoo.insert(hashes)
+    cuckoo.delete(hashes[:200_000])
+    assert cuckoo.contains(hashes[200_000:]).all()
+    assert cuckoo.contains(hashes[:200_000]).mean() < 0.01
+
+
+def test_written_tables_are_removed_when_done(spark):
+    scratch = tables.Scratch(spark)
+    first, last = (scratch.written(spark.range(n), "numbers") for n in (3, 4))
+    folders = [Path(urlparse(t.inputFiles()[0]).path).parent for t in (first, last)]
+    scratch.remove(keep=1)
+    assert not folders[0].exists() and last.count() == 4
+    scratch.remove()
+    assert not folders[1].exists()
+
+
 def test_repeated_passages(docs, texts, empty):
     found = passages.cut_repeated_passages(docs)
     assert table(found, "id", "n_words", "n_removed", F.sha2("kept_text", 256)) == brute.repeated_windows(texts)
