@@ -8,6 +8,8 @@ UDF used only when writing messages).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -114,6 +116,13 @@ def timestamp_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def epoch_micros(moment: dt.datetime) -> int:
+    """Epoch microseconds of a moment that carries its time zone."""
+    if moment.tzinfo is None:
+        raise ValueError("a moment must carry a time zone")
+    return (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
 def hour_of(ts: Column) -> Column:
     """A timestamp rounded down to its whole UTC hour, whatever the session zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

@@ -131,9 +131,7 @@ def recent_impressions(
     if as_of is None:
         as_of_us = log.select(F.unix_micros(F.max("timestamp"))).first()[0]
     else:
-        if as_of.tzinfo is None:
-            raise ValueError("as_of must carry a time zone")
-        as_of_us = round(as_of.timestamp() * 1_000_000)
+        as_of_us = wire.epoch_micros(as_of)
     if as_of_us is None:
         return inputs.accepted(spark, folder, IMPRESSIONS).limit(0)
     lo = F.timestamp_micros(F.lit(as_of_us - retention // dt.timedelta(microseconds=1)))

@@ -28,16 +28,21 @@ def stopped_table(spark: SparkSession, folder: str, spec: RecordSpec, path: str)
     return table
 
 
+def restarted_table(spark: SparkSession, folder: str, spec: RecordSpec) -> KeyedFolder:
+    """The table of the stopped run after a restart that knows only this table: every message of the topic, in many batches."""
+    work = work_path(spark, f"restart-{spec.name}")
+    table = stopped_table(spark, folder, spec, f"{work}/table")
+    source = logs.stream_folder_log(spark, folder, inputs.LOG_OF[spec.name])
+    ingest.run_to_completion(restart.start_restart(source, table, f"{work}/checkpoint", "available_now"))
+    return table
+
+
 def restart_without_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted message of both topics after a restart that knows only the tables, and whether the restart added it."""
     found = []
     for spec in (IMPRESSIONS, CLICKS):
-        work = work_path(spark, f"restart-{spec.name}")
-        table = stopped_table(spark, folder, spec, f"{work}/table")
-        source = logs.stream_folder_log(spark, folder, inputs.LOG_OF[spec.name])
-        ingest.run_to_completion(restart.start_restart(source, table, f"{work}/checkpoint", "available_now"))
         found.append(
-            table.accepted_rows("run").select(
+            restarted_table(spark, folder, spec).accepted_rows("run").select(
                 "topic", "partition", "offset", "timestamp", "request_id", F.col(spec.time_field).alias("event_time_ms"),
                 (~F.startswith("run", F.lit(STOPPED))).alias("restarted"),
             )

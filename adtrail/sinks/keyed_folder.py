@@ -5,6 +5,7 @@ Plain Parquet has no upsert, so the table is stored merge-on-read::
     <root>/batches/run=<run>/batch=<n>/   every message of one micro-batch:
                                           record columns for accepted rows,
                                           payload for rejected ones, and status
+    <root>/figures/run=<run>/batch=<n>/   its messages by status and times of receipt
 
 plus an optional *base*: an existing keyed table (any Parquet path) whose
 rows count as written before every batch. A micro-batch write costs the
@@ -18,6 +19,7 @@ stream's checkpoint is reset, and a new run keeps the old batches.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,8 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtrail.functions import wire
 from adtrail.operators import keyed
 from adtrail.schemas import ACCEPTED, RecordSpec
+from adtrail.sinks.batch_log import BatchLog
 
 ARRIVAL_FIELDS = [
     T.StructField("topic", T.StringType()),
@@ -53,6 +57,7 @@ class KeyedFolder:
         self.root = root.rstrip("/")
         self.spec = spec
         self.base = base
+        self.batch_log = BatchLog(spark, f"{self.root}/figures")
 
     @property
     def batch_schema(self) -> T.StructType:
@@ -73,12 +78,13 @@ class KeyedFolder:
         Rewriting the same batch replaces it, so a replay changes nothing.
         """
         cols = [f.name for f in self.batch_schema.fields] + ["payload", "status"]
-        rows.select(*cols).write.mode("overwrite").parquet(self.batch_path(run, batch_id))
+        self.batch_log.write_observed(rows.select(*cols), self.batch_path(run, batch_id), run, batch_id)
 
     def write_batches(self, rows: DataFrame) -> None:
-        """Add many batches at once: ``rows`` as for :meth:`write_batch`, with their ``run`` and ``batch``."""
+        """Add many new batches at once: ``rows`` as for :meth:`write_batch`, with their ``run`` and ``batch``."""
         cols = self.stored_schema.fieldNames()
         rows.select(*cols).repartition("run", "batch").write.mode("append").partitionBy("run", "batch").parquet(f"{self.root}/batches")
+        self.batch_log.add(self._stored().join(self.batch_log.read(), ["run", "batch"], "left_anti"))
 
     def _stored(self) -> DataFrame:
         try:
@@ -101,6 +107,23 @@ class KeyedFolder:
         ok = self._stored().where(F.col("status").isin(*ACCEPTED))
         return ok.select(*[f.name for f in self.batch_schema.fields], *extra)
 
+    def recent(self, retention: dt.timedelta, as_of: dt.datetime | None = None) -> DataFrame:
+        """Accepted rows received within ``retention`` before ``as_of``, by default the newest message's time of receipt.
+
+        Only the folders of batches that received something in that time are listed and read, so the answer costs the
+        same however long the table has been fed. A batch counts once it is complete. Versions of a key that were folded
+        away by :meth:`compact` are gone.
+        """
+        until = wire.epoch_micros(as_of) if as_of else self.batch_log.read().agg(F.max("last_received_us")).first()[0]
+        after = (until or 0) - retention // dt.timedelta(microseconds=1)
+        found = self.batch_log.received_between(after, until) if until is not None else []
+        if not found:
+            return self.spark.createDataFrame([], self.batch_schema)
+        stored = self.spark.read.schema(self.stored_schema).option("basePath", f"{self.root}/batches")
+        rows = stored.parquet(*[self.batch_path(*batch) for batch in found]).where(F.col("status").isin(*ACCEPTED))
+        received = (F.col("timestamp") > F.timestamp_micros(F.lit(after))) & (F.col("timestamp") <= F.timestamp_micros(F.lit(until)))
+        return rows.where(received).select(*self.batch_schema.fieldNames())
+
     def quarantined(self) -> DataFrame:
         """Every rejected message written so far, with its status."""
         bad = self._stored().where(~F.col("status").isin(*ACCEPTED))
@@ -129,6 +152,5 @@ class KeyedFolder:
         newest = newest.withColumn("payload", F.lit(None).cast("string"))
         rejected = self._stored().where(~F.col("status").isin(*ACCEPTED)).select(*newest.columns)
         table = KeyedFolder(self.spark, path, self.spec, base=self.base)
-        folded = table.batch_path(f"compacted-{uuid.uuid4().hex}", 0)
-        newest.unionByName(rejected).write.mode("errorifexists").parquet(folded)
+        table.write_batch(newest.unionByName(rejected), f"compacted-{uuid.uuid4().hex}", 0)
         return table

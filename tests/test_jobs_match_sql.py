@@ -6,7 +6,7 @@ repeated rows, repeated keys) when it is present.
 
 import pytest
 
-from adtrail.plans import catalog, ingest, logs, model, publish, recovery, reports, spending, streams, wire_sql
+from adtrail.plans import catalog, ingest, live, logs, model, publish, recovery, reports, spending, streams, wire_sql
 from tests.oracle import duck, frames_equal
 
 CASES = {
@@ -53,6 +53,9 @@ CASES = {
     "rejected_messages_by_hour": (logs.rejected_messages_by_hour, logs.REJECTED_MESSAGES_BY_HOUR_SQL),
     "invalid_cost_impressions": (logs.invalid_cost_impressions, logs.INVALID_COST_IMPRESSIONS_SQL),
     "clicks_per_request": (logs.clicks_per_request, logs.CLICKS_PER_REQUEST_SQL),
+    "recent_live_impressions": (live.recent_live_impressions, logs.RECENT_IMPRESSIONS_SQL),
+    "ingestion_audit": (live.ingestion_audit, live.INGESTION_AUDIT_SQL),
+    "merge_bucketed_impressions": (live.merge_bucketed_impressions, ingest.UPSERTED_IMPRESSION_STORE_SQL),
     "recent_impressions": (logs.recent_impressions, logs.RECENT_IMPRESSIONS_SQL),
     "impression_request_history": (logs.impression_request_history, logs.IMPRESSION_REQUEST_HISTORY_SQL),
     "order_sensitive_requests": (logs.order_sensitive_requests, logs.ORDER_SENSITIVE_REQUESTS_SQL),
