@@ -106,15 +106,17 @@ def _counted(docs: DataFrame, pick) -> DataFrame:
 
 
 def unrepeated(segments: list[tuple[list[bytes], int]], size: int) -> list[list[int]]:
-    """For each distinct segment (words, times found), its windows that occur nowhere else, by matching statistics.
+    """For each distinct segment (words, times found), its windows that occur nowhere else.
 
-    Only segments found once can have any, so the automaton holds these, and all segments are streamed through it.
+    All segments are streamed through the automaton that holds them; each window's matching statistics lead to the one
+    state that stands for its words, where its occurrences are added up.
     """
-    automaton, counts = SuffixAutomaton(words for words, times in segments if times == 1), Counter()
-    for words, times in segments if len(automaton.length) > 1 else ():
-        for _, state in automaton.runs(words, size):
+    automaton, counts = SuffixAutomaton(words for words, _ in segments), Counter()
+    found = [list(automaton.runs(words, size)) for words, _ in segments]
+    for runs, (_, times) in zip(found, segments, strict=True):
+        for _, state in runs:
             counts[state] += times
-    return [[at for at, state in automaton.runs(words, size) if counts[state] == 1] if times == 1 else [] for words, times in segments]
+    return [[at for at, state in runs if counts[state] == 1] for runs in found]
 
 
 def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
@@ -138,12 +140,10 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     repeated = HashFilter(_counted(rows, candidates))
 
-    def runs(texts: list[bytes | None], chosen: HashFilter | None = None) -> tuple[np.ndarray, ...]:
+    def runs(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
         """Neighbouring repeated windows with one anchor: their text, anchor, first word in it, number, and content hash."""
         found = TextWindows(texts, window, anchor)
         hit = anchors.has(found.anchors) & repeated.has(found.hashes)
-        if chosen:
-            hit &= chosen.has(found.anchors)
         starts, owners = found.starts[hit], found.anchors[hit]
         text = np.searchsorted(found.first, starts, side="right") - 1
         new = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(owners, prepend=_NONE) != 0) | (np.diff(text, prepend=-1) != 0))
@@ -160,18 +160,18 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     keyed = rows.select(F.struct("id", F.xxhash64("text").alias("h")).alias("id"), "text")
     schema = T.StructType([kind]).add("h", "long").add("anchor", "long").add("start", "integer").add("n", "integer").add("content", "long")
     found = written(keyed.mapInArrow(places, schema), "repeated-passages")
-    once = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("times")).where("times = 1")
-    doubtful = HashFilter(written(once.select(F.col("anchor").alias("hash")).distinct(), "doubtful-anchors"))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            text, owners, starts, sizes, content = runs(texts, doubtful)
-            held, words, out = -1, [], []
-            for t, start, n in zip(text.tolist(), starts.tolist(), sizes.tolist(), strict=True):
+            held, words, out = -1, [], Counter()
+            for t, owner, start, n, content in zip(*(c.tolist() for c in runs(texts)), strict=True):
                 if t != held:
                     held, words = t, texts[t].split()
-                out.append(b" ".join(words[start : start + n + window - 1]))
-            yield pa.record_batch([pa.array(owners), pa.array(content), pa.array(out, pa.binary())], ["anchor", "content", "segment"])
+                out[owner, content, b" ".join(words[start : start + n + window - 1])] += 1
+            if out:
+                columns = [*zip(*out, strict=True), list(out.values())]
+                types = [pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["anchor", "content", "segment", "times"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def checked(owner: int, group: list[tuple[int, bytes, int]]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +191,8 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
         if group:
             yield from checked(owner, group)
 
-    shards = rows.mapInArrow(segments, "anchor long, content long, segment binary")
-    shards = shards.groupBy("anchor", "content", "segment").agg(F.count(F.lit(1)).alias("times"))
+    shards = rows.mapInArrow(segments, "anchor long, content long, segment binary, times long")
+    shards = shards.groupBy("anchor", "content", "segment").agg(F.sum("times").alias("times"))
     shards = shards.repartition("anchor").sortWithinPartitions("anchor")
     single = written(shards.mapInArrow(confirm, "anchor long, content long, single array<int>"), "single-windows")
     spans = (

@@ -21,6 +21,8 @@ EDGE = VOCABULARY
 SMOOTHING = 20.0
 _BITS = 17
 _COUNTED_TOKENS = 2_000_000
+#: Pairs of neighbouring tokens whose loss difference is sent to every task; of a larger model, the most frequent ones are.
+SENT_PAIRS = 2_000_000
 
 
 def bigrams(tokens: bytes) -> np.ndarray:
@@ -58,7 +60,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def loss_differences(counts: DataFrame) -> DataFrame:
-    """``pair, difference``: how many more nats a token costs the target model than the background model, given the one before.
+    """``pair, background, difference``: how many more nats a token costs the target model than the background model, given the one before.
 
     Both models are bigram models with the same vocabulary and smoothing: the counts after a token, filled up with
     SMOOTHING pseudo-counts that follow the tokens' own frequencies, every id of the vocabulary having at least one.
@@ -73,16 +75,33 @@ def loss_differences(counts: DataFrame) -> DataFrame:
         return -F.log((F.col(model) + SMOOTHING * frequency) / (F.col(f"{model}_after") + SMOOTHING))
 
     joined = pairs.join(after, "before").join(own, "token")
-    return joined.select("pair", (loss("target") - loss("background")).alias("difference"))
+    return joined.select("pair", "background", (loss("target") - loss("background")).alias("difference"))
 
 
-def cross_entropy_differences(docs: DataFrame, is_target: Column, id_column: str = "doc_id", text_column: str = "text", vocabulary: str | None = None) -> DataFrame:
+def differences_of(found: DataFrame, model: DataFrame, sent: int) -> DataFrame:
+    """``found`` (id, pair, n) with each pair's ``difference`` from ``model``, which has every pair once with its ``background`` count.
+
+    No more than ``sent`` pairs are broadcast. A model with more is divided: fewer than ``sent`` pairs can each make up more
+    than one in ``sent`` of all occurrences. These meet the model where they are; only rare pairs are shuffled.
+    """
+    size = model.agg(F.count(F.lit(1)).alias("pairs"), F.sum("background").alias("occurrences")).first()
+    if size["pairs"] <= sent:
+        return found.join(F.broadcast(model.select("pair", "difference")), "pair")
+    often = F.col("background") * sent > F.lit(size["occurrences"])
+    frequent, rare = (model.where(x).select("pair", "difference") for x in (often, ~often))
+    rest = found.join(F.broadcast(frequent.select("pair")), "pair", "left_anti").join(rare, "pair")
+    return found.join(F.broadcast(frequent), "pair").unionByName(rest)
+
+
+def cross_entropy_differences(
+    docs: DataFrame, is_target: Column, id_column: str = "doc_id", text_column: str = "text", vocabulary: str | None = None, sent: int = SENT_PAIRS
+) -> DataFrame:
     """``id, n_tokens, score``: mean loss per token under a model of the target rows less that under one of all rows.
 
     The lower the score, the more a text resembles the target (rows for which ``is_target`` holds). Null and empty
     texts are scored by their end alone; rows that share an id are scored together; without target rows every score
-    tells how unusual a text is. Tokens are counted over the whole corpus. Occurrences meet the model in a join, which
-    shuffles nothing as long as the model passes the broadcast's size check.
+    tells how unusual a text is. Tokens are counted over the whole corpus. At most ``sent`` entries of the model go to
+    every task; occurrences of the others are shuffled.
     """
     words = read_vocabulary(vocabulary)
 
@@ -104,7 +123,7 @@ def cross_entropy_differences(docs: DataFrame, is_target: Column, id_column: str
 
     found = tokens.select("id", "tokens").mapInArrow(_occurrences, T.StructType([kind, T.StructField("pair", T.LongType()), T.StructField("n", T.LongType())]))
     return (
-        found.join(sized_broadcast(model), "pair")
+        differences_of(found, model, sent)
         .groupBy("id")
         .agg((F.sum("n") - 1).alias("n_tokens"), (F.sum(F.col("n") * F.col("difference")) / F.sum("n")).alias("score"))
     )

@@ -100,6 +100,9 @@ def test_scores_are_loss_differences_of_two_bigram_models(spark, tokenizer):
     good, all_ = model(target), model(pairs)
     want = {i: sum(good(*p) - all_(*p) for p in own) / len(own) for i, own in pairs.items()}
     found = selection.cross_entropy_differences(docs, F.col("doc_id") % 3 == 0).collect()
+    # a model that is too large to send whole gives the same scores
+    divided = {r["id"]: r["score"] for r in selection.cross_entropy_differences(docs, F.col("doc_id") % 3 == 0, sent=20).collect()}
+    assert divided == pytest.approx({r["id"]: r["score"] for r in found})
     assert {r["id"]: r["n_tokens"] for r in found} == {i: len(p) - 1 for i, p in pairs.items()}
     assert {r["id"]: r["score"] for r in found} == pytest.approx(want, abs=1e-9)
     assert selection.cross_entropy_differences(docs.limit(0), F.lit(True)).count() == 0
