@@ -142,8 +142,10 @@ def asof_join(
     ``left_id`` names columns unique per left row; every left row appears
     exactly once in the output. Keys with more than ``hot_key_rows`` rows on
     either side use the block decomposition; the rest join directly, so no
-    left row ever meets more than ``hot_key_rows`` candidates. Both inputs,
-    narrowed, and the hot keys are written to the checkpoint folder once.
+    left row ever meets more than ``hot_key_rows`` candidates. ``left`` and the
+    hot keys are written to the checkpoint folder once. ``right`` is read anew
+    for each step, best from files: its hot rows stay in the tasks that read
+    them until each task has reduced them to the best of every block.
     """
     left_id = list(left_id)
     rank = F.struct(F.col(right_time), *[F.col(c) for c in right_tiebreak])
@@ -151,22 +153,21 @@ def asof_join(
 
     ensure_checkpoint_dir(left.sparkSession)
     left = left.checkpoint()
-    needed = dict.fromkeys([key, right_time, *right_tiebreak, *right_values])
-    relevant = right.select(*needed).join(sized_broadcast(left.select(key).distinct()), key, "left_semi").checkpoint()
-    crowded = [df.groupBy(key).count().where(F.col("count") > hot_key_rows).select(key) for df in (left, relevant)]
+    right = right.select(*dict.fromkeys([key, right_time, *right_tiebreak, *right_values]))
+    crowded = [df.groupBy(key).count().where(F.col("count") > hot_key_rows).select(key) for df in (left, right)]
     hot = sized_broadcast(crowded[0].union(crowded[1]).distinct().checkpoint())
     direct = _direct_matches(
-        left.join(hot, key, "left_anti"), relevant.join(hot, key, "left_anti"),
+        left.join(hot, key, "left_anti"), right.join(hot, key, "left_anti"),
         key, left_id, left_time, right_time, lookback, rank, payload,
     )
     blocks = _block_matches(
-        left.join(hot, key, "left_semi"), relevant.join(hot, key, "left_semi"),
+        left.join(hot, key, "left_semi"), right.join(hot, key, "left_semi"),
         key, left_id, left_time, right_time, lookback, rank, payload, base,
     )
     far = SAFE_TIME - lookback - 1
     extreme = _direct_matches(
         left.join(hot, key, "left_semi").where(~_within(left_time, far)),
-        relevant.join(hot, key, "left_semi").where(~_within(right_time, far - lookback)),
+        right.join(hot, key, "left_semi").where(~_within(right_time, far - lookback)),
         key, left_id, left_time, right_time, lookback, rank, payload,
     )
     matched = direct.unionByName(blocks).unionByName(extreme).groupBy(*left_id).agg(F.max_by("_payload", "_rank").alias("_payload"))

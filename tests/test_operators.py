@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from adtrail import session
 from adtrail.operators import asof, history, ranges
 from adtrail.operators import logs as log_ops
 
@@ -27,6 +28,28 @@ def test_asof_join_matches_brute_force(spark):
             assert got[cid] == (max(cands) if cands else (None, None)), (base, key, c)
 
 
+def test_asof_join_never_gathers_a_hot_key_in_one_task(spark, monkeypatch):
+    # too many keys to broadcast, and one that owns half of all right rows
+    right = spark.range(0, 4000, 1, 8).selectExpr("if(id % 2 = 0, 'hot', concat('r', id)) AS k", "id AS t")
+    left = spark.range(0, 4000, 1, 8).selectExpr("if(id % 100 = 0, 'hot', concat('r', id)) AS k", "id AS c")
+    most, matches = [], asof._block_matches
+
+    def watched(left, right, *rest):
+        most.append(right.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return matches(left, right, *rest)
+
+    monkeypatch.setattr(asof, "_block_matches", watched)
+    monkeypatch.setattr(asof, "sized_broadcast", lambda df: session.sized_broadcast(df, max_rows=100))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = asof.asof_join(left, right, "k", ["c"], "c", "t", 50, ["t"]).where("t = c").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == 40 + 2000
+    assert most == [250]
+
+
 def test_offset_gaps_matches_brute_force(spark):
     rng = random.Random(3)
     rows = []
