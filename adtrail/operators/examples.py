@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.operators.running import known_before
+from adtrail.operators.running import with_known_before
 from adtrail.schemas import ARRIVAL_ORDER
 from adtrail.session import ensure_checkpoint_dir
 
@@ -21,23 +21,23 @@ def click_examples(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     position once.
     """
     ensure_checkpoint_dir(impressions.sparkSession)
-    impressions, clicks = impressions.checkpoint(), clicks.select("request_id", "timestamp").checkpoint()
-
-    shown = impressions.select(
-        "request_id", "timestamp", F.lit(1).alias("request_impressions"), F.struct(*ARRIVAL_ORDER, "ad_id", "app_id").alias("owner")
-    )
-    requests = known_before(shown.unionByName(clicks, allowMissingColumns=True), ["request_id"], ["request_impressions"], ["owner"])
-    owned = clicks.join(requests, ["request_id", "timestamp"]).where(F.col("owner").isNotNull())
-    owned = owned.select("timestamp", *(F.col(f"owner.{c}").alias(c) for c in ("partition", "offset", "ad_id", "app_id"))).checkpoint()
-
-    examples = impressions.join(requests.drop("owner"), ["request_id", "timestamp"])
+    # a click has no position here
+    events = impressions.unionByName(clicks.select("request_id", "timestamp"), allowMissingColumns=True).checkpoint()
+    shown = F.col("partition").isNotNull()
+    owner = F.when(shown, F.struct(*ARRIVAL_ORDER, "ad_id", "app_id"))
+    events = events.withColumns({"request_impressions": shown.cast("int"), "owner": owner})
+    requests = with_known_before(events, ["request_id"], ["request_impressions"], ["owner"])
+    requests = requests.withColumn("owner", F.when(~shown, F.col("owner"))).checkpoint()
+    owned = requests.where(F.col("owner").isNotNull()).select("timestamp", "owner")
+
+    examples = requests.where(shown).drop("owner")
     for kind in ("ad", "app"):
         key, seen, clicked = f"{kind}_id", f"{kind}_impressions", f"{kind}_clicks"
-        events = impressions.select(key, "timestamp", F.lit(1).alias(seen), F.lit(0).alias(clicked)).unionByName(
-            owned.select(key, "timestamp", F.lit(0).alias(seen), F.lit(1).alias(clicked))
-        )
-        examples = examples.join(known_before(events, [key], [seen, clicked]), [key, "timestamp"])
-    labels = owned.select("partition", "offset").distinct().withColumn("clicked", F.lit(True))
+        clicks_of = owned.select(F.col(f"owner.{key}").alias(key), "timestamp", F.lit(0).alias(seen), F.lit(1).alias(clicked))
+        views = requests.where(shown).select(key, "timestamp", F.lit(1).alias(seen), F.lit(0).alias(clicked))
+        rows = examples.withColumns({seen: F.lit(1), clicked: F.lit(0)}).unionByName(clicks_of, allowMissingColumns=True)
+        examples = with_known_before(rows, [key], [seen, clicked], events=views.unionByName(clicks_of)).where(shown)
+    labels = owned.select("owner.partition", "owner.offset").distinct().withColumn("clicked", F.lit(True))
     return examples.join(labels, ["partition", "offset"], "left").select(
         "partition", "offset", "request_id", "ad_id", "app_id", "advertiser_cost", "impression_time",
         "request_impressions", "ad_impressions", "app_impressions", "ad_clicks", "app_clicks",

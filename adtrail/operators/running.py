@@ -43,3 +43,38 @@ def known_before(
         *((F.coalesce(F.col(c), none) + F.coalesce(F.col(f"_{c}"), none)).alias(c) for c in sums),
         *(F.greatest(c, f"_{c}").alias(c) for c in greatest),
     )
+
+
+def with_known_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    sums: Sequence[str] = (),
+    greatest: Sequence[str] = (),
+    time: str = "timestamp",
+    events: DataFrame | None = None,
+) -> DataFrame:
+    """``rows`` with each named column replaced by its total over the key's strictly earlier rows.
+
+    As :func:`known_before`, but every row keeps its other columns, so none has to be looked up again: rows are shuffled
+    once, and only the totals of minutes besides. ``events`` are the same rows with no more than keys, time and named
+    columns, where they can be read at less cost.
+    """
+    keys = list(keys)
+    totals = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(greatest, F.max)}
+    micros = F.unix_micros(F.col(time))
+    block = micros - F.pmod(micros, F.lit(BLOCK_MICROS))
+    blocks = (rows if events is None else events).groupBy(*keys, block.alias("_block")).agg(*(total(c).alias(c) for c, total in totals.items()))
+
+    across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(
+        *keys, "_block", F.count(F.lit(1)).over(across).alias("_minutes"), *(total(c).over(across).alias(f"_{c}") for c, total in totals.items())
+    )
+    within = Window.partitionBy(*keys, "_block").orderBy("_micros").rangeBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumns({"_block": block, "_micros": micros})
+    inside = placed.withColumns({c: total(c).over(within) for c, total in totals.items()})
+
+    none = F.lit(0)
+    # nothing is carried into a key's first minute
+    found = inside.join(carried.where("_minutes > 0"), [*keys, "_block"], "left")
+    found = found.withColumns({c: F.coalesce(F.col(c), none) + F.coalesce(F.col(f"_{c}"), none) for c in sums})
+    return found.withColumns({c: F.greatest(c, f"_{c}") for c in greatest}).select(*rows.columns)

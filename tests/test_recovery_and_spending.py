@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from adtrail.operators import billing, repair, running
+from adtrail.operators import billing, examples, repair, running
 from adtrail.schemas import ENVELOPE, IMPRESSIONS
 from adtrail.sinks.keyed_folder import KeyedFolder
 from adtrail.sources import logs
@@ -84,6 +84,34 @@ def test_totals_count_strictly_earlier_events_only(spark, monkeypatch):
     assert got == want
 
 
+def test_rows_keep_their_columns_beside_what_was_known(spark, monkeypatch):
+    monkeypatch.setattr(running, "BLOCK_MICROS", 5_000_000)
+    rng = random.Random(4)
+    events = [(i, rng.choice("aab"), START + dt.timedelta(seconds=rng.randrange(-20, 20)), rng.randrange(5)) for i in range(200)]
+    rows = spark.createDataFrame(events, "id int, k string, timestamp timestamp, n int").withColumn("top", F.struct("n"))
+    found = running.with_known_before(rows, ["k"], ["n"], ["top"])
+    assert found.columns == rows.columns
+    want = {}
+    for i, key, time, _ in events:
+        before = [n for _, k, t, n in events if k == key and t < time]
+        want[i] = (sum(before), max(before, default=None))
+    assert {r["id"]: (r["n"], r["top"] and r["top"]["n"]) for r in found.collect()} == want
+
+
+def test_training_examples_are_shuffled_once_per_history(spark):
+    shown = spark.createDataFrame(
+        [(0, i, START + dt.timedelta(seconds=i), "Req-1", "Ad-1", "App-1", 0.5, 7) for i in range(3)],
+        "partition int, offset long, timestamp timestamp, request_id string, ad_id string, app_id string, advertiser_cost double, impression_time long",
+    )
+    clicks = shown.where("offset = 1").select("partition", "offset", "timestamp", "request_id")
+    found = examples.click_examples(shown, clicks)
+    # by ad, by app and by position; what else moves are totals and clicks
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 12
+    got = found.orderBy("offset").select("request_impressions", "ad_impressions", "app_impressions", "ad_clicks", "app_clicks", "clicked").collect()
+    assert [tuple(r) for r in got] == [(0, 0, 0, 0, 0, True), (1, 1, 1, 0, 0, False), (2, 2, 2, 1, 1, False)]
+
+
 def test_a_repeated_click_does_not_extend_the_interval(spark):
     clicks = [(0, 0, 100), (0, 1, 109), (0, 2, 110), (0, 3, 119), (0, 4, 110), (0, 5, 2**63 - 1), (0, 6, -(2**63))]
     rows = [(p, o, "Req-1", t, "Ad-1", t, START + dt.timedelta(seconds=o)) for p, o, t in clicks] + [(1, 0, "Req-1", 5, None, None, START)]
