@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,17 +77,22 @@ def export_table_changes(spark: SparkSession, folder: str, path: str | None = No
     """Export only the impressions and clicks that merging both logs into the stored tables changed: ``kind, line``.
 
     Receivers have the stored tables from an earlier export. Each table's changes go to a folder of their own under
-    ``path``, in files of at most so many lines.
+    ``path``, in files of at most so many lines. Both tables are exported at the same time, so that executors work on one
+    while the other's many small files are moved into place.
     """
-    path, parts = (path or work_path(spark, "export-changes")).rstrip("/"), []
-    for spec, kind, lines in ((IMPRESSIONS, "impressions", impression_lines), (CLICKS, "clicks", click_lines)):
+    path = (path or work_path(spark, "export-changes")).rstrip("/")
+
+    def export(spec: RecordSpec, kind: str, lines: int) -> DataFrame:
         table = VersionedTable(spark, f"{path}/{kind}-table")
         exporter = exports.ChangeExporter(table, spec, f"{path}/{kind}")
         exporter.mark(table.replace(inputs.store(spark, folder, spec)))
         table.replace(keyed.upsert(table.read(), inputs.accepted(spark, folder, spec), spec))
         found = messages.read_text_lines(spark, exporter.export(lines))
-        parts.append(found.select(F.lit(kind).alias("kind"), "line"))
-    return parts[0].unionByName(parts[1])
+        return found.select(F.lit(kind).alias("kind"), "line")
+
+    with ThreadPoolExecutor(2) as pool:
+        parts = pool.map(export, (IMPRESSIONS, CLICKS), ("impressions", "clicks"), (impression_lines, click_lines))
+        return next(parts).unionByName(next(parts))
 
 
 def reingest_published_impressions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """Publishing and exporting keyed tables, checked against a plain Python encoder."""
 
+import threading
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from adtrail.functions.doubles import java_double_string
 from adtrail.plans import publish
-from adtrail.schemas import IMPRESSIONS
-from adtrail.sinks import messages
+from adtrail.plans.inputs import LOG_OF, STORE_OF
+from adtrail.schemas import CLICKS, IMPRESSIONS
+from adtrail.sinks import exports, messages
+from adtrail.sources import logs
+from tests.helpers import make_log
 
 
 def _python_line(row):
@@ -76,3 +81,19 @@ def test_recent_impressions_window(spark, small):
         if as_of - retention < r["timestamp"].astimezone(dt.timezone.utc) <= as_of
     )
     assert got == want and got
+
+
+def test_changes_of_both_tables_are_exported_at_the_same_time(spark, tmp_path, monkeypatch):
+    shown, clicked = "Req-1\tAd-1\tTea\t0.5\tApp-1\tMaps\t7", "Req-1\t9"
+    for spec, payload in ((IMPRESSIONS, shown), (CLICKS, clicked)):
+        make_log(spark, [payload], spec.topic).write.parquet(logs.table_path(str(tmp_path), LOG_OF[spec.name]))
+        spark.createDataFrame([], spec.table_schema).write.parquet(logs.table_path(str(tmp_path), STORE_OF[spec.name]))
+    both, export = threading.Barrier(2, timeout=30), exports.ChangeExporter.export
+
+    def meet(self, max_lines):
+        both.wait()
+        return export(self, max_lines)
+
+    monkeypatch.setattr(exports.ChangeExporter, "export", meet)
+    found = publish.export_table_changes(spark, str(tmp_path)).collect()
+    assert sorted(found) == [("clicks", clicked), ("impressions", shown)]
