@@ -1,4 +1,4 @@
-"""Byte-pair encoding and decoding of whole texts: merges run for many words at once, in numpy."""
+"""Byte-pair encoding and decoding of whole texts."""
 
 from __future__ import annotations
 
@@ -14,80 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from adtrail.llm.merges import WordMerger
 from adtrail.llm.tables import read_table
 from adtrail.llm.tokens import lean, read_vocabulary, text_slices
 
 #: Pieces of text that a task remembers; it starts afresh beyond that.
 REMEMBERED = 150_000
-_NONE = np.iinfo(np.int32).max
-
-
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in a vocabulary: itself where it prints, else the next one from U+0100 on."""
-    prints = [33 <= b < 127 or 161 <= b < 256 and b != 173 for b in range(256)]
-    hidden = iter(range(256, 512))
-    return [chr(b if p else next(hidden)) for b, p in enumerate(prints)]
-
-
-class WordMerger:
-    """Merges the bytes of words into tokens, always the pair first that the vocabulary learnt first."""
-
-    def __init__(self, model: dict) -> None:
-        ids, end = model["vocab"], model["end_of_word_suffix"]
-        letters = byte_letters()
-        self._inner = np.array([ids[c] for c in letters])
-        self._last = np.array([ids[c + end] for c in letters])
-        pairs = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
-        made = np.full(len(ids), -1)
-        made[pairs[:, 2]] = np.arange(len(pairs))
-        if (made[pairs[:, :2]] >= np.arange(len(pairs))[:, None]).any():
-            raise ValueError("the vocabulary uses a token before the merge that makes it")
-        keys = (pairs[:, 0] << 32) + pairs[:, 1]
-        self._rank = np.argsort(keys).astype(np.int32)
-        self._keys, self._merged = keys[self._rank], pairs[:, 2]
-
-    def _ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The rank of the pair that starts at each place; none at the end of a word."""
-        after = np.minimum(at + 1, len(symbols) - 1)
-        keys = (symbols[at] << 32) + symbols[after]
-        place = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        known = (self._keys[place] == keys) & (word[at] == word[after]) & (after > at)
-        return np.where(known, self._rank[place], _NONE)
-
-    def __call__(self, words: list[bytes]) -> list[bytes]:
-        """The token ids of each word, which has a byte at least, as little-endian unsigned 32-bit integers.
-
-        All words' symbols lie in one flat array. A round finds each word's lowest rank, merges every such pair of it,
-        and looks up only the pairs that the merged symbols form with their neighbours.
-        """
-        sizes, data = np.array([len(w) for w in words], np.int64), np.frombuffer(b"".join(words), np.uint8)
-        symbols, ends = self._inner[data], np.cumsum(sizes) - 1
-        symbols[ends] = self._last[data[ends]]
-        word = np.repeat(np.arange(len(words)), sizes)
-        rank = self._ranks(symbols, word, np.arange(len(symbols)))
-        done: list[tuple[np.ndarray, np.ndarray]] = []
-        while len(symbols):
-            first = np.flatnonzero(np.diff(word, prepend=-1))
-            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(word)))
-            open_ = best < _NONE
-            done.append((word[~open_], symbols[~open_]))
-            symbols, word, rank, best = symbols[open_], word[open_], rank[open_], best[open_]
-            hit = np.flatnonzero(rank == best)
-            # pairs that overlap, as in "aaa", are taken from the left
-            starts = np.maximum.accumulate(np.where(np.diff(hit, prepend=-2) > 1, hit, 0))
-            hit = hit[(hit - starts) % 2 == 0]
-            symbols[hit] = self._merged[rank[hit]]
-            keep = np.ones(len(symbols), bool)
-            keep[hit + 1] = False
-            symbols, word, rank = symbols[keep], word[keep], rank[keep]
-            made = hit - np.arange(len(hit))
-            near = np.concatenate([made[made > 0] - 1, made])
-            rank[near] = self._ranks(symbols, word, near)
-        owner, ids = (np.concatenate(part) for part in zip(*done, strict=True)) if done else (word, symbols)
-        order = np.argsort(owner, kind="stable")
-        stops = (np.cumsum(np.bincount(owner, minlength=len(words))) * 4).tolist()
-        packed = ids[order].astype("<u4").tobytes()
-        return [packed[a:b] for a, b in zip([0, *stops], stops, strict=False)]
 
 
 class BytePairEncoder:

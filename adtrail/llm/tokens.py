@@ -8,8 +8,8 @@ pieces in order, and a piece seen before costs one dictionary lookup.
 from __future__ import annotations
 
 import ctypes
+import json
 import os
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from adtrail.llm.merges import WordMerger
+
 #: Bytes of memory that a task spends on pieces it has met; it starts afresh beyond that.
 REMEMBERED_BYTES = 150_000_000
 #: What a remembered piece takes besides its own bytes and ids.
@@ -29,7 +31,10 @@ SLICE_BYTES = 1_000_000
 
 SEPARATOR = "<|endoftext|>"
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-_TRAILING = re.compile(rb"(?<=[a-z])[.,]$")
+#: Latin, Greek and Cyrillic letters come before this; which later characters are letters depends on the Unicode version.
+_LETTERS_END = "\u0500"
+#: ASCII punctuation but for what special tokens are made of.
+_PUNCTUATION = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -52,36 +57,34 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._separator = self._tokenizer.token_to_id(SEPARATOR)
-        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
-        self._ends_word[[i for word, i in self._tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
+        self._merge = WordMerger(json.loads(vocabulary)["model"])
         self._pieces: dict[bytes, bytes] = {}
         self._size = 0
 
-    def _is_word(self, text: str) -> bool:
-        """Whether a piece stays letters alone; outside ASCII, normalisation may part a letter from its mark."""
-        return text.isalpha() and (text.isascii() or self._tokenizer.normalizer.normalize_str(text).isalpha())
-
-    def _learn(self, stems: list[bytes]) -> None:
-        """Encode new pieces in few calls.
+    def _words(self, texts: list[str]) -> dict[int, bytes]:
+        """The pieces that are one word to the tokenizer, by their place, as it normalises them.
 
-        A piece of letters alone is one word to the tokenizer, whose last id carries the end-of-word mark, so such
-        pieces are encoded as one text and told apart by that mark. The others are told apart by a separator token.
+        These are letters of the scripts before ``_LETTERS_END``. Outside ASCII, normalisation may part a letter from its mark.
         """
+        letters = [i for i, text in enumerate(texts) if text.isalpha()]
+        found = {i: texts[i] for i in letters if texts[i].isascii()}
+        if marked := [i for i in letters if i not in found]:
+            normal = self._tokenizer.normalizer.normalize_str(" ".join([texts[i] for i in marked])).split(" ")
+            found |= {i: t for i, t in zip(marked, normal, strict=True) if t.isalpha() and max(t) < _LETTERS_END}
+        return {i: text.encode() for i, text in found.items()}
+
+    def _learn(self, stems: list[bytes]) -> None:
+        """Encode new pieces in few calls: words by their merges, the others as one text, told apart by a separator token."""
         texts = [s.decode("utf-8", "replace") for s in stems]
-        letters, others = [], []
-        for piece in zip(stems, texts, strict=True):
-            if "<|" not in piece[1]:
-                (letters if self._is_word(piece[1]) else others).append(piece)
-        if letters:
-            ids = self._ids(" ".join(t for _, t in letters))
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            if len(ends) == len(letters):
-                self._remember(letters, ids, ends, 0)
-            else:  # letters that the tokenizer doesn't know as such
-                others += letters
+        if words := self._words(texts):
+            self._pieces.update(zip([stems[i] for i in words], self._merge(list(words.values())), strict=True))
+        others = [i for i, text in enumerate(texts) if i not in words and "<|" not in text]
         if others:
-            ids = self._ids(f" {SEPARATOR} ".join(t for _, t in others) + f" {SEPARATOR}")
-            self._remember(others, ids, np.flatnonzero(ids == self._separator) + 1, 1)
+            ids = self._ids(f" {SEPARATOR} ".join([texts[i] for i in others]) + f" {SEPARATOR}")
+            data, start = ids.tobytes(), 0
+            for i, end in zip(others, (np.flatnonzero(ids == self._separator) * 4).tolist(), strict=True):
+                self._pieces[stems[i]] = data[start:end]
+                start = end + 4
         for s, t in zip(stems, texts, strict=True):
             if "<|" in t:
                 self._pieces[s] = self._ids(t).tobytes()
@@ -89,12 +92,6 @@ class TextEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _remember(self, pieces: list[tuple[bytes, str]], ids: np.ndarray, ends: np.ndarray, mark: int) -> None:
-        """Piece i has the ids up to ``ends[i]``, less ``mark`` ids that only end it."""
-        data, stops = ids.tobytes(), (ends * 4).tolist()
-        for (piece, _), a, b in zip(pieces, [0, *stops[:-1]], stops, strict=True):
-            self._pieces[piece] = data[a : b - 4 * mark]
-
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text; a null or blank text has none."""
         if self._size > REMEMBERED_BYTES:
@@ -104,12 +101,14 @@ class TextEncoder:
         split = [(t or b"").split() for t in texts]
         new = set().union(*split).difference(known)
         if new:
-            # lower case and a full stop or comma after a letter don't change the ids of what stands before them
-            parts = {p: (stem := _TRAILING.sub(b"", low := p.lower()), low[len(stem) :]) for p in new}
-            self._learn([s for s in {x for pair in parts.values() for x in pair if x} if s not in known])
-            self._size += sum(5 * len(p) + _PIECE_BYTES for p in new)
-            for piece, (stem, rest) in parts.items():
-                known[piece] = known[stem] + known[rest] if rest else known[stem]
+            # lower case and punctuation after a letter don't change the ids of what stands before them
+            pieces = list(new)
+            lower = [p.lower() for p in pieces]
+            stems = [stem if (stem := p.rstrip(_PUNCTUATION))[-1:].isalpha() else p for p in lower]
+            ends = [p[len(stem) :] for p, stem in zip(lower, stems, strict=True)]
+            self._learn(list({*stems, *ends}.difference(known)))
+            self._size += sum(map(len, pieces)) * 5 + len(pieces) * _PIECE_BYTES
+            known.update((p, known[stem] + known[end]) for p, stem, end in zip(pieces, stems, ends, strict=True))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 

@@ -32,6 +32,16 @@ def test_every_letter_alone_and_in_a_word(tokenizer):
         assert ids == b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_words_are_merged_without_the_tokenizer(tokenizer, monkeypatch):
+    encoder, asked = TextEncoder(read_vocabulary()), []
+    monkeypatch.setattr(encoder, "_ids", lambda text, ids=encoder._ids: asked.append(text) or ids(text))
+    # made up for the test
+    texts = ["Plain words, 'quoted' ones!! and (others)...", "Größe é, naïve&&& weather's end-of-line *** <|endoftext|>, x<|endoftext|>."]
+    want = [b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert encoder.encode([t.encode() for t in texts]) == want
+    assert not any(word in text for text in asked for word in ("plain", "words", "ones", "größe", "naïve"))
+
+
 def test_ids_too_large_for_a_token_file_are_an_error():
     assert narrow(struct.pack("<II", 7, 99), 100).tolist() == [7, 99]
     with pytest.raises(ValueError, match="100"):
