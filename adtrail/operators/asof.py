@@ -28,6 +28,7 @@ clicks of hot keys beyond that are joined directly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -87,6 +88,9 @@ def _floor_div_col(x: Column, d: Column) -> Column:
 # keys go through the block decomposition.
 HOT_KEY_ROWS = 256
 
+# The direct join sorts about this many rows of each side in a task, however large the input.
+TASK_ROWS = 500_000
+
 
 def _within(time: str, bound: int) -> Column:
     return F.col(time).between(1 - bound, bound - 1)
@@ -124,6 +128,14 @@ def _direct_matches(left, right, key, left_id, left_time, right_time, lookback,
     return joined.where(in_window).select(*left_id, "_payload", "_rank")
 
 
+def _dealt(sides: Sequence[DataFrame], key: str, rows: int) -> list[DataFrame]:
+    """Both sides of a join on ``key``, over more tasks than the session's default where ``rows`` ask for them."""
+    tasks = math.ceil(rows / TASK_ROWS)
+    if tasks <= int(sides[0].sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return list(sides)
+    return [df.repartition(tasks, key) for df in sides]
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -145,7 +157,8 @@ def asof_join(
     left row ever meets more than ``hot_key_rows`` candidates. ``left`` and the
     hot keys are written to the checkpoint folder once. ``right`` is read anew
     for each step, best from files: its hot rows stay in the tasks that read
-    them until each task has reduced them to the best of every block.
+    them until each task has reduced them to the best of every block. The other
+    rows are dealt to as many tasks as their number asks for.
     """
     left_id = list(left_id)
     rank = F.struct(F.col(right_time), *[F.col(c) for c in right_tiebreak])
@@ -156,8 +169,9 @@ def asof_join(
     right = right.select(*dict.fromkeys([key, right_time, *right_tiebreak, *right_values]))
     crowded = [df.groupBy(key).count().where(F.col("count") > hot_key_rows).select(key) for df in (left, right)]
     hot = sized_broadcast(crowded[0].union(crowded[1]).distinct().checkpoint())
+    ordinary = [df.join(hot, key, "left_anti") for df in (left, right)]
     direct = _direct_matches(
-        left.join(hot, key, "left_anti"), right.join(hot, key, "left_anti"),
+        *_dealt(ordinary, key, max(left.count(), right.count())),
         key, left_id, left_time, right_time, lookback, rank, payload,
     )
     blocks = _block_matches(

@@ -50,6 +50,22 @@ def test_asof_join_never_gathers_a_hot_key_in_one_task(spark, monkeypatch):
     assert most == [250]
 
 
+def test_asof_join_deals_more_rows_to_more_tasks(spark, monkeypatch):
+    right = spark.range(0, 8000, 1, 8).selectExpr("concat('r', id % 4000) AS k", "id AS t")
+    left = spark.range(0, 4000, 1, 8).selectExpr("concat('r', id) AS k", "id AS c")
+    most, matches = [], asof._direct_matches
+
+    def watched(left, right, *rest):
+        most.append(right.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return matches(left, right, *rest)
+
+    monkeypatch.setattr(asof, "_direct_matches", watched)
+    monkeypatch.setattr(asof, "TASK_ROWS", 200)
+    found = asof.asof_join(left, right, "k", ["c"], "c", "t", 50, ["t"]).where("t = c").count()
+    assert found == 4000
+    assert most[0] < 400
+
+
 def test_offset_gaps_matches_brute_force(spark):
     rng = random.Random(3)
     rows = []
