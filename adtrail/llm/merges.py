@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 _NONE = np.iinfo(np.int32).max
+#: Bytes of words that are merged at a time, so that the arrays stay in the processor's cache.
+SLICE_BYTES = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -40,15 +42,28 @@ class WordMerger:
         return np.where(known, self._rank[place], _NONE)
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
-        """The token ids of each word, which has a byte at least, as little-endian unsigned 32-bit integers.
+        """The token ids of each word, which has a byte at least, as little-endian unsigned 32-bit integers."""
+        ids, counts = self.merged(np.frombuffer(b"".join(words), np.uint8), np.array([len(w) for w in words], np.int64))
+        packed, stops = ids.tobytes(), (np.cumsum(counts) * 4).tolist()
+        return [packed[a:b] for a, b in zip([0, *stops], stops, strict=False)]
+
+    def merged(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words, one after the other, and how many each has. ``data`` are their bytes, ``sizes`` at least 1."""
+        stops = np.cumsum(sizes)
+        cuts = np.flatnonzero(np.diff(stops // SLICE_BYTES, append=-1)) + 1
+        parts = [self._merge_slice(data[(stops[a - 1] if a else 0) : stops[b - 1]], sizes[a:b]) for a, b in zip([0, *cuts], cuts, strict=False)]
+        ids, counts = zip(*parts, strict=True) if parts else ([np.empty(0, "<u4")], [np.empty(0, np.int64)])
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _merge_slice(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a slice of the words.
 
         All words' symbols lie in one flat array. A round finds each word's lowest rank, merges every such pair of it,
         and looks up only the pairs that the merged symbols form with their neighbours.
         """
-        sizes, data = np.array([len(w) for w in words], np.int64), np.frombuffer(b"".join(words), np.uint8)
         symbols, ends = self._inner[data], np.cumsum(sizes) - 1
         symbols[ends] = self._last[data[ends]]
-        word = np.repeat(np.arange(len(words)), sizes)
+        word = np.repeat(np.arange(len(sizes)), sizes)
         rank = self._ranks(symbols, word, np.arange(len(symbols)))
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
@@ -70,6 +85,4 @@ class WordMerger:
             rank[near] = self._ranks(symbols, word, near)
         owner, ids = (np.concatenate(part) for part in zip(*done, strict=True)) if done else (word, symbols)
         order = np.argsort(owner, kind="stable")
-        stops = (np.cumsum(np.bincount(owner, minlength=len(words))) * 4).tolist()
-        packed = ids[order].astype("<u4").tobytes()
-        return [packed[a:b] for a, b in zip([0, *stops], stops, strict=False)]
+        return ids[order].astype("<u4"), np.bincount(owner, minlength=len(sizes))

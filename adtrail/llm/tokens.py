@@ -20,21 +20,22 @@ from tokenizers import Tokenizer
 from adtrail.llm.merges import WordMerger
 
 #: Bytes of memory that a task spends on pieces it has met; it starts afresh beyond that.
-REMEMBERED_BYTES = 150_000_000
-#: What a remembered piece takes besides its own bytes and ids.
-_PIECE_BYTES = 200
+REMEMBERED_BYTES = 60_000_000
 
 #: Text that is encoded at a time.
-ENCODED_BYTES = 2_000_000
+ENCODED_BYTES = 4_000_000
 #: Text whose words or characters are held as arrays at a time.
 SLICE_BYTES = 1_000_000
 
 SEPARATOR = "<|endoftext|>"
+#: Bytes as Arrow holds them here, and none of them.
+_BYTES = pa.large_binary()
+_NOTHING = pa.scalar(b"", _BYTES)
 Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: Latin, Greek and Cyrillic letters come before this; which later characters are letters depends on the Unicode version.
 _LETTERS_END = "\u0500"
 #: ASCII punctuation but for what special tokens are made of.
-_PUNCTUATION = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
+_PUNCTUATION = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -58,58 +59,79 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._separator = self._tokenizer.token_to_id(SEPARATOR)
         self._merge = WordMerger(json.loads(vocabulary)["model"])
-        self._pieces: dict[bytes, bytes] = {}
-        self._size = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._pieces, self._piece_ids = pa.array([], _BYTES), pa.array([], _BYTES)
 
     def _words(self, texts: list[str]) -> dict[int, bytes]:
-        """The pieces that are one word to the tokenizer, by their place, as it normalises them.
+        """The forms that are one word to the tokenizer, by their place, as it normalises them.
 
         These are letters of the scripts before ``_LETTERS_END``. Outside ASCII, normalisation may part a letter from its mark.
         """
         letters = [i for i, text in enumerate(texts) if text.isalpha()]
-        found = {i: texts[i] for i in letters if texts[i].isascii()}
-        if marked := [i for i in letters if i not in found]:
-            normal = self._tokenizer.normalizer.normalize_str(" ".join([texts[i] for i in marked])).split(" ")
-            found |= {i: t for i, t in zip(marked, normal, strict=True) if t.isalpha() and max(t) < _LETTERS_END}
-        return {i: text.encode() for i, text in found.items()}
-
-    def _learn(self, stems: list[bytes]) -> None:
-        """Encode new pieces in few calls: words by their merges, the others as one text, told apart by a separator token."""
-        texts = [s.decode("utf-8", "replace") for s in stems]
-        if words := self._words(texts):
-            self._pieces.update(zip([stems[i] for i in words], self._merge(list(words.values())), strict=True))
-        others = [i for i, text in enumerate(texts) if i not in words and "<|" not in text]
+        normal = self._tokenizer.normalizer.normalize_str(" ".join([texts[i] for i in letters])).split(" ") if letters else []
+        return {i: t.encode() for i, t in zip(letters, normal, strict=True) if t.isalpha() and max(t) < _LETTERS_END}
+
+    def _other_forms(self, forms: list[bytes]) -> list[bytes]:
+        """Ids of forms outside ASCII letters in few calls: words by their merges, the others as one text, told apart by a separator token."""
+        texts = [f.decode("utf-8", "replace") for f in forms]
+        words = self._words(texts)
+        found = dict(zip(words, self._merge(list(words.values())), strict=True)) if words else {}
+        others = [i for i, text in enumerate(texts) if i not in found and "<|" not in text]
         if others:
             ids = self._ids(f" {SEPARATOR} ".join([texts[i] for i in others]) + f" {SEPARATOR}")
             data, start = ids.tobytes(), 0
             for i, end in zip(others, (np.flatnonzero(ids == self._separator) * 4).tolist(), strict=True):
-                self._pieces[stems[i]] = data[start:end]
+                found[i] = data[start:end]
                 start = end + 4
-        for s, t in zip(stems, texts, strict=True):
-            if "<|" in t:
-                self._pieces[s] = self._ids(t).tobytes()
+        return [found[i] if i in found else self._ids(text).tobytes() for i, text in enumerate(texts)]
+
+    def _forms(self, forms: pa.Array) -> pa.Array:
+        """Ids of each form; words of ASCII letters stay in Arrow's memory."""
+        plain = pc.ascii_is_alpha(forms.view(pa.large_string()))
+        words, others = forms.filter(plain), forms.filter(pc.invert(plain))
+        found = [pa.array(self._other_forms(others.to_pylist()), _BYTES)]
+        if len(words):
+            _, ends, data = words.buffers()
+            sizes = np.diff(np.frombuffer(ends, np.int64, len(words) + 1))
+            ids, counts = self._merge.merged(np.frombuffer(data, np.uint8, sizes.sum()), sizes)
+            stops = np.concatenate([[0], np.cumsum(counts * 4)])
+            found.append(pa.Array.from_buffers(_BYTES, len(words), [None, pa.py_buffer(stops), pa.py_buffer(ids)]))
+        place = np.empty(len(forms), np.int64)
+        order = np.argsort(plain.to_numpy(zero_copy_only=False), kind="stable")
+        place[order] = np.arange(len(forms))
+        return pa.concat_arrays(found).take(pa.array(place))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode new lower-case pieces. Punctuation after a letter doesn't change the ids of what stands before it."""
+        stems = pc.ascii_rtrim(pieces.view(pa.large_string()), characters=_PUNCTUATION).view(_BYTES)
+        stems = pc.if_else(pc.ascii_is_alpha(pc.binary_slice(stems, -1).view(pa.large_string())), stems, pieces)
+        sizes = pc.binary_length(stems)
+        cut = pc.less(sizes, pc.binary_length(pieces))
+        ends = [p[n:] for p, n in zip(pieces.filter(cut).to_pylist(), sizes.filter(cut).to_pylist(), strict=True)]
+        ends = pc.replace_with_mask(pa.array([b""] * len(pieces), _BYTES), cut, pa.array(ends, _BYTES))
+        forms = pa.concat_arrays([stems, ends]).dictionary_encode()
+        ids = self._forms(forms.dictionary).take(forms.indices)
+        found = pc.binary_join_element_wise(ids[: len(pieces)], ids[len(pieces) :], _NOTHING)
+        self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self._piece_ids, found])
+
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text; a null or blank text has none."""
-        if self._size > REMEMBERED_BYTES:
-            self._pieces.clear()
-            self._size = 0
-        known = self._pieces
-        split = [(t or b"").split() for t in texts]
-        new = set().union(*split).difference(known)
-        if new:
-            # lower case and punctuation after a letter don't change the ids of what stands before them
-            pieces = list(new)
-            lower = [p.lower() for p in pieces]
-            stems = [stem if (stem := p.rstrip(_PUNCTUATION))[-1:].isalpha() else p for p in lower]
-            ends = [p[len(stem) :] for p, stem in zip(lower, stems, strict=True)]
-            self._learn(list({*stems, *ends}.difference(known)))
-            self._size += sum(map(len, pieces)) * 5 + len(pieces) * _PIECE_BYTES
-            known.update((p, known[stem] + known[end]) for p, stem, end in zip(pieces, stems, ends, strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        release_memory()
+        if self._pieces.nbytes + self._piece_ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        # lower case doesn't change the ids
+        lower = pc.ascii_lower(pa.array([t or b"" for t in texts], _BYTES).view(pa.large_string()))
+        split = pc.ascii_split_whitespace(lower)
+        words = split.values.view(_BYTES).dictionary_encode()
+        if len(new := words.dictionary.filter(pc.index_in(words.dictionary, self._pieces).is_null())):
+            self._learn(new)
+        ids = self._piece_ids.take(pc.index_in(words.dictionary, self._pieces)).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), _NOTHING).to_pylist()
 
 
 def narrow(ids: bytes, limit: int) -> np.ndarray:

@@ -3,9 +3,11 @@
 import math
 import os
 import struct
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -42,6 +44,17 @@ def test_words_are_merged_without_the_tokenizer(tokenizer, monkeypatch):
     assert not any(word in text for text in asked for word in ("plain", "words", "ones", "größe", "naïve"))
 
 
+def test_a_remembered_word_takes_little_memory():
+    encoder, letters = TextEncoder(read_vocabulary()), str.maketrans("0123456789", "etaoinshrd")
+    words = " ".join(str(i).translate(letters) for i in range(100_000, 200_000)).encode()
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    encoder.encode([words])
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 80 * 100_000
+
+
 def test_ids_too_large_for_a_token_file_are_an_error():
     assert narrow(struct.pack("<II", 7, 99), 100).tolist() == [7, 99]
     with pytest.raises(ValueError, match="100"):
