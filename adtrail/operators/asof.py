@@ -88,7 +88,7 @@ def _floor_div_col(x: Column, d: Column) -> Column:
 # keys go through the block decomposition.
 HOT_KEY_ROWS = 256
 
-# The direct join sorts about this many rows of each side in a task, however large the input.
+# A task sorts about this many rows of the direct join's sides, or of hot keys' right rows at all levels, however large the input.
 TASK_ROWS = 500_000
 
 
@@ -99,7 +99,7 @@ def _within(time: str, bound: int) -> Column:
 def _block_matches(left, right, key, left_id, left_time, right_time, lookback, rank, payload, base):
     """Best match per left row for hot keys, by aligned time blocks."""
     levels = _levels(lookback, base)
-    per_level = right.where(_within(right_time, SAFE_TIME)).select(
+    per_level = _scattered(right, levels).where(_within(right_time, SAFE_TIME)).select(
         key,
         rank.alias("_rank"),
         payload.alias("_payload"),
@@ -136,6 +136,14 @@ def _dealt(sides: Sequence[DataFrame], key: str, rows: int) -> list[DataFrame]:
     return [df.repartition(tasks, key) for df in sides]
 
 
+def _scattered(hot: DataFrame, levels: int) -> DataFrame:
+    """The hot keys' rows dealt out evenly where they are many: their log may hold them side by side, in one task's file."""
+    tasks = math.ceil(hot.count() * levels / TASK_ROWS)
+    if tasks <= 1:
+        return hot
+    return hot.repartition(max(tasks, int(hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *hot.columns)
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -156,9 +164,9 @@ def asof_join(
     either side use the block decomposition; the rest join directly, so no
     left row ever meets more than ``hot_key_rows`` candidates. ``left`` and the
     hot keys are written to the checkpoint folder once. ``right`` is read anew
-    for each step, best from files: its hot rows stay in the tasks that read
-    them until each task has reduced them to the best of every block. The other
-    rows are dealt to as many tasks as their number asks for.
+    for each step, best from files. Its hot rows are dealt out evenly, whatever
+    their key, and each task reduces its own to the best of every block. The
+    other rows are dealt by key. Both go to as many tasks as their number asks for.
     """
     left_id = list(left_id)
     rank = F.struct(F.col(right_time), *[F.col(c) for c in right_tiebreak])

@@ -28,6 +28,16 @@ def test_asof_join_matches_brute_force(spark):
             assert got[cid] == (max(cands) if cands else (None, None)), (base, key, c)
 
 
+def test_asof_join_deals_out_a_hot_key_that_lies_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(asof, "TASK_ROWS", 1_000)
+    impressions = spark.range(0, 3_000, 1, 1).select(F.lit("hot").alias("key"), F.col("id").alias("t"))
+    sizes = [r["count"] for r in asof._scattered(impressions, 3).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 1_000
+    clicks = spark.createDataFrame([(i, "hot", 7 * i) for i in range(300)], "id long, key string, c long")
+    found = asof.asof_join(clicks, impressions, "key", ["id"], "c", "t", 1_000, ["t"], hot_key_rows=100).collect()
+    assert {r["id"]: r["t"] for r in found} == {i: 7 * i for i in range(300)}
+
+
 def test_asof_join_never_gathers_a_hot_key_in_one_task(spark, monkeypatch):
     # too many keys to broadcast, and one that owns half of all right rows
     right = spark.range(0, 4000, 1, 8).selectExpr("if(id % 2 = 0, 'hot', concat('r', id)) AS k", "id AS t")
