Click training set: only crowded keys are cut into minutes

Symptom: build_click_training_set shuffled 701 MB for 0.06 GB of logs.
Evidence: every request was summed up by minute, and these totals, nearly as many as there are events, moved three times with a copy of the impression in each row. A last join by log position moved all rows once more, only to mark the clicked ones.
Fix: keys are counted in groups by hash first. Ordinary keys are summed in one window, and only crowded ones by minute. Whether an impression was clicked is read off the request's next event, in the window that is there anyway.
Effect: at 1 GB of input CPU 1255 -> 1158 s, shuffle 6.77 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5703 -> 4956 s, shuffle 40.97 -> 21.12 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1262 -> 1078 s, shuffle 6.77 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -21,24 +21,29 @@ def click_examples(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     position once.
     """
     ensure_checkpoint_dir(impressions.sparkSession)
-    # a click has no position here
+    # a click has no position here, so it comes before the impressions of its instant, which it can't belong to
     events = impressions.unionByName(clicks.select("request_id", "timestamp"), allowMissingColumns=True).checkpoint()
     shown = F.col("partition").isNotNull()
-    owner = F.when(shown, F.struct(*ARRIVAL_ORDER, "ad_id", "app_id"))
-    events = events.withColumns({"request_impressions": shown.cast("int"), "owner": owner})
-    requests = with_known_before(events, ["request_id"], ["request_impressions"], ["owner"])
-    requests = requests.withColumn("owner", F.when(~shown, F.col("owner"))).checkpoint()
-    owned = requests.where(F.col("owner").isNotNull()).select("timestamp", "owner")
+    requests = with_known_before(
+        events,
+        ["request_id"],
+        sums={"request_impressions": shown.cast("int")},
+        greatest={"owner": F.when(shown, F.struct(*ARRIVAL_ORDER, "ad_id", "app_id"))},
+        following={"clicked": ~shown},
+        ties=["partition", "offset"],
+    )
+    requests = requests.withColumn("owner", F.when(~shown & F.col("owner").isNotNull(), F.struct("owner.ad_id", "owner.app_id"))).checkpoint()
+    owned = requests.where(F.col("owner").isNotNull())
 
     examples = requests.where(shown).drop("owner")
     for kind in ("ad", "app"):
-        key, seen, clicked = f"{kind}_id", f"{kind}_impressions", f"{kind}_clicks"
-        clicks_of = owned.select(F.col(f"owner.{key}").alias(key), "timestamp", F.lit(0).alias(seen), F.lit(1).alias(clicked))
-        views = requests.where(shown).select(key, "timestamp", F.lit(1).alias(seen), F.lit(0).alias(clicked))
-        rows = examples.withColumns({seen: F.lit(1), clicked: F.lit(0)}).unionByName(clicks_of, allowMissingColumns=True)
-        examples = with_known_before(rows, [key], [seen, clicked], events=views.unionByName(clicks_of)).where(shown)
-    labels = owned.select("owner.partition", "owner.offset").distinct().withColumn("clicked", F.lit(True))
-    return examples.join(labels, ["partition", "offset"], "left").select(
+        key = f"{kind}_id"
+        clicks_of = owned.select(F.col(f"owner.{key}").alias(key), "timestamp")
+        views = requests.where(shown).select(key, "timestamp", "partition")
+        counts = {f"{kind}_impressions": shown.cast("int"), f"{kind}_clicks": (~shown).cast("int")}
+        rows, events = (df.unionByName(clicks_of, allowMissingColumns=True) for df in (examples, views))
+        examples = with_known_before(rows, [key], counts, events=events).where(shown)
+    return examples.select(
         "partition", "offset", "request_id", "ad_id", "app_id", "advertiser_cost", "impression_time",
         "request_impressions", "ad_impressions", "app_impressions", "ad_clicks", "app_clicks",
         F.coalesce("clicked", F.lit(False)).alias("clicked"),

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from adtrail.operators import billing, examples, repair, running
+from adtrail.operators import billing, examples, repair, running, skew
 from adtrail.schemas import ENVELOPE, IMPRESSIONS
 from adtrail.sinks.keyed_folder import KeyedFolder
 from adtrail.sources import logs
@@ -98,6 +98,57 @@ def test_rows_keep_their_columns_beside_what_was_known(spark, monkeypatch):
     assert {r["id"]: (r["n"], r["top"] and r["top"]["n"]) for r in found.collect()} == want
 
 
+@pytest.mark.parametrize("crowded", [0, 1_000_000])
+def test_crowded_and_ordinary_keys_have_the_same_totals(spark, monkeypatch, crowded):
+    monkeypatch.setattr(running, "BLOCK_MICROS", 5_000_000)
+    monkeypatch.setattr(skew, "CROWDED", crowded)
+    rng = random.Random(5)
+    events = [(i, rng.choice(["a", "a", "b", None]), START + dt.timedelta(seconds=rng.randrange(-20, 20)), rng.randrange(5)) for i in range(200)]
+    rows = spark.createDataFrame(events, "id int, k string, timestamp timestamp, n int")
+    found = running.with_known_before(rows, ["k"], ["n"], {"top": F.col("id")}, following={"next": F.col("id")}, ties=["id"])
+    assert found.columns == ["id", "k", "timestamp", "n", "top", "next"]
+
+    def minute(time):
+        return time.timestamp() // 5
+
+    want = {}
+    for i, key, time, _ in events:
+        # rows without a key only know their own minute
+        own = [e for e in events if e[1] == key and (key or minute(e[2]) == minute(time))]
+        before = [e for e in own if e[2] < time]
+        after = min(((t, j) for j, _, t, _ in own if (t, j) > (time, i)), default=(None, None))
+        want[i] = sum(e[3] for e in before), max((e[0] for e in before), default=None), after[1]
+    assert {r["id"]: (r["n"], r["top"], r["next"]) for r in found.collect()} == want
+
+
+@pytest.mark.parametrize("crowded", [0, 1_000_000])
+def test_training_examples_match_a_plain_count(spark, monkeypatch, crowded):
+    monkeypatch.setattr(running, "BLOCK_MICROS", 5_000_000)
+    monkeypatch.setattr(skew, "CROWDED", crowded)
+    rng = random.Random(6)
+
+    def at():
+        return START + dt.timedelta(seconds=rng.randrange(30))
+
+    shown = [(i % 2, i, at(), rng.choice("qqrst"), rng.choice(["x", "x", ""]), rng.choice("yz"), 0.5, 7) for i in range(60)]
+    clicks = [(0, i, at(), rng.choice("qqrstu")) for i in range(25)]
+    columns = "partition int, offset long, timestamp timestamp, request_id string"
+    found = examples.click_examples(
+        spark.createDataFrame(shown, columns + ", ad_id string, app_id string, advertiser_cost double, impression_time long"),
+        spark.createDataFrame(clicks, columns),
+    )
+    owned = []
+    for _, _, time, request in clicks:
+        if earlier := [s for s in shown if s[3] == request and s[2] < time]:
+            owned.append((time, max(earlier, key=lambda s: (s[2], s[0], s[1]))))
+    want = {}
+    for row in shown:
+        views = [sum(s[k] == row[k] and s[2] < row[2] for s in shown) for k in (3, 4, 5)]
+        want[row[1]] = *views, *(sum(s[k] == row[k] and time < row[2] for time, s in owned) for k in (4, 5)), any(s is row for _, s in owned)
+    names = ["request_impressions", "ad_impressions", "app_impressions", "ad_clicks", "app_clicks", "clicked"]
+    assert {r["offset"]: tuple(r[n] for n in names) for r in found.collect()} == want
+
+
 def test_training_examples_are_shuffled_once_per_history(spark):
     shown = spark.createDataFrame(
         [(0, i, START + dt.timedelta(seconds=i), "Req-1", "Ad-1", "App-1", 0.5, 7) for i in range(3)],
@@ -105,8 +156,9 @@ def test_training_examples_are_shuffled_once_per_history(spark):
     )
     clicks = shown.where("offset = 1").select("partition", "offset", "timestamp", "request_id")
     found = examples.click_examples(shown, clicks)
-    # by ad, by app and by position; what else moves are totals and clicks
+    # by ad and by app; what else moves are totals and clicks
     plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(partition" not in plan
     assert plan.count("Exchange hashpartitioning") <= 12
     got = found.orderBy("offset").select("request_impressions", "ad_impressions", "app_impressions", "ad_clicks", "app_clicks", "clicked").collect()
     assert [tuple(r) for r in got] == [(0, 0, 0, 0, 0, True), (1, 1, 1, 0, 0, False), (2, 2, 2, 1, 1, False)]
