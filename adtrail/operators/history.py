Request history: ordinary requests are numbered in one window

Symptom: impression_request_history shuffled 217 MB for 0.05 GB of logs.
Evidence: all rows were sorted across the cluster, so that a very frequent request doesn't fill one task. Joining the place of each request's first row back moved all rows a second time.
Fix: only requests that would fill much of a task take the global sort. All others are numbered in one window, after one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 736 s, shuffle 2.22 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2704 -> 2786 s, shuffle 13.21 -> 9.00 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 30 -> 45 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 786 -> 795 s, shuffle 2.22 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,10 +1,12 @@
 """Version numbers per key in arrival order, safe for hot keys.
 
 A window ``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends a
-whole key to one task; one broken client can own a large share of all
-messages. Versions are computed instead from a global sort:
+whole key to one task. That is right for ordinary keys, and their rows are
+shuffled just once; but one broken client can own a large share of all
+messages. The versions of such crowded keys are computed instead from a
+global sort:
 
-1. Range-partition and sort all rows by ``(key, order...)``. Range
+1. Range-partition and sort their rows by ``(key, order...)``. Range
    bounds come from sampling the full sort key, so a hot key is spread
    over many partitions; the partition count follows the row count.
 2. Materialize the sorted rows once (reliable checkpoint), so positions
@@ -26,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtrail.operators.skew import is_crowded
 from adtrail.session import ensure_checkpoint_dir, sized_broadcast
 
 # Sorted partitions hold about this many rows each when sized automatically.
@@ -38,16 +41,28 @@ def number_versions(
     order: Sequence[str],
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``version`` (1, 2, ... per ``key`` in ``order``) and ``is_current``."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    """Add ``version`` (1, 2, ... per ``key`` in ``order``) and ``is_current``; rows without a key are left out.
+
+    ``partitions`` is for the sort of crowded keys.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # read once to tell the crowded keys and once for either kind
+    df = df.where(F.col(key).isNotNull()).checkpoint(eager=True)
+    crowded = is_crowded(df, [key])
+    versions = Window.partitionBy(key).orderBy(*order)
+    ordinary = df.where(~crowded).withColumns({
+        "version": F.row_number().over(versions).cast("long"),
+        "is_current": F.lead(F.lit(True)).over(versions).isNull(),
+    })
+    return ordinary.unionByName(_number_sorted(df.where(crowded), key, order, partitions))
+
+
+def _number_sorted(df: DataFrame, key: str, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """The versions of crowded keys, by their place in a global sort."""
     sort_cols = [key, *order]
     if partitions is None:
-        # size the sorted partitions from the row count of the materialized input
-        df = df.checkpoint(eager=True)
-        rows = df.count()
-        floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(floor, math.ceil(rows / ROWS_PER_PARTITION))
+        floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(floor, math.ceil(df.count() / ROWS_PER_PARTITION))
     ordered = df.repartitionByRange(partitions, *sort_cols).sortWithinPartitions(*sort_cols)
     ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - (F.spark_partition_id().cast("long") * F.lit(1 << 33))

@@ -111,6 +111,17 @@ def test_versions_with_hot_key(spark):
     assert got == want
 
 
+def test_versions_of_ordinary_keys_take_one_shuffle(spark):
+    rows = [(f"k{i % 900}" if i % 900 else None, i // 3, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "request_id string, ts long, offset long")
+    out = history.number_versions(df, "request_id", ["ts", "offset"])
+    got = {r["offset"]: (r["version"], r["is_current"]) for r in out.collect()}
+    # rows without a key have no version
+    assert got == {i: (i // 900 + 1, i + 900 >= 5000) for k, _, i in rows if k}
+    ordinary = out._jdf.queryExecution().optimizedPlan().children().head()
+    assert "Window" in ordinary.toString() and "Join" not in ordinary.toString()
+
+
 def test_range_join_matches_brute_force(spark):
     rng = random.Random(5)
     ranges_rows = []
