Text quality: n-grams of many texts are found at a time

Symptom: op6_quality_classifier took 449 CPU seconds per GB of documents, 431 of them in Python.
Evidence: a profile showed nearly all of that time in hashing new words byte by byte, looking up every word and building arrays for every text, and little in scoring.
Fix: the words of about 250 KB of text are hashed together, so that each step runs over arrays of words. Tasks no longer remember words.
Effect: at 0.6 GB of input CPU 724 -> 333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 48 -> 15 s, peak JVM execution memory of a task 1 -> 1 MB; at 6 GB of input CPU 5324 -> 1739 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 119 -> 38 s, peak JVM execution memory of a task 1 -> 1 MB; with hot keys, at 0.6 GB of input CPU 334 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 1 -> 1 MB.

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +21,49 @@ BUCKETS = 1 << 18
 SAMPLE_ROWS = 8_000
 #: Least score of a document that is kept.
 KEEP_FROM = 0.3
-#: Words that a task remembers; the memory starts afresh beyond that.
-REMEMBERED = 120_000
+#: Text whose n-grams are found at a time.
+FOUND_BYTES = 250_000
 #: Bytes of a word; what white space doesn't divide, as in Chinese or Thai, is read in pieces of so many.
 WORD_BYTES = 64
-_RUNS = re.compile(rb"(.)\1+")
-_SHAPE = bytes(
-    ord("A") if 65 <= b <= 90 else ord("a") if 97 <= b <= 122 or b >= 128 else ord("0") if 48 <= b <= 57 else b for b in range(256)
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_SHAPE = np.array(
+    [ord("A") if 65 <= b <= 90 else ord("a") if 97 <= b <= 122 or b >= 128 else ord("0") if 48 <= b <= 57 else b for b in range(256)], np.uint8
 )
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SAME = np.uint64(1)
+_FNV_START = 0xCBF29CE484222325
+_FNV_PRIME = 0x100000001B3
 
 
 def _hash(data: bytes) -> int:
     """A 64-bit FNV-1a hash, the same in every process."""
-    value = 0xCBF29CE484222325
+    value = _FNV_START
     for byte in data:
-        value = (value ^ byte) * 0x100000001B3 & 0xFFFFFFFFFFFFFFFF
+        value = (value ^ byte) * _FNV_PRIME & 0xFFFFFFFFFFFFFFFF
     return value
 
 
+def _hash_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word in lower case and of its shape, as :func:`_hash` gives them, one byte of all words at a time."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    data = np.frombuffer(b"".join(words), np.uint8)
+    letters, shapes = _LOWER[data], _SHAPE[data]
+    starts = np.cumsum(sizes) - sizes
+    new = np.ones(len(data), bool)
+    new[1:] = shapes[1:] != shapes[:-1]
+    new[starts] = True
+    # the longest words come first, so that those with a byte at a place are the first ones
+    order = np.argsort((WORD_BYTES - sizes).astype(np.uint8), kind="stable")
+    starts, longer = starts[order], len(words) - np.cumsum(np.bincount(sizes))
+    word, shape = np.full((2, len(words)), _FNV_START, np.uint64)
+    for place, count in enumerate(longer[:-1]):
+        at = starts[:count] + place
+        word[:count] = (word[:count] ^ letters[at]) * np.uint64(_FNV_PRIME)
+        shape[:count] = np.where(new[at], (shape[:count] ^ shapes[at]) * np.uint64(_FNV_PRIME), shape[:count])
+    back = np.argsort(order)
+    return word[back], shape[back] | np.uint64(2)
+
+
 class Featurizer:
     """Buckets of the n-grams that a text has: lower-cased words, and one to three neighbouring word shapes.
 
@@ -48,36 +71,43 @@ class Featurizer:
     with runs shortened; a word that repeats the one before it has a shape of its own.
     """
 
-    def __init__(self) -> None:
-        self.words: dict[bytes, tuple[int, int]] = {}
-        self.shapes: dict[bytes, int] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        for word in words:
-            shape = _RUNS.sub(rb"\1", word.translate(_SHAPE))
-            if shape not in self.shapes:
-                self.shapes[shape] = _hash(shape) | 2
-            self.words[word] = _hash(word.lower()), self.shapes[shape]
-
     def __call__(self, text: bytes | None) -> np.ndarray:
-        words = (text or b"").split()
-        if not words:
-            return np.zeros(0, np.int64)
-        if new := set(words).difference(self.words):
-            if max(map(len, new)) > WORD_BYTES:
-                words = [w[i : i + WORD_BYTES] for w in words for i in range(0, len(w), WORD_BYTES)]
-                new = set(words).difference(self.words)
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
-                new = set(words)
-            self._learn(new)
-        pairs = np.array([self.words[w] for w in words], np.uint64)
-        word, one = pairs[:, 0], pairs[:, 1].copy()
-        one[1:][word[1:] == word[:-1]] = _SAME
+        return next(self.each([text]))
+
+    def each(self, texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
+        """The buckets of every text, in ascending order; many texts are worked out at a time."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or b"")
+            size += len(held[-1])
+            if size >= FOUND_BYTES:
+                yield from self._found(held)
+                held, size = [], 0
+        if held:
+            yield from self._found(held)
+
+    def _found(self, texts: list[bytes]) -> list[np.ndarray]:
+        split = [text.split() for text in texts]
+        if any(len(max(words, key=len, default=b"")) > WORD_BYTES for words in split):
+            split = [[w[i : i + WORD_BYTES] for w in words for i in range(0, len(w), WORD_BYTES)] for words in split]
+        text = np.repeat(np.arange(len(texts)), [len(words) for words in split])
+        if not len(text):
+            return [np.zeros(0, np.int64) for _ in texts]
+        word, one = _hash_words(list(chain.from_iterable(split)))
+        del split  # the words of a long text take much memory
+        one[1:][(word[1:] == word[:-1]) & (text[1:] == text[:-1])] = _SAME
         two = (one[:-1] * _ODD) ^ one[1:]
         three = (two[:-1] * _ODD) ^ one[2:]
-        grams = np.concatenate([word, one * _ODD, two * _ODD, three * _ODD])
-        return np.unique((grams >> np.uint64(40)) % np.uint64(BUCKETS)).astype(np.int64)
+
+        def buckets(grams: np.ndarray, last: np.ndarray) -> np.ndarray:
+            """Of n-grams that start at each word and end at each of ``last``, none of which reaches into the next text."""
+            first = text[: len(last)]
+            return (first * BUCKETS + ((grams >> np.uint64(40)) % np.uint64(BUCKETS)).astype(np.int64))[first == last]
+
+        found = np.concatenate([buckets(word, text), buckets(one * _ODD, text), buckets(two * _ODD, text[1:]), buckets(three * _ODD, text[2:])])
+        found.sort()
+        found = found[np.concatenate([[True], found[1:] != found[:-1]])]
+        return np.split(found % BUCKETS, np.searchsorted(found, np.arange(1, len(texts)) * BUCKETS))
 
 
 @dataclass
@@ -170,7 +200,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_c
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Featurizer()
         for batch in batches:
-            found = [grams(t).astype("<i4").tobytes() for t in batch.column("text").to_pylist()]
+            found = [g.astype("<i4").tobytes() for g in grams.each(batch.column("text").to_pylist())]
             yield pa.record_batch([batch.column("label"), pa.array(found, pa.binary())], ["label", "grams"])
 
     sample = rows.mapInArrow(featurize, "label int, grams binary").collect()
@@ -186,7 +216,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, id_column: str = "doc_i
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Featurizer()
         for ids, texts in text_slices(batches):
-            yield pa.record_batch([ids, pa.array([model.score(grams(t)) for t in texts], pa.float64())], ["id", "score"])
+            yield pa.record_batch([ids, pa.array([model.score(g) for g in grams.each(texts)], pa.float64())], ["id", "score"])
 
     return rows.mapInArrow(score, T.StructType([rows.schema["id"], T.StructField("score", T.DoubleType())]))
 
@@ -199,7 +229,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, text_column: str = "t
         grams = Featurizer()
         for batch in batches:
             texts = batch.column(text_column).cast(pa.binary())
-            stay = [model.score(grams(text.as_py())) >= keep_from for text in texts]
+            stay = [model.score(g) >= keep_from for g in grams.each(text.as_py() for text in texts)]
             yield batch.filter(pa.array(stay, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -1,6 +1,7 @@
 """Every operator against a plain version, on small made-up rows with nulls, blanks, ties, repeats and clashing columns."""
 
 import random
+import re
 import struct
 import zlib
 from pathlib import Path
@@ -254,6 +255,33 @@ def test_all_of_a_text_without_spaces_has_features():
     assert quality.Featurizer()(text).tolist() == quality.Featurizer()(pieces).tolist()
 
 
+def plain_features(text):
+    """The buckets of one text, word by word."""
+    words = [w[i : i + 64] for w in (text or b"").split() for i in range(0, len(w), 64)]
+
+    def shape(word):
+        kinds = re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(rb"[0-9]", b"0", re.sub(rb"[A-Z]", b"A", word)))
+        return quality._hash(re.sub(rb"(.)\1+", rb"\1", kinds)) | 2
+
+    odd, full = 0x9E3779B97F4A7C15, (1 << 64) - 1
+    lower = [quality._hash(w.lower()) for w in words]
+    one = [1 if i and lower[i] == lower[i - 1] else shape(w) for i, w in enumerate(words)]
+    two = [a * odd & full ^ b for a, b in zip(one, one[1:])]
+    three = [a * odd & full ^ b for a, b in zip(two, one[2:])]
+    return sorted({(g >> 40) % quality.BUCKETS for g in lower + [s * odd & full for s in one + two + three]})
+
+
+def test_features_of_many_texts_are_those_of_each(monkeypatch):
+    monkeypatch.setattr(quality, "FOUND_BYTES", 300)
+    rng = random.Random(8)
+    # made-up texts, some of them no valid UTF-8
+    texts = [None, b"", b" \n", b"a", b"a", b"a A  aa\ta", b"Z" * 200 + b" end", "Ärger 今日は".encode(), None]
+    texts += [bytes(rng.choices(b"abAB09!.\xc3\x00\x1c \n\x0b", k=rng.randrange(80))) for _ in range(200)] + [b""]
+    found = [g.tolist() for g in quality.Featurizer().each(texts)]
+    assert found == [plain_features(t) for t in texts] == [quality.Featurizer()(t).tolist() for t in texts]
+    assert [len(list(quality.Featurizer().each(some))) for some in ([], [b"a" * 300], [None])] == [0, 1, 1]
+
+
 def test_quality_is_learnt_and_odd_texts_get_scores(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     scores = quality.document_quality(spark, medium).join(labels, "doc_id")
